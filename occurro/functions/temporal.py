@@ -4,29 +4,46 @@ Event dates come in many ISO 8601 shapes: partial (``1965``, ``1965-1``),
 unpadded (``2016-01-1``), eight digits (``19650101``), ordinal (``1914-315``),
 week (``1908-W23-1``), date-times with ``T`` (seconds and zone optional, UTC
 by default), intervals of two of them joined by ``/`` and a date plus a period
-(``1970-04-10/P10D``). Each part is matched by an anchored pattern, and its
-first instant is built with ``try_make_timestamp``, so a bad calendar value
-gives null instead of an error. A partial end means its first instant, so
-``1965-1/1970`` ends at 0. Reversed intervals and any other text are invalid.
+(``1970-04-10/P10D``). The first instant of each part is built with
+``try_make_timestamp``, so a bad calendar value gives null instead of an
+error. A partial end means its first instant, so ``1965-1/1970`` ends at 0.
+Reversed intervals, a space in place of ``T`` and any other text are invalid.
+
+Parsing runs as a few derivation stages. Each stage adds columns through a
+one-row generator, so later stages refer to earlier results by name and the
+optimizer cannot inline the whole parse into every reference: the expression
+stays linear in size and compiles into generated code.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TIME = r"(?:T([0-9]{2}):([0-9]{2})(?::([0-9]{2}(?:\.[0-9]+)?))?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?"
-# yyyy, yyyy-M, yyyy-M-d (one or two digits for month and day), time after a full date.
-_CALENDAR = r"^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})" + _TIME + r")?)?$"
-_BASIC = r"^([0-9]{4})([0-9]{2})([0-9]{2})" + _TIME + r"$"
-_ORDINAL = r"^([0-9]{4})-([0-9]{3})" + _TIME + r"$"
-_WEEK = r"^([0-9]{4})-W([0-9]{2})(?:-([1-7]))?" + _TIME + r"$"
+_TIME = r"^([0-9]{2}):([0-9]{2})(?::([0-9]{2}(?:\.[0-9]+)?))?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
 _PERIOD = (r"^P(?:([0-9]+)Y)?(?:([0-9]+)M)?(?:([0-9]+)W)?(?:([0-9]+)D)?"
            r"(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?)?$")
+# Date shapes, tried in this order.
+_DATE_KINDS = [
+    ("ymd", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
+    ("ym", r"^[0-9]{4}-[0-9]{1,2}$"),
+    ("y", r"^[0-9]{4}$"),
+    ("basic", r"^[0-9]{8}$"),
+    ("ordinal", r"^[0-9]{4}-[0-9]{3}$"),
+    ("week", r"^[0-9]{4}-W[0-9]{2}(?:-[1-7])?$"),
+]
+# Shapes that may carry a time of day.
+_FULL_DATES = ["ymd", "basic", "ordinal", "week"]
 
 _DAY_PATTERNS = [r"^([0-9]{4})([0-9]{2})([0-9]{2})$", r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"]
 
 
+def derive(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a one-row generator (an optimizer barrier)."""
+    fields = [c.alias(name) for name, c in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))
+
+
 def _group(text: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(text, pattern, idx)
 
@@ -36,94 +53,100 @@ def _int(text: Column) -> Column:
 
 
 def _zone(text: Column) -> Column:
-    """'Z', '' to UTC; +hh, +hhmm and +hh:mm to +hh:mm."""
+    """'Z' or '' to UTC; +hh, +hhmm and +hh:mm to +hh:mm."""
     digits = F.regexp_replace(text, ":", "")
     padded = F.when(F.length(digits) == 3, F.concat(digits, F.lit("00"))).otherwise(digits)
     offset = F.concat(F.substring(padded, 1, 3), F.lit(":"), F.substring(padded, 4, 2))
     return F.when((text == "") | (text == "Z"), F.lit("UTC")).otherwise(offset)
 
 
-def _timestamp(year, month, day, text, pattern, first_time_group):
-    """Timestamp from date parts plus the optional time groups of ``pattern``."""
-    g = first_time_group
-    has_time = _group(text, pattern, g) != ""
-    hour = F.when(has_time, _int(_group(text, pattern, g))).otherwise(F.lit(0))
-    minute = F.when(has_time, _int(_group(text, pattern, g + 1))).otherwise(F.lit(0))
-    sec_text = _group(text, pattern, g + 2)
-    second = F.when(sec_text != "", sec_text.try_cast("decimal(16,6)")).otherwise(F.lit(0).cast("decimal(16,6)"))
-    zone = _zone(_group(text, pattern, g + 3))
-    return F.try_make_timestamp(year, month, day, hour, minute, second, zone)
-
-
-def _calendar(text: Column) -> Column:
-    p = _CALENDAR
-    year = _int(_group(text, p, 1))
-    month = F.coalesce(_int(_group(text, p, 2)), F.lit(1))
-    day = F.coalesce(_int(_group(text, p, 3)), F.lit(1))
-    return F.when(text.rlike(p), _timestamp(year, month, day, text, p, 4))
-
-
-def _basic(text: Column) -> Column:
-    p = _BASIC
-    return F.when(text.rlike(p), _timestamp(_int(_group(text, p, 1)), _int(_group(text, p, 2)),
-                                            _int(_group(text, p, 3)), text, p, 4))
+def _midnight(year: Column, month: Column, day: Column) -> Column:
+    return F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
 
 
-def _from_date(day: Column, text: Column, pattern: str, first_time_group: int) -> Column:
-    return _timestamp(F.year(day), F.month(day), F.dayofmonth(day), text, pattern, first_time_group)
+def _parse_part(df: DataFrame, src: str, p: str) -> DataFrame:
+    """Adds ``{p}ts``: the first instant of the ISO date or date-time in ``src``."""
+    text = F.col(src)
+    kind = None
+    for name, pattern in _DATE_KINDS:
+        kind = (F.when(F.col(f"{p}d").rlike(pattern), F.lit(name)) if kind is None
+                else kind.when(F.col(f"{p}d").rlike(pattern), F.lit(name)))
+    df = derive(df, **{f"{p}d": F.regexp_extract(text, r"^([^T]*)", 1),
+                       f"{p}t": F.regexp_extract(text, r"^[^T]*T(.*)$", 1),
+                       f"{p}hast": text.contains("T")})
+    d, t, hast = F.col(f"{p}d"), F.col(f"{p}t"), F.col(f"{p}hast")
+    parts = F.split(d, "-")
+    df = derive(df, **{f"{p}k": kind, f"{p}parts": parts})
+    k, parts = F.col(f"{p}k"), F.col(f"{p}parts")
 
-
-def _ordinal(text: Column) -> Column:
-    p = _ORDINAL
-    year = _int(_group(text, p, 1))
-    ordinal = _int(_group(text, p, 2))
-    jan1 = F.try_make_timestamp(year, F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    day = F.date_add(F.to_date(jan1), ordinal - 1)
-    ok = (ordinal >= 1) & (F.year(day) == year)
-    return F.when(text.rlike(p) & ok, _from_date(day, text, p, 3))
-
-
-def _week(text: Column) -> Column:
-    p = _WEEK
-    year = _int(_group(text, p, 1))
-    week = _int(_group(text, p, 2))
-    weekday = F.coalesce(_int(_group(text, p, 3)), F.lit(1))
-    jan4 = F.to_date(F.try_make_timestamp(year, F.lit(1), F.lit(4), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))
-    monday1 = F.date_sub(jan4, F.weekday(jan4))
-    day = F.date_add(monday1, (week - 1) * 7 + weekday - 1)
-    ok = (week >= 1) & (week <= 53) & (F.weekofyear(day) == week)
-    return F.when(text.rlike(p) & ok, _from_date(day, text, p, 4))
-
-
-def instant(text: Column) -> Column:
-    """First instant of one ISO 8601 date or date-time, as a timestamp, or null."""
-    return F.coalesce(_calendar(text), _basic(text), _ordinal(text), _week(text))
+    def part(i):
+        return F.try_element_at(parts, F.lit(i))
+
+    year = _int(F.substring(d, 1, 4))
+    month = (F.when(k.isin("ymd", "ym"), _int(part(2)))
+              .when(k == "basic", _int(F.substring(d, 5, 2))).otherwise(F.lit(1)))
+    day = (F.when(k == "ymd", _int(part(3)))
+            .when(k == "basic", _int(F.substring(d, 7, 2))).otherwise(F.lit(1)))
+    ordinal = F.when(k == "ordinal", _int(part(2)))
+    week = F.when(k == "week", _int(F.substring(part(2), 2, 2)))
+    weekday = F.when(k == "week", F.coalesce(_int(part(3)), F.lit(1)))
+
+    def g(i):
+        return F.when(hast, F.regexp_extract(t, _TIME, i)).otherwise(F.lit(""))
+
+    time_ok = ~hast | (k.isin(*_FULL_DATES) & t.rlike(_TIME))
+    df = derive(df, **{f"{p}y": year, f"{p}m": month, f"{p}dd": day, f"{p}ord": ordinal,
+                       f"{p}wk": week, f"{p}wd": weekday, f"{p}hh": g(1), f"{p}mi": g(2),
+                       f"{p}ss": g(3), f"{p}zz": g(4), f"{p}tok": time_ok})
+    y = F.col(f"{p}y")
+    jan1 = F.to_date(_midnight(y, F.lit(1), F.lit(1)))
+    jan4 = F.to_date(_midnight(y, F.lit(1), F.lit(4)))
+    ord_day = F.date_add(jan1, F.col(f"{p}ord") - 1)
+    week_day = F.date_add(F.date_sub(jan4, F.weekday(jan4)),
+                          (F.col(f"{p}wk") - 1) * 7 + F.col(f"{p}wd") - 1)
+    cal_day = F.to_date(_midnight(y, F.col(f"{p}m"), F.col(f"{p}dd")))
+    the_day = (F.when(k == "ordinal", F.when((F.col(f"{p}ord") >= 1) & (F.year(ord_day) == y), ord_day))
+                .when(k == "week", F.when((F.col(f"{p}wk") >= 1) & (F.col(f"{p}wk") <= 53)
+                                          & (F.weekofyear(week_day) == F.col(f"{p}wk")), week_day))
+                .when(k.isNotNull(), cal_day))
+    df = derive(df, **{f"{p}day": the_day})
+    hh, mi, ss = F.col(f"{p}hh"), F.col(f"{p}mi"), F.col(f"{p}ss")
+    seconds = F.when(ss != "", ss.try_cast("decimal(16,6)")).otherwise(F.lit(0).cast("decimal(16,6)"))
+    the_day = F.col(f"{p}day")
+    ts = F.try_make_timestamp(F.year(the_day), F.month(the_day), F.dayofmonth(the_day),
+                              F.coalesce(_int(hh), F.lit(0)), F.coalesce(_int(mi), F.lit(0)),
+                              seconds, _zone(F.col(f"{p}zz")))
+    return derive(df, **{f"{p}ts": F.when(F.col(f"{p}tok") & the_day.isNotNull(), ts)})
 
 
 def _plus_period(start: Column, period: Column) -> Column:
     p = _PERIOD
 
     def part(i):
-        return F.coalesce(_int(_group(period, p, i)), F.lit(0))
+        return F.coalesce(_int(F.regexp_extract(period, p, i)), F.lit(0))
 
-    secs = _group(period, p, 7)
+    secs = F.regexp_extract(period, p, 7)
     seconds = F.when(secs != "", secs.try_cast("decimal(18,6)")).otherwise(F.lit(0).cast("decimal(18,6)"))
     has_value = F.regexp_replace(period, "[PTYMWDHS]", "") != ""
     interval = F.try_make_interval(part(1), part(2), part(3), part(4), part(5), part(6), seconds)
     return F.when(period.rlike(p) & has_value, start + interval)
 
 
-def event_interval(text: Column) -> Column:
-    """Struct(start, end) of epoch milliseconds for a valid event date, else null."""
-    parts = F.split(text, "/")
-    n = F.size(parts)
-    first = F.try_element_at(parts, F.lit(1))
-    second = F.try_element_at(parts, F.lit(2))
-    start_ts = instant(first)
-    end_ts = F.when(n == 1, start_ts).when(
-        n == 2, F.when(second.startswith("P"), _plus_period(start_ts, second)).otherwise(instant(second)))
-    ok = text.isNotNull() & (text != "") & (n <= 2) & start_ts.isNotNull() & end_ts.isNotNull() & (start_ts <= end_ts)
-    return F.when(ok, F.struct(F.unix_millis(start_ts).alias("start"), F.unix_millis(end_ts).alias("end")))
+def add_event_interval(df: DataFrame, text: Column, start: str = "start", end: str = "end") -> DataFrame:
+    """Adds ``start`` and ``end`` epoch milliseconds of a valid event date, else nulls."""
+    pieces = F.split(text, "/")
+    df = derive(df, _ev_ok=text.isNotNull() & (text != ""), _ev_n=F.size(pieces),
+                _ev_1=F.try_element_at(pieces, F.lit(1)), _ev_2=F.try_element_at(pieces, F.lit(2)))
+    df = _parse_part(df, "_ev_1", "_ev_a_")
+    df = _parse_part(df, "_ev_2", "_ev_b_")
+    n, second, a_ts, b_ts = F.col("_ev_n"), F.col("_ev_2"), F.col("_ev_a_ts"), F.col("_ev_b_ts")
+    end_ts = F.when(n == 1, a_ts).when(
+        n == 2, F.when(second.startswith("P"), _plus_period(a_ts, second)).otherwise(b_ts))
+    df = derive(df, _ev_end=end_ts)
+    e = F.col("_ev_end")
+    ok = F.col("_ev_ok") & (n <= 2) & a_ts.isNotNull() & e.isNotNull() & (a_ts <= e)
+    df = derive(df, **{start: F.when(ok, F.unix_millis(a_ts)), end: F.when(ok, F.unix_millis(e))})
+    return df.drop(*[c for c in df.columns if c.startswith("_ev_")])
 
 
 def snapshot_timestamp(text: Column) -> Column:

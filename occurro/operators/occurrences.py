@@ -53,7 +53,7 @@ def with_point(df: DataFrame) -> DataFrame:
     it pushes the filter down. The generator keeps one evaluation per row.
     """
     la, ln = lat_lng(df)
-    return df.select("*", F.inline(F.array(F.struct(la.alias("_lat"), ln.alias("_lng")))))
+    return temporal.derive(df, _lat=la, _lng=ln)
 
 
 def filter_in_area(df: DataFrame, parsed: spatial.Area | None) -> DataFrame:
@@ -91,11 +91,7 @@ def identified(df: DataFrame, term: str = "occurrenceID") -> Column:
 
 def with_event_interval(df: DataFrame, start: str = "start", end: str = "end") -> DataFrame:
     """Adds ``start`` and ``end`` epoch milliseconds; both null for an invalid date."""
-    interval = temporal.event_interval(terms.term_or_null(df, "eventDate"))
-    return (df.withColumn("_interval", interval)
-              .withColumn(start, F.col("_interval.start"))
-              .withColumn(end, F.col("_interval.end"))
-              .drop("_interval"))
+    return temporal.add_event_interval(df, terms.term_or_null(df, "eventDate"), start, end)
 
 
 def with_species(df: DataFrame, out: str = "species") -> DataFrame:
