@@ -1,9 +1,9 @@
 """The identifier graph: link triples, edges, vertices, PageRank and components.
 
-Iterative algorithms run as a loop of joins and aggregations. Each round's
-state is checkpointed to the cluster's checkpoint folder, which cuts the
-lineage (so plans stay small and a lost executor recomputes one round, not
-the whole loop). Edges are hash-partitioned by source once and persisted, so
+Iterative algorithms run as a loop of joins and aggregations. Round states
+are persisted, and checkpointed to the cluster's checkpoint folder every few
+rounds, which cuts the lineage (plans stay small and a lost executor
+recomputes a few rounds, not the whole loop). Edges are hash-partitioned by source once and persisted, so
 rounds reuse that partitioning instead of shuffling the edges again.
 Messages to a vertex are summed or minimised with map-side partial
 aggregation, so hubs that receive many links do not overload one task.
@@ -24,6 +24,9 @@ RESET = 0.15
 DAMPING = 0.85
 TOLERANCE = 1e-4
 MAX_ROUNDS = 10_000
+# Rounds between reliable checkpoints; rounds in between are kept in executor
+# storage, so a lost executor recomputes at most this many rounds.
+CHECKPOINT_EVERY = 5
 
 
 def identifier_links(df: DataFrame, id_col: str | None = None,
@@ -100,15 +103,18 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = TOLERANCE, rese
     state = (vertices.select(F.col("identifier").alias("id"), F.lit(reset).alias("rank"),
                              F.lit(reset).alias("delta"))
                      .repartition(n_parts, "id")).checkpoint()
-    for _ in range(max_rounds):
+    for i in range(max_rounds):
         active = state.where(F.col("delta") > tol).select(F.col("id").alias("src"), "delta")
         msgs = (active.join(weighted, "src")
                       .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("delta") * F.col("w")).alias("got")))
         nxt = (state.join(msgs, "id", "left")
                     .select("id", (F.col("rank") + F.coalesce(F.col("got"), F.lit(0.0)) * damping).alias("rank"),
                             (F.coalesce(F.col("got"), F.lit(0.0)) * damping).alias("delta")))
-        state = nxt.checkpoint()
-        if state.where(F.col("delta") > tol).limit(1).count() == 0:
+        nxt = nxt.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else _persist(nxt)
+        still_active = nxt.where(F.col("delta") > tol).count()
+        state.unpersist()
+        state = nxt
+        if still_active == 0:
             break
     weighted.unpersist()
     return state.select(F.col("id").alias("identifier"), "rank")
