@@ -246,3 +246,25 @@ def test_archive_round_trip(spark):
                    ("r2", "Cus dus", "")]
     cells = archives.archive_cells(spark, folder)
     assert cells.where(F.col("line_no") == 4).orderBy("position").select("value").collect()[2].value == ""
+
+
+def test_kingdom_classifier_holdout(spark):
+    # Made-up lineages: each phylum belongs to one kingdom; some rows lack a usable kingdom.
+    lineages = [("Animalia", "Chordata"), ("Plantae", "Tracheophyta"), ("Fungi", "Ascomycota"),
+                ("Chromista", "Ochrophyta")]
+    rows = []
+    for i in range(400):
+        kingdom, phylum = lineages[i % 4]
+        row = list(occ_row(str(i), f"o{i}", kingdom, f"G{i % 7}", "e", "G e", "1", "1", "2001", "20150101"))
+        row[OCC_COLS.index("phylum")] = phylum
+        rows.append(tuple(row))
+    for i, k in enumerate([None, "", "animalia", "Plantae "]):
+        row = list(occ_row(f"u{i}", "x", k, "G1", "e", "G e", "1", "1", "2001", "20150101"))
+        row[OCC_COLS.index("phylum")] = "Ochrophyta"
+        rows.append(tuple(row))
+    from occurro.plans import quality
+    folder = write_tables(spark, {"occurrence_snapshots": (rows, OCC_SCHEMA)})
+    out = quality.kingdom_classifier(spark, folder, model_out=os.path.join(tempfile.mkdtemp(), "model"))
+    assert quality.kingdom_classifier.last_accuracy >= 0.95
+    assert sorted((r.gbifID, r.predicted) for r in out.collect()) == [
+        ("u0", "Chromista"), ("u1", "Chromista"), ("u2", "Chromista"), ("u3", "Chromista")]
