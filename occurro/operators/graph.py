@@ -100,24 +100,32 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = TOLERANCE, rese
                              .select(F.col("start_id").alias("src"), F.col("end_id").alias("dst"),
                                      (F.lit(1.0) / F.col("deg")).alias("w"))
                              .repartition(n_parts, "src"))
-    state = (vertices.select(F.col("identifier").alias("id"), F.lit(reset).alias("rank"),
-                             F.lit(reset).alias("delta"))
+    delta = (vertices.select(F.col("identifier").alias("id"), F.lit(reset).alias("delta"))
                      .repartition(n_parts, "id")).checkpoint()
+    # Ranks are the sum of every round's deltas; each round only touches the
+    # vertices that received mass, so late rounds cost little.
+    total = delta
+    recent = []
     for i in range(max_rounds):
-        active = state.where(F.col("delta") > tol).select(F.col("id").alias("src"), "delta")
-        msgs = (active.join(weighted, "src")
-                      .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("delta") * F.col("w")).alias("got")))
-        nxt = (state.join(msgs, "id", "left")
-                    .select("id", (F.col("rank") + F.coalesce(F.col("got"), F.lit(0.0)) * damping).alias("rank"),
-                            (F.coalesce(F.col("got"), F.lit(0.0)) * damping).alias("delta")))
-        nxt = nxt.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else _persist(nxt)
-        still_active = nxt.where(F.col("delta") > tol).count()
-        state.unpersist()
-        state = nxt
+        active = delta.where(F.col("delta") > tol).select(F.col("id").alias("src"), "delta")
+        delta = (active.join(weighted, "src")
+                       .groupBy(F.col("dst").alias("id"))
+                       .agg((F.sum(F.col("delta") * F.col("w")) * damping).alias("delta")))
+        delta = delta.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else _persist(delta)
+        still_active = delta.where(F.col("delta") > tol).count()
+        recent.append(delta)
+        if (i + 1) % CHECKPOINT_EVERY == 0 or still_active == 0:
+            merged = total
+            for d in recent:
+                merged = merged.unionByName(d)
+            total = merged.groupBy("id").agg(F.sum("delta").alias("delta")).checkpoint()
+            for d in recent[:-1]:
+                d.unpersist()
+            recent = []
         if still_active == 0:
             break
     weighted.unpersist()
-    return state.select(F.col("id").alias("identifier"), "rank")
+    return total.select(F.col("id").alias("identifier"), F.col("delta").alias("rank"))
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
