@@ -95,3 +95,46 @@ def trait_value_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: i
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(grams, 0.5, accuracy).alias("p50_g"),
         F.percentile_approx(grams, 0.9, accuracy).alias("p90_g"))
+
+
+def _normalised(name: F.Column) -> F.Column:
+    """Canonical form, lower-cased, with everything but letters, spaces and hyphens removed."""
+    return names.normalise_spaces(F.regexp_replace(F.lower(names.canonical_name(name)), r"[^\p{L} -]", ""))
+
+
+def _deletion_keys(text: F.Column) -> F.Column:
+    """The text itself and every text made by deleting one of its characters."""
+    drops = F.transform(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))),
+                        lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, 1 << 20)))
+    return F.array_distinct(F.concat(F.array(text), drops))
+
+
+def fuzzy_trait_name_matching(spark: SparkSession, data_dir: str, max_edits: int = 1) -> DataFrame:
+    """Trait names matched to occurrence taxon keys despite case, spacing, authorship and one typo.
+
+    Both sides are reduced to distinct names first. A trait name matches a key
+    ``exact``ly, or ``normalised`` (equal after canonical form, lower case and
+    removal of non-letters), or as a ``typo`` (normalised forms one edit
+    apart). Typo candidates come from a join on one-character deletions: two
+    texts one edit apart always share such a key, so no candidate is missed,
+    and the join only pairs texts that are already near-identical instead of
+    every pair within a genus. Candidates are then checked with Levenshtein.
+    """
+    if max_edits != 1:
+        raise ValueError("only single-edit matching is supported")
+    tr = (tables.traits(spark, data_dir).select(F.trim(F.col("scientific_name")).alias("name"))
+          .where(F.col("name").isNotNull() & (F.col("name") != ""))
+          .groupBy("name").agg(F.count(F.lit(1)).alias("trait_rows"))
+          .withColumn("norm", _normalised(F.col("name"))).where(F.col("norm") != ""))
+    keys = (occurrence_keys(tables.occurrences(spark, data_dir)).where(F.col("key") != "")
+            .withColumn("knorm", _normalised(F.col("key"))).where(F.col("knorm") != ""))
+    left = tr.select("name", "norm", "trait_rows", F.explode(_deletion_keys(F.col("norm"))).alias("probe"))
+    right = keys.select("key", "knorm", F.explode(_deletion_keys(F.col("knorm"))).alias("probe"))
+    cand = left.join(right, "probe").select("name", "norm", "trait_rows", "key", "knorm").distinct()
+    dist = F.levenshtein(F.col("norm"), F.col("knorm"))
+    kind = (F.when(F.col("name") == F.col("key"), F.lit("exact"))
+             .when(F.col("norm") == F.col("knorm"), F.lit("normalised"))
+             .otherwise(F.lit("typo")))
+    return (cand.withColumn("distance", dist).where(F.col("distance") <= max_edits)
+                .select("name", F.col("key").alias("taxon_key"), kind.alias("match"),
+                        F.col("distance").cast("int").alias("distance"), "trait_rows"))

@@ -268,3 +268,48 @@ def test_kingdom_classifier_holdout(spark):
     assert quality.kingdom_classifier.last_accuracy >= 0.95
     assert sorted((r.gbifID, r.predicted) for r in out.collect()) == [
         ("u0", "Chromista"), ("u1", "Chromista"), ("u2", "Chromista"), ("u3", "Chromista")]
+
+
+def _lev(a, b):
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+def test_fuzzy_trait_names_match_brute_force(spark):
+    from occurro.plans import traits as trait_jobs
+    # Made-up names with case, authorship, a dropped letter, a swapped letter and a stray character.
+    taxa = ["Balaena mysticetus", "Netuma thalassina", "Keus raalis", "Cheion paoides", "Ab cd"]
+    names = ["Balaena mysticetus", "balaena  mysticetus (Linnaeus, 1758)", "Netuma thalasina", "Keus paalis",
+             "Ch�eion paoides", "Ab ce", "Xy zz", "Abc d"]
+    occ_rows = [occ_row(str(i), f"o{i}", "Animalia", t.split()[0], t.split()[1], t, "1", "1", "2001", "20150101")
+                for i, t in enumerate(taxa)]
+    trait_rows = [(f"p{i}", n, "1", MASS, KG) for i, n in enumerate(names)]
+    folder = write_tables(spark, {"occurrence_snapshots": (occ_rows, OCC_SCHEMA),
+                                  "trait_records": (trait_rows, TRAIT_SCHEMA)})
+    got = {(r.name, r.taxon_key, r.match) for r in trait_jobs.fuzzy_trait_name_matching(spark, folder).collect()}
+
+    def norm(s):
+        s = reference_canonical_lower(s)
+        return s
+
+    want = set()
+    for n in names:
+        for t in taxa:
+            a, b = norm(n), norm(t)
+            if _lev(a, b) <= 1:
+                kind = "exact" if n.strip() == t else ("normalised" if a == b else "typo")
+                want.add((n.strip(), t, kind))
+    assert got == want
+    assert ("Keus paalis", "Keus raalis", "typo") in got
+
+
+def reference_canonical_lower(name):
+    import re
+    from tests.test_functions import reference_canonical
+    text = re.sub(r"[^\w -]|[\d_]", "", reference_canonical(name).lower())
+    return " ".join(text.split())
