@@ -11,11 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_PLAIN_DECIMAL_GROUP = r"^([+-]?[0-9]+(?:\.[0-9]+)?)$"
 
 
 def plain_number(text: Column) -> Column:
-    """The number written in ``text`` as a double, or null."""
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+    """The number written in ``text`` as a double, or null (one regex evaluation)."""
+    return F.regexp_extract(text, _PLAIN_DECIMAL_GROUP, 1).try_cast("double")
 
 
 def latitude(text: Column) -> Column:

@@ -26,7 +26,11 @@ def empty_like(df: DataFrame, schema_df: DataFrame) -> DataFrame:
 
 
 def lat_lng(df: DataFrame) -> tuple[Column, Column]:
-    """Validated latitude and longitude doubles; both null unless both are usable."""
+    """Validated latitude and longitude doubles; both null unless both are usable.
+
+    These expressions repeat the parsing at every reference. Filters and
+    derived columns should use ``with_point`` instead, which parses once.
+    """
     lat_text = terms.term_or_null(df, "decimalLatitude")
     lng_text = terms.term_or_null(df, "decimalLongitude")
     lat = coordinates.latitude(lat_text)
@@ -35,9 +39,25 @@ def lat_lng(df: DataFrame) -> tuple[Column, Column]:
     return F.when(both, lat), F.when(both, lng)
 
 
+def with_point(df: DataFrame, lat: str = "_lat", lng: str = "_lng") -> DataFrame:
+    """Adds validated ``lat`` and ``lng`` doubles, parsed once per row.
+
+    Each coordinate is parsed by one regular expression in a first stage and
+    range-checked in a second. The stages are one-row generators: a plain
+    projection would be inlined by the optimizer into every later reference
+    (a polygon test refers to the point dozens of times), repeating the parse.
+    """
+    lat_text = terms.term_or_null(df, "decimalLatitude")
+    lng_text = terms.term_or_null(df, "decimalLongitude")
+    staged = temporal.derive(df, _lat_raw=coordinates.plain_number(lat_text),
+                             _lng_raw=coordinates.plain_number(lng_text))
+    a, b = F.col("_lat_raw"), F.col("_lng_raw")
+    ok = a.between(-90.0, 90.0) & b.between(-180.0, 180.0)
+    return temporal.derive(staged, **{lat: F.when(ok, a), lng: F.when(ok, b)}).drop("_lat_raw", "_lng_raw")
+
+
 def with_coordinates(df: DataFrame, lat: str = "lat", lng: str = "lng") -> DataFrame:
-    la, ln = lat_lng(df)
-    return df.withColumn(lat, la).withColumn(lng, ln)
+    return with_point(df, lat, lng)
 
 
 def georeferenced(df: DataFrame) -> DataFrame:
@@ -45,24 +65,10 @@ def georeferenced(df: DataFrame) -> DataFrame:
     return with_coordinates(df).where(F.col("lat").isNotNull())
 
 
-def with_point(df: DataFrame) -> DataFrame:
-    """Adds ``_lat`` and ``_lng`` once per row behind a one-element generator.
-
-    Polygon tests refer to the point many times; computed in a plain projection,
-    the optimizer would inline the coordinate parsing into every reference when
-    it pushes the filter down. The generator keeps one evaluation per row.
-    """
-    la, ln = lat_lng(df)
-    return temporal.derive(df, _lat=la, _lng=ln)
-
-
 def filter_in_area(df: DataFrame, parsed: spatial.Area | None) -> DataFrame:
     """Rows whose usable point lies in the parsed area (none for None)."""
     if parsed is None:
         return df.limit(0)
-    if not parsed.polygons:
-        la, ln = lat_lng(df)
-        return df.where(spatial.area_contains(parsed, la, ln))
     pts = with_point(df)
     return (pts.where(spatial.area_contains(parsed, F.col("_lat"), F.col("_lng")))
                .drop("_lat", "_lng"))

@@ -89,11 +89,10 @@ def first_seen_stream(spark: SparkSession, data_dir: str, store: str | None = No
 def checklist_updates(stream: DataFrame, taxa: Sequence[str], area: str | None) -> DataFrame:
     parsed = spatial.parse_area(area)
     path = names.taxon_path(stream)
-    la, ln = occ.lat_lng(stream)
     if parsed is None or not [t for t in taxa if t is not None]:
         matched = stream.where(F.lit(False))
     else:
-        pts = temporal.derive(stream, _path=path, _lat=la, _lng=ln)
+        pts = temporal.derive(occ.with_point(stream), _path=path)
         matched = pts.where(names.path_has_segment(F.col("_path"), taxa)
                             & spatial.area_contains(parsed, F.col("_lat"), F.col("_lng")))
         path = F.col("_path")
