@@ -20,9 +20,15 @@ def require_terms(df: DataFrame, required: Sequence[str]) -> bool:
     return all(terms.find(df, t) for t in required)
 
 
-def empty_like(df: DataFrame, schema_df: DataFrame) -> DataFrame:
-    """An empty result with the schema of ``schema_df`` (missing input columns)."""
-    return schema_df.limit(0)
+def project_terms(df: DataFrame, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
+    """Keep the known terms, under their bare names.
+
+    Missing optional terms become typed nulls; when a required term is
+    missing the result is empty (with the same columns) rather than an error.
+    """
+    cols = [terms.term_or_null(df, t).alias(t) for t in [*required, *optional]]
+    projected = df.select(*cols)
+    return projected if require_terms(df, required) else projected.limit(0)
 
 
 def lat_lng(df: DataFrame) -> tuple[Column, Column]:

@@ -313,3 +313,33 @@ def reference_canonical_lower(name):
     from tests.test_functions import reference_canonical
     text = re.sub(r"[^\w -]|[\d_]", "", reference_canonical(name).lower())
     return " ".join(text.split())
+
+
+def test_record_files_link_and_links_round_trip(spark):
+    from occurro.sources import files
+    folder = tempfile.mkdtemp(prefix="occurro-files-")
+    # Made-up record file: prefixed header, a quoted comma, a short line and a broken line.
+    text = ['id,dwc:scientificName,scientificNameAuthorship,associatedSequences',
+            'r1,Homo sapiens,,', 'r2,"Crurithyris sp.",,"GenBank FJ266907 (cytb), FJ267193"',
+            'r3,Crinoidea', 'r4,"broken,,']
+    path = os.path.join(folder, "records.csv")
+    with open(path, "w") as fh:
+        fh.write("\n".join(text) + "\n")
+    lines = files.read_record_lines(spark, path).orderBy("line_no").collect()
+    assert [r.line for r in lines] == text and [r.line_no for r in lines] == [1, 2, 3, 4, 5]
+    uu = {r.id: r.link for r in files.link_file(spark, path, "globalnames").collect()}
+    assert uu == {"r1": "gn:16f235a0-e4a3-529c-9b83-bd15fe722110", "r2": "gn:dc74c890-d31c-5fb4-aaad-466bf14bb215",
+                  "r3": "gn:813583ad-c364-5c15-b01a-43eaa1446fee"}
+    out = os.path.join(folder, "links")
+    files.link_file(spark, path, "genbank", out)
+    back = {r.id: r.link for r in spark.read.option("header", "true").csv(out).collect()}
+    assert back["r2"] == "genbank:FJ266907|FJ267193"
+    assert back["r1"] in (None, "")
+    with pytest.raises(ValueError):
+        files.link_file(spark, path, "nolinker")
+    links = spark.createDataFrame([("a", "r", "b"), ("a", "r", "b"), ("c", None, "d")], graph.LINK_SCHEMA)
+    for fmt in ("parquet", "csv", "orc"):
+        target = os.path.join(folder, f"links-{fmt}")
+        files.write_table(links, target, fmt)
+        again = files.read_links(spark, target, fmt)
+        assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in links.collect())
