@@ -23,6 +23,52 @@ _LINKS = " UNION ALL ".join(
     f"WHERE {c} IS NOT NULL AND {c} <> ''" for c in _IDENT_TERMS)
 _ALL_LINKS = f"({_LINKS} UNION ALL SELECT start_id, link_rel, end_id FROM link_triples)"
 
+
+def _canon_single(x: str) -> str:
+    """Canonical form of one normalised, non-hybrid name (SQL text)."""
+    stripped = (f"rtrim(regexp_replace(regexp_replace({x} || ' ', ' (?:var|subsp|ssp|f)\\. ', ' ', 'g'), "
+                f"' (?:var|subsp|ssp|f)\\. ', ' ', 'g'))")
+    lead = f"regexp_extract({stripped}, '^(\\p{{Lu}}\\p{{Ll}}*(?: [\\p{{Ll}}-]+)*)(?: |$)', 1)"
+    return f"(CASE WHEN {lead} <> '' THEN {lead} ELSE {x} END)"
+
+
+def _canon(x: str) -> str:
+    """Canonical form of a scientific name (SQL text)."""
+    norm = f"trim(regexp_replace({x}, ' {{2,}}', ' ', 'g'))"
+    hybrid = f"array_to_string(list_transform(string_split({norm}, ' x '), lambda s: {_canon_single('s')}), ' x ')"
+    return f"(CASE WHEN contains({norm}, ' x ') THEN {hybrid} ELSE {_canon_single(norm)} END)"
+
+
+def _species(x: str) -> str:
+    c = _canon(x)
+    return f"(CASE WHEN len(string_split({c}, ' ')) >= 2 THEN {c} END)"
+
+
+_OBO = "http://purl.obolibrary.org/obo/"
+_NUM = "regexp_replace(value, ',', '', 'g')"
+_GRAMS = (f"(CASE WHEN regexp_full_match({_NUM}, {_DEC}) THEN CASE coalesce(units_uri, '') "
+          f"WHEN '{_OBO}UO_0000021' THEN TRY_CAST({_NUM} AS DECIMAL(30,12)) "
+          f"WHEN '{_OBO}UO_0000009' THEN TRY_CAST({_NUM} AS DECIMAL(30,12)) * 1000 END END)")
+_KILOGRAMS = (f"(CASE WHEN regexp_full_match({_NUM}, {_DEC}) THEN CASE coalesce(units_uri, '') "
+              f"WHEN '{_OBO}UO_0000009' THEN TRY_CAST({_NUM} AS DECIMAL(30,12)) "
+              f"WHEN '{_OBO}UO_0000021' THEN TRY_CAST({_NUM} AS DECIMAL(30,12)) * 0.001 END END)")
+# Trait rows meeting the default criterion: body mass over one kilogram.
+_HEAVY = f"(measurement_uri = '{_OBO}VT_0001259' AND {_KILOGRAMS} > 1)"
+_LABEL = ("regexp_replace(coalesce(scientificName, '') || ' ' || coalesce(scientificNameAuthorship, ''), "
+          "'^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')")
+
+
+def _uuid5(x: str) -> str:
+    h = f"sha1(unhex('90181196fecf5082a4c1411d4f314cda') || encode({x}))"
+    variant = f"translate(substr({h}, 17, 1), '0123456789abcdef', '89ab89ab89ab89ab')"
+    return (f"(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-5' || substr({h}, 14, 3) || '-' || "
+            f"{variant} || substr({h}, 18, 3) || '-' || substr({h}, 21, 12))")
+
+
+_CELLS = (f"SELECT floor({_LAT})::INT AS cell_lat, floor({_LNG})::INT AS cell_lng, "
+          f"{_species('scientificName')} AS species FROM occurrence_snapshots WHERE {_GEO}")
+_KEY = _canon("list_filter(string_split(" + _PATH + ", '|'), lambda s: s <> '')[-1]")
+
 SPECIES_CHECKLIST = f"""
 SELECT {_PATH} AS taxon, count(*) AS recordcount
 FROM occurrence_snapshots
@@ -148,6 +194,82 @@ SELECT source, date, count(*) AS rows, count(DISTINCT gbifID) AS records_est
 FROM occurrence_snapshots GROUP BY source, date
 """
 
+CANONICAL_NAMES = f"""
+SELECT scientificName, {_canon('scientificName')} AS canonical, count(*) AS rows
+FROM occurrence_snapshots WHERE scientificName IS NOT NULL GROUP BY scientificName
+"""
+
+NAME_AUTHORSHIP_VARIANTS = f"""
+SELECT {_canon('scientificName')} AS canonical,
+       count(DISTINCT CASE WHEN trim(scientificNameAuthorship) <> '' THEN trim(scientificNameAuthorship) END)
+         AS authorships,
+       count(*) AS rows
+FROM occurrence_snapshots WHERE scientificName IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT CASE WHEN trim(scientificNameAuthorship) <> ''
+                                      THEN trim(scientificNameAuthorship) END) >= 2
+"""
+
+GRID_SPECIES_RICHNESS = f"""
+SELECT cell_lat, cell_lng, count(*) AS rows, count(DISTINCT species) AS species FROM ({_CELLS}) c GROUP BY 1, 2
+"""
+
+SPECIES_COOCCURRENCE = f"""
+WITH i AS (SELECT DISTINCT cell_lat, cell_lng, species FROM ({_CELLS}) c WHERE species IS NOT NULL)
+SELECT a.species AS species_a, b.species AS species_b, count(*) AS cells
+FROM i a JOIN i b ON a.cell_lat = b.cell_lat AND a.cell_lng = b.cell_lng AND a.species < b.species
+GROUP BY 1, 2
+"""
+
+TRAIT_VALUES_NORMALIZED = f"""
+SELECT eol_page_id, scientific_name, measurement_uri, value, units_uri,
+       CAST({_GRAMS} AS DECIMAL(30,12)) AS value_in_unit
+FROM trait_records
+"""
+
+TRAIT_SUMMARY_PER_TAXON = f"""
+SELECT trim(scientific_name) AS name, count(*) AS n, CAST(min({_GRAMS}) AS DECIMAL(30,12)) AS min_g,
+       CAST(max({_GRAMS}) AS DECIMAL(30,12)) AS max_g, avg(CAST({_GRAMS} AS DOUBLE)) AS mean_g
+FROM trait_records
+WHERE measurement_uri = '{_OBO}VT_0001259' AND {_GRAMS} IS NOT NULL
+  AND trim(scientific_name) IS NOT NULL AND trim(scientific_name) <> ''
+GROUP BY 1
+"""
+
+TRAIT_MATCHES = f"""
+SELECT eol_page_id, scientific_name, value, units_uri FROM trait_records WHERE {_HEAVY}
+"""
+
+TRAIT_TAXA = f"""
+SELECT trim(scientific_name) AS name, count(*) AS rows FROM trait_records
+WHERE {_HEAVY} AND trim(scientific_name) IS NOT NULL AND trim(scientific_name) <> '' GROUP BY 1
+"""
+
+CHECKLIST_WITH_TRAITS = f"""
+WITH c AS ({SPECIES_CHECKLIST.strip().rsplit('ORDER BY', 1)[0]}),
+     t AS (SELECT DISTINCT trim(scientific_name) AS name FROM trait_records
+           WHERE {_HEAVY} AND trim(scientific_name) <> '')
+SELECT taxon, recordcount FROM c
+WHERE {_canon("list_filter(string_split(taxon, '|'), lambda s: s <> '')[-1]")} IN (SELECT name FROM t)
+ORDER BY recordcount DESC, taxon
+"""
+
+UNMATCHED_TRAIT_NAMES = f"""
+WITH k AS (SELECT DISTINCT {_KEY} AS key FROM occurrence_snapshots)
+SELECT trim(scientific_name) AS name, count(*) AS trait_rows FROM trait_records
+WHERE trim(scientific_name) IS NOT NULL AND trim(scientific_name) <> ''
+  AND trim(scientific_name) NOT IN (SELECT key FROM k WHERE key IS NOT NULL)
+GROUP BY 1
+"""
+
+RECORD_LINKS_NAME_UUID = f"""
+SELECT gbifID AS id, 'gn:' || {_uuid5(_LABEL)} AS link FROM occurrence_snapshots
+"""
+
+NAME_UUID_DICTIONARY = f"""
+SELECT label, 'gn:' || {_uuid5('label')} AS uuid, count(*) AS rows, count(DISTINCT gbifID) AS records
+FROM (SELECT {_LABEL} AS label, gbifID FROM occurrence_snapshots) l GROUP BY label
+"""
+
 BY_QUERY = {
     "species_checklist": SPECIES_CHECKLIST,
     "taxon_rank_filter": TAXON_RANK_FILTER,
@@ -168,4 +290,16 @@ BY_QUERY = {
     "identifier_graph_edges": IDENTIFIER_GRAPH_EDGES,
     "identifier_graph_vertices": IDENTIFIER_GRAPH_VERTICES,
     "identifier_in_degree": IDENTIFIER_IN_DEGREE,
+    "canonical_names": CANONICAL_NAMES,
+    "name_authorship_variants": NAME_AUTHORSHIP_VARIANTS,
+    "grid_species_richness": GRID_SPECIES_RICHNESS,
+    "species_cooccurrence": SPECIES_COOCCURRENCE,
+    "trait_values_normalized": TRAIT_VALUES_NORMALIZED,
+    "trait_summary_per_taxon": TRAIT_SUMMARY_PER_TAXON,
+    "trait_matches": TRAIT_MATCHES,
+    "trait_taxa": TRAIT_TAXA,
+    "checklist_with_traits": CHECKLIST_WITH_TRAITS,
+    "unmatched_trait_names": UNMATCHED_TRAIT_NAMES,
+    "record_links_name_uuid": RECORD_LINKS_NAME_UUID,
+    "name_uuid_dictionary": NAME_UUID_DICTIONARY,
 }

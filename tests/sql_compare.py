@@ -1,6 +1,7 @@
 """Helpers to compare a Spark result with DuckDB SQL over the same Parquet tables."""
 
 import math
+from decimal import Decimal
 import os
 
 import duckdb
@@ -19,6 +20,8 @@ def duck(data_dir):
 
 
 def _norm(v):
+    if isinstance(v, Decimal):
+        return format(v.normalize(), "f") if v == v else "nan"
     if isinstance(v, float):
         return round(v, 9) if not math.isnan(v) else "nan"
     if isinstance(v, (list, tuple)):

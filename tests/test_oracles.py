@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from occurro.plans import checklists, graph, history, linking, oracle_sql, reports
+from occurro.plans import checklists, graph, history, linking, oracle_sql, reports, traits
 from tests.sql_compare import duck, same
 
 JOBS = {
@@ -27,6 +27,18 @@ JOBS = {
     "identifier_graph_edges": graph.identifier_graph_edges,
     "identifier_graph_vertices": graph.identifier_graph_vertices,
     "identifier_in_degree": graph.identifier_in_degree,
+    "canonical_names": reports.canonical_names,
+    "name_authorship_variants": reports.name_authorship_variants,
+    "grid_species_richness": reports.grid_species_richness,
+    "species_cooccurrence": reports.species_cooccurrence,
+    "trait_values_normalized": traits.trait_values_normalized,
+    "trait_summary_per_taxon": traits.trait_summary_per_taxon,
+    "trait_matches": traits.trait_matches,
+    "trait_taxa": traits.trait_taxa,
+    "checklist_with_traits": checklists.checklist_with_traits,
+    "unmatched_trait_names": traits.unmatched_trait_names,
+    "record_links_name_uuid": linking.record_links_name_uuid,
+    "name_uuid_dictionary": linking.name_uuid_dictionary,
 }
 
 
