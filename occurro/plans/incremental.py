@@ -40,25 +40,42 @@ def current_table(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(latest)
 
 
-def merge_batch(spark: SparkSession, store: str, batch: DataFrame, source: str, date: str) -> bool:
-    """Merge one snapshot batch into the store; False when it was merged before."""
-    log = _log(spark, store)
-    if log.where((F.col("source") == source) & (F.col("date") == date)).limit(1).count():
+def merge_batch(spark: SparkSession, store: str, batch: DataFrame, source: str, date: str,
+                merged: dict | None = None) -> bool:
+    """Merge one snapshot batch into the store; False when it was merged before.
+
+    ``merged`` is the caller's copy of the log state ({(source, date): ...} plus
+    the latest version and path), which saves re-reading the log for every
+    batch of a run; without it the log is read here.
+    """
+    state = merged if merged is not None else _log_state(spark, store)
+    if (source, date) in state["batches"]:
         return False
-    latest = log.agg(F.max("version")).first()[0]
-    version = 0 if latest is None else latest + 1
+    version = 0 if state["version"] is None else state["version"] + 1
     updates = (batch.select("gbifID", temporal.snapshot_millis(F.col("date")).alias("first_added"))
                     .where(F.col("first_added").isNotNull()))
-    merged = current_table(spark, store).unionByName(updates).groupBy("gbifID").agg(
-        F.min("first_added").alias("first_added"))
+    current = (spark.read.parquet(state["path"]) if state["path"]
+               else spark.createDataFrame([], "gbifID string, first_added bigint"))
+    table = current.unionByName(updates).groupBy("gbifID").agg(F.min("first_added").alias("first_added"))
     target = f"{store}/v={version}-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").parquet(target)
+    table.write.mode("errorifexists").parquet(target)
     entry = spark.createDataFrame([(source, date, version, target, _dt.datetime.now(_dt.timezone.utc))],
                                   LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{store}/_merged")
+    state["batches"].add((source, date))
+    state["version"], state["path"] = version, target
     return True
 
 
+def _log_state(spark: SparkSession, store: str) -> dict:
+    """Merged batches, latest version and its path, read from the log once."""
+    rows = _log(spark, store).select("source", "date", "version", "path").collect()
+    latest = max(rows, key=lambda r: r.version) if rows else None
+    return {"batches": {(r.source, r.date) for r in rows},
+            "version": latest.version if latest else None,
+            "path": latest.path if latest else None}
+
+
 def incremental_first_seen(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Deliver every (source, date) snapshot as a batch and merge it into the store.
 
@@ -68,7 +85,8 @@ def incremental_first_seen(spark: SparkSession, data_dir: str, store: str | None
     store = store or work_folder(spark, "first-seen")
     occ = tables.occurrences(spark, data_dir)
     batches = occ.select("source", "date").distinct().orderBy("source", "date").collect()
+    state = _log_state(spark, store)
     for b in batches:
         batch = occ.where((F.col("source") == b.source) & (F.col("date") == b.date))
-        merge_batch(spark, store, batch, b.source, b.date)
+        merge_batch(spark, store, batch, b.source, b.date, state)
     return current_table(spark, store)
