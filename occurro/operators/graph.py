@@ -84,6 +84,14 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _checkpoint(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint that computes ``df`` once (persisted first, released after)."""
+    kept = _persist(df)
+    saved = kept.checkpoint()
+    kept.unpersist()
+    return saved
+
+
 def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = TOLERANCE, reset: float = RESET,
              damping: float = DAMPING, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Unnormalised PageRank run until no vertex's change exceeds ``tol``.
@@ -111,14 +119,14 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = TOLERANCE, rese
         delta = (active.join(weighted, "src")
                        .groupBy(F.col("dst").alias("id"))
                        .agg((F.sum(F.col("delta") * F.col("w")) * damping).alias("delta")))
-        delta = delta.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else _persist(delta)
+        delta = _checkpoint(delta) if (i + 1) % CHECKPOINT_EVERY == 0 else _persist(delta)
         still_active = delta.where(F.col("delta") > tol).count()
         recent.append(delta)
         if (i + 1) % CHECKPOINT_EVERY == 0 or still_active == 0:
             merged = total
             for d in recent:
                 merged = merged.unionByName(d)
-            total = merged.groupBy("id").agg(F.sum("delta").alias("delta")).checkpoint()
+            total = _checkpoint(merged.groupBy("id").agg(F.sum("delta").alias("delta")))
             for d in recent[:-1]:
                 d.unpersist()
             recent = []
@@ -150,7 +158,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
                       .select("v", F.least("label", F.coalesce("nl", "label")).alias("label")))
         jumped = (step.join(step.select(F.col("v").alias("label"), F.col("label").alias("ll")), "label", "left")
                       .select("v", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        new = jumped.checkpoint()
+        new = _checkpoint(jumped)
         changed = (new.join(labels.withColumnRenamed("label", "old"), "v")
                       .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new
@@ -179,10 +187,10 @@ def transitive_closure(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
         hops += 1
         step = (frontier.select("from_id", F.col("to_id").alias("mid")).join(e, "mid")
                         .select("from_id", "to_id").distinct())
-        fresh = step.join(known, ["from_id", "to_id"], "left_anti").withColumn("hops", F.lit(hops)).checkpoint()
+        fresh = _checkpoint(step.join(known, ["from_id", "to_id"], "left_anti").withColumn("hops", F.lit(hops)))
         if fresh.limit(1).count() == 0:
             break
-        known = known.unionByName(fresh).checkpoint()
+        known = _checkpoint(known.unionByName(fresh))
         frontier = fresh
     e.unpersist()
     return known
