@@ -3,6 +3,7 @@
 import uuid
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from occurro.functions import linking, names, spatial, traits
@@ -168,3 +169,18 @@ def test_csv_lines(spark):
     lines = ['a,"b,c",d', 'x,"say ""hi""",', 'h1,"h2,h3', "", ",", 'p"q,r']
     got = _one(spark, csv_lines.split_csv_line, lines)
     assert got == [["a", "b,c", "d"], ["x", 'say "hi"', ""], None, [""], ["", ""], ['p"q', "r"]]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_canonical_names_of_stored_names(spark, data_root, folder):
+    import os
+
+    from occurro.sources import tables
+    data_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(data_dir):
+        pytest.skip(f"no {folder} tables")
+    names_df = tables.occurrences(spark, data_dir).select("scientificName").distinct()
+    rows = names_df.select("scientificName", names.canonical_name(F.col("scientificName")).alias("c")).collect()
+    assert len(rows) > 50
+    for r in rows:
+        assert r.c == reference_canonical(r.scientificName), r.scientificName
