@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from occurro.functions import terms
+from occurro.session import checkpoint_root
 
 LINK_SCHEMA = "start_id string, link_rel string, end_id string"
 RESET = 0.15
@@ -102,6 +103,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = TOLERANCE, rese
     rank. Mass at vertices without out-edges is lost. Returns (identifier, rank).
     """
     spark = vertices.sparkSession
+    checkpoint_root(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_deg = edges.groupBy("start_id").agg(F.count(F.lit(1)).alias("deg"))
     weighted = _persist(edges.join(out_deg, "start_id")
@@ -145,6 +147,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     component, size).
     """
     spark = vertices.sparkSession
+    checkpoint_root(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = edges.select(F.col("start_id").alias("a"), F.col("end_id").alias("b")).where("a <> b")
     und = _persist(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -177,6 +180,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
     pairs not reached before; the loop ends when a round adds nothing.
     """
     spark = edges.sparkSession
+    checkpoint_root(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = _persist(edges.select(F.col("from_id").alias("mid"), F.col("to_id")).distinct()
                       .repartition(n_parts, "mid"))
