@@ -121,19 +121,31 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = TOLERANCE, rese
         delta = (active.join(weighted, "src")
                        .groupBy(F.col("dst").alias("id"))
                        .agg((F.sum(F.col("delta") * F.col("w")) * damping).alias("delta")))
-        delta = _checkpoint(delta) if (i + 1) % CHECKPOINT_EVERY == 0 else _persist(delta)
-        still_active = delta.where(F.col("delta") > tol).count()
         recent.append(delta)
-        if (i + 1) % CHECKPOINT_EVERY == 0 or still_active == 0:
-            merged = total
-            for d in recent:
-                merged = merged.unionByName(d)
-            total = _checkpoint(merged.groupBy("id").agg(F.sum("delta").alias("delta")))
-            for d in recent[:-1]:
-                d.unpersist()
-            recent = []
+        if (i + 1) % CHECKPOINT_EVERY:
+            # Cached lazily: the next checkpoint computes these rounds in one job.
+            delta = _persist(delta)
+            recent[-1] = delta
+            continue
+        # Rounds after convergence have no active vertex and add nothing, so
+        # testing for convergence only here gives the same ranks.
+        delta = _checkpoint(delta)
+        recent[-1] = delta
+        still_active = delta.where(F.col("delta") > tol).count()
+        merged = total
+        for d in recent:
+            merged = merged.unionByName(d)
+        total = _checkpoint(merged.groupBy("id").agg(F.sum("delta").alias("delta")))
+        for d in recent[:-1]:
+            d.unpersist()
+        recent = []
         if still_active == 0:
             break
+    if recent:
+        merged = total
+        for d in recent:
+            merged = merged.unionByName(d)
+        total = _checkpoint(merged.groupBy("id").agg(F.sum("delta").alias("delta")))
     weighted.unpersist()
     return total.select(F.col("id").alias("identifier"), F.col("delta").alias("rank"))
 

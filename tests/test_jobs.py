@@ -343,3 +343,17 @@ def test_record_files_link_and_links_round_trip(spark):
         files.write_table(links, target, fmt)
         again = files.read_links(spark, target, fmt)
         assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in links.collect())
+
+
+def test_ranks_of_stored_graph_match_plain_recurrence(spark, small_dir):
+    from occurro.plans import graph as graph_jobs
+    edges = [(r.start_id, r.end_id) for r in graph_jobs.identifier_graph_edges(spark, small_dir).collect()]
+    vertices = {r.identifier for r in graph_jobs.identifier_graph_vertices(spark, small_dir).collect()}
+    want = _brute_pagerank(edges)
+    got = {r.identifier: r.rank for r in graph_jobs.identifier_ranks_all(spark, small_dir).collect()}
+    assert set(got) == vertices
+    for v in vertices:
+        assert got[v] == pytest.approx(want.get(v, 0.15), rel=1e-9, abs=1e-12), v
+    top = graph_jobs.rank_identifiers(spark, small_dir).collect()
+    expected = sorted(got.items(), key=lambda kv: (-kv[1], kv[0]))[:1000]
+    assert [r.identifier for r in top] == [k for k, _ in expected]
