@@ -357,3 +357,33 @@ def test_ranks_of_stored_graph_match_plain_recurrence(spark, small_dir):
     top = graph_jobs.rank_identifiers(spark, small_dir).collect()
     expected = sorted(got.items(), key=lambda kv: (-kv[1], kv[0]))[:1000]
     assert [r.identifier for r in top] == [k for k, _ in expected]
+
+
+def test_writers_round_trip(spark, sample):
+    from occurro.plans import linking as link_jobs
+    folder = tempfile.mkdtemp(prefix="occurro-writers-")
+
+    def path(name):
+        return os.path.join(folder, name)
+
+    valid, bad = checklists.split_by_coordinates(spark, sample, path("geo"), path("quarantine"))
+    assert (valid, bad) == (6, 2)
+    assert {r.reason for r in spark.read.parquet(path("quarantine")).collect()} == {"not_numeric", "out_of_range"}
+    dated, undated = collections.write_event_intervals(spark, sample, path("events"), path("bad-events"))
+    assert (dated, undated) == (7, 1)
+    assert history.write_version_history(spark, sample, path("history")) == history.record_version_history(
+        spark, sample).count()
+    box = "ENVELOPE(10,21,13,10)"
+    rows = checklists.species_checklist(spark, sample, ["Animalia"], box)
+    requests.export_selector_rows(rows, ["Animalia"], box, [], ["taxon", "recordcount"], path("export"))
+    back = spark.read.option("escape", '"').csv(path("export")).collect()
+    assert len(back) == 3 and all(tuple(r)[:2] == ("Animalia", box) for r in back)
+    link_jobs.write_links(link_jobs.record_links_name_label(spark, sample), path("labels"))
+    labels = spark.read.option("header", "true").option("escape", '"').csv(path("labels")).collect()
+    assert len(labels) == 8 and {r.id for r in labels} == {"1", "2", "3", "4", "5", "6"}
+    root = tempfile.mkdtemp(prefix="occurro-results-")
+    requests.publish_checklist(spark, sample, ["Animalia"], box, [], results_root=root)
+    publish.send_messages(publish.status_messages(publish.read_registry(spark, root)), path("messages"))
+    sent = [r.value for r in spark.read.text(path("messages")).collect()]
+    assert sent == ['{"selector":{"taxonSelector":"Animalia","wktString":"ENVELOPE(10,21,13,10)",'
+                    '"traitSelector":""},"status":"ready","percentComplete":100,"eta":0}']
