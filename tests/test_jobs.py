@@ -387,3 +387,37 @@ def test_writers_round_trip(spark, sample):
     sent = [r.value for r in spark.read.text(path("messages")).collect()]
     assert sent == ['{"selector":{"taxonSelector":"Animalia","wktString":"ENVELOPE(10,21,13,10)",'
                     '"traitSelector":""},"status":"ready","percentComplete":100,"eta":0}']
+
+
+def test_streams_over_late_files_and_a_restart(spark, sample):
+    from occurro.plans import graph as graph_jobs
+    rows = spark.read.parquet(os.path.join(sample, "occurrence_snapshots.parquet"))
+    folder = tempfile.mkdtemp(prefix="occurro-arrivals-")
+    table = os.path.join(folder, "occurrence_snapshots.parquet")
+    # The later snapshot arrives first; the earlier one comes in a second delivery.
+    rows.where("date <> '20140101'").repartition(3).write.parquet(table)
+    stores = {name: tempfile.mkdtemp(prefix=f"occurro-{name}-") for name in ("fs", "cl", "co", "ln", "ar")}
+    box = "ENVELOPE(0,40,40,0)"
+
+    def run_all():
+        return (streams.first_seen_stream(spark, folder, store=stores["fs"]),
+                streams.checklist_stream(spark, folder, ["Animalia"], box, store=stores["cl"]),
+                streams.collection_stream(spark, folder, ["Animalia"], box, store=stores["co"]),
+                streams.identifier_links_stream(spark, folder, store=stores["ln"]),
+                streams.snapshot_arrival_stream(spark, folder, store=stores["ar"]))
+
+    early = {r.gbifID: r.first_added for r in run_all()[0].collect()}
+    assert early["1"] == 1420070400000
+    rows.where("date = '20140101'").write.mode("append").parquet(table)
+    first, checklist, collection, links, arrivals = run_all()
+    assert {r.gbifID: r.first_added for r in first.collect()} == {
+        r.gbifID: r.first_added for r in history.record_first_seen(spark, sample).collect()}
+    assert {(r.taxon, r.recordcount) for r in checklist.collect()} == {
+        (r.taxon, r.recordcount) for r in checklists.species_checklist(spark, sample, ["Animalia"], box).collect()}
+    assert {(r.id, r.added) for r in collection.collect()} == {
+        (r.id, r.added) for r in collections.occurrence_collection_first_seen(
+            spark, sample, ["Animalia"], box).collect()}
+    assert sorted(tuple(r) for r in links.collect()) == sorted(
+        tuple(r) for r in graph_jobs.identifier_links(spark, sample).collect())
+    assert {(r.source, r.day): r.rows for r in arrivals.collect()} == {
+        ("s1", "20150101"): 6, ("s1", "20140101"): 1, ("s2", "20150101"): 1}
