@@ -1,12 +1,13 @@
 """A stored first-seen table maintained batch by batch.
 
-Batches are the rows of one (source, date) snapshot. The store holds
-numbered versions of the table, ``v=<n>-<attempt>``, and an append-only log of merged
-batches that records which version each merge produced. Merging a batch
-reads the latest committed version, takes the per-record minimum with the
-batch, and writes version n+1, then logs the batch. A batch already in the
-log is skipped, and a merge interrupted before logging is simply redone, so
-repeats and restarts change nothing. Nothing is deleted.
+Batches are the rows of one (source, date) snapshot. The store is a log of
+versions: a merge writes a delta with only the records the batch improves
+(new records, or an earlier day than stored), and every few merges a full
+compacted version is written instead. The table is the latest full version
+plus the deltas after it, reduced to the earliest day per record. An
+append-only log records which batch produced which version; a batch already
+in the log is skipped and a merge interrupted before logging is simply redone,
+so repeats and restarts change nothing. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -22,7 +23,11 @@ from occurro.functions import temporal
 from occurro.session import work_folder
 from occurro.sources import tables
 
-LOG_SCHEMA = "source string, date string, version bigint, path string, merged_at timestamp"
+LOG_SCHEMA = "source string, date string, version bigint, path string, kind string, merged_at timestamp"
+TABLE_SCHEMA = "gbifID string, first_added bigint"
+
+# Merges between full compacted versions; in between only improved rows are written.
+COMPACT_EVERY = 8
 
 
 def _log(spark: SparkSession, store: str) -> DataFrame:
@@ -32,55 +37,77 @@ def _log(spark: SparkSession, store: str) -> DataFrame:
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
+def _log_state(spark: SparkSession, store: str) -> dict:
+    """Merged batches and the versions that make up the current table, read once."""
+    rows = _log(spark, store).select("source", "date", "version", "path", "kind").collect()
+    fulls = [r for r in rows if r.kind == "full"]
+    base = max(fulls, key=lambda r: r.version) if fulls else None
+    base_version = base.version if base else -1
+    deltas = sorted((r for r in rows if r.kind == "delta" and r.version > base_version), key=lambda r: r.version)
+    return {"batches": {(r.source, r.date) for r in rows},
+            "version": max((r.version for r in rows), default=None),
+            "base": base.path if base else None,
+            "deltas": [r.path for r in deltas]}
+
+
+def _table(spark: SparkSession, state: dict) -> DataFrame:
+    paths = ([state["base"]] if state["base"] else []) + state["deltas"]
+    if not paths:
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    rows = spark.read.parquet(*paths)
+    if not state["deltas"]:
+        return rows
+    return rows.groupBy("gbifID").agg(F.min("first_added").alias("first_added"))
+
+
 def current_table(spark: SparkSession, store: str) -> DataFrame:
-    """The latest committed version of the stored first-seen table."""
-    latest = _log(spark, store).agg(F.max_by("path", "version")).first()[0]
-    if latest is None:
-        return spark.createDataFrame([], "gbifID string, first_added bigint")
-    return spark.read.parquet(latest)
+    """The stored first-seen table: one row per gbifID with its earliest day."""
+    return _table(spark, _log_state(spark, store))
 
 
 def merge_batch(spark: SparkSession, store: str, batch: DataFrame, source: str, date: str,
                 merged: dict | None = None) -> bool:
     """Merge one snapshot batch into the store; False when it was merged before.
 
-    ``merged`` is the caller's copy of the log state ({(source, date): ...} plus
-    the latest version and path), which saves re-reading the log for every
-    batch of a run; without it the log is read here.
+    ``merged`` is the caller's copy of the log state, which saves re-reading
+    the log for every batch of a run; without it the log is read here.
     """
     state = merged if merged is not None else _log_state(spark, store)
     if (source, date) in state["batches"]:
         return False
     version = 0 if state["version"] is None else state["version"] + 1
-    updates = (batch.select("gbifID", temporal.snapshot_millis(F.col("date")).alias("first_added"))
-                    .where(F.col("first_added").isNotNull()))
-    current = (spark.read.parquet(state["path"]) if state["path"]
-               else spark.createDataFrame([], "gbifID string, first_added bigint"))
-    table = current.unionByName(updates).groupBy("gbifID").agg(F.min("first_added").alias("first_added"))
-    target = f"{store}/v={version}-{uuid.uuid4().hex[:12]}"
-    table.write.mode("errorifexists").parquet(target)
-    entry = spark.createDataFrame([(source, date, version, target, _dt.datetime.now(_dt.timezone.utc))],
+    updates = (batch.select("gbifID", temporal.snapshot_millis(F.col("date")).alias("ms"))
+                    .where(F.col("ms").isNotNull())
+                    .groupBy("gbifID").agg(F.min("ms").alias("first_added")))
+    current = _table(spark, state)
+    compact = state["base"] is None or len(state["deltas"]) + 1 >= COMPACT_EVERY
+    if compact:
+        rows = current.unionByName(updates).groupBy("gbifID").agg(F.min("first_added").alias("first_added"))
+    else:
+        old = current.withColumnRenamed("first_added", "_old")
+        rows = (updates.join(old, "gbifID", "left")
+                       .where(F.col("_old").isNull() | (F.col("first_added") < F.col("_old")))
+                       .select("gbifID", "first_added"))
+    kind = "full" if compact else "delta"
+    target = f"{store}/{kind}-v={version}-{uuid.uuid4().hex[:12]}"
+    rows.write.mode("errorifexists").parquet(target)
+    entry = spark.createDataFrame([(source, date, version, target, kind, _dt.datetime.now(_dt.timezone.utc))],
                                   LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{store}/_merged")
     state["batches"].add((source, date))
-    state["version"], state["path"] = version, target
+    state["version"] = version
+    if compact:
+        state["base"], state["deltas"] = target, []
+    else:
+        state["deltas"].append(target)
     return True
 
 
-def _log_state(spark: SparkSession, store: str) -> dict:
-    """Merged batches, latest version and its path, read from the log once."""
-    rows = _log(spark, store).select("source", "date", "version", "path").collect()
-    latest = max(rows, key=lambda r: r.version) if rows else None
-    return {"batches": {(r.source, r.date) for r in rows},
-            "version": latest.version if latest else None,
-            "path": latest.path if latest else None}
-
-
 def incremental_first_seen(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Deliver every (source, date) snapshot as a batch and merge it into the store.
 
     The list of snapshots is one row per (source, date), read on the driver to
-    drive the loop; each merge is a distributed aggregation.
+    drive the loop; each merge is a distributed aggregation and join.
     """
     store = store or work_folder(spark, "first-seen")
     occ = tables.occurrences(spark, data_dir)
@@ -89,4 +116,4 @@ def incremental_first_seen(spark: SparkSession, data_dir: str, store: str | None
     for b in batches:
         batch = occ.where((F.col("source") == b.source) & (F.col("date") == b.date))
         merge_batch(spark, store, batch, b.source, b.date, state)
-    return current_table(spark, store)
+    return _table(spark, state)

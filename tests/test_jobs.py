@@ -421,3 +421,18 @@ def test_streams_over_late_files_and_a_restart(spark, sample):
         tuple(r) for r in graph_jobs.identifier_links(spark, sample).collect())
     assert {(r.source, r.day): r.rows for r in arrivals.collect()} == {
         ("s1", "20150101"): 6, ("s1", "20140101"): 1, ("s2", "20150101"): 1}
+
+
+def test_incremental_deltas_and_compaction(spark, sample):
+    from occurro.plans import incremental as inc
+    store = tempfile.mkdtemp(prefix="occurro-store-")
+    rows = spark.read.parquet(os.path.join(sample, "occurrence_snapshots.parquet"))
+    days = [r.date for r in rows.select("date").distinct().orderBy(F.desc("date")).collect()]
+    for i in range(inc.COMPACT_EVERY + 2):
+        day = days[i % len(days)]
+        inc.merge_batch(spark, store, rows.where(F.col("date") == day), f"s{i}", day)
+    kinds = [r.kind for r in spark.read.parquet(f"{store}/_merged").orderBy("version").collect()]
+    assert kinds[0] == "full" and "delta" in kinds and kinds.count("full") == 2
+    got = {r.gbifID: r.first_added for r in inc.current_table(spark, store).collect()}
+    assert got == {r.gbifID: r.first_added for r in history.record_first_seen(spark, sample).collect()}
+    assert inc.merge_batch(spark, store, rows, "s0", days[0]) is False
