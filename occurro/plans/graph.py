@@ -67,8 +67,8 @@ def rank_identifiers(spark: SparkSession, data_dir: str, limit: int = TOP_RANKS)
 def rank_link_files(spark: SparkSession, paths: Sequence[str], out: str, in_format: str = "parquet",
                     out_format: str = "parquet", limit: int = TOP_RANKS) -> DataFrame:
     """Read link tables in a chosen format, rank, and write (rank, identifier)."""
-    dfs = [spark.read.format(in_format).load(p) for p in paths]
-    top = top_ranked(rank_links(dfs), limit)
+    from occurro.sources import files
+    top = top_ranked(rank_links([files.read_links(spark, paths, in_format)]), limit)
     top.write.format(out_format).mode("errorifexists").save(out)
     return spark.read.format(out_format).load(out)
 

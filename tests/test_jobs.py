@@ -436,3 +436,35 @@ def test_incremental_deltas_and_compaction(spark, sample):
     got = {r.gbifID: r.first_added for r in inc.current_table(spark, store).collect()}
     assert got == {r.gbifID: r.first_added for r in history.record_first_seen(spark, sample).collect()}
     assert inc.merge_batch(spark, store, rows, "s0", days[0]) is False
+
+
+def test_api_entry_points(spark):
+    from occurro.operators import occurrences as ops
+    from occurro.plans import graph as graph_jobs
+    from occurro.plans import linking as link_jobs
+    from occurro.sources import files
+    uri = "http://rs.tdwg.org/dwc/terms/"
+    # Made-up records under three spellings of the same terms.
+    df = spark.createDataFrame([("r1", "Homo sapiens", "12", "13")],
+                               f"id string, `{uri}scientificName` string, `dwc:decimalLatitude` string, "
+                               "decimalLongitude string")
+    projected = ops.project_terms(df, ["decimalLatitude", "decimalLongitude"], ["scientificName", "genus"])
+    assert projected.columns == ["decimalLatitude", "decimalLongitude", "scientificName", "genus"]
+    assert tuple(projected.first()) == ("12", "13", "Homo sapiens", None)
+    assert ops.project_terms(df, ["eventDate"]).count() == 0
+    links = link_jobs.link_records(df, "globalnames", name=f"{uri}scientificName").collect()
+    assert [tuple(r) for r in links] == [("r1", "gn:16f235a0-e4a3-529c-9b83-bd15fe722110")]
+    other = spark.createDataFrame([("g1", "ZMVK", "")], "gbifID string, collectionCode string, catalogNumber string")
+    triples = files.link_identifiers([other, df.withColumnRenamed("id", "key")])
+    assert [tuple(r) for r in triples.collect()] == [("g1", "refers", "ZMVK")]
+    folder = tempfile.mkdtemp(prefix="occurro-ranks-")
+    star = [("src1", "dst1"), ("src2", "dst1"), ("src4", "dst1"), ("src5", "dst1"), ("src3", "dst2"),
+            ("src6", "dst2")]
+    spark.createDataFrame([(a, "refers", b) for a, b in star[:3]], "s string, r string, e string") \
+        .write.option("header", "true").csv(os.path.join(folder, "a"))
+    spark.createDataFrame([(a, "refers", b) for a, b in star[3:]], "s string, r string, e string") \
+        .write.option("header", "true").csv(os.path.join(folder, "b"))
+    top = graph_jobs.rank_link_files(spark, [os.path.join(folder, "a"), os.path.join(folder, "b")],
+                                     os.path.join(folder, "out"), in_format="csv", limit=20).collect()
+    assert [r.identifier for r in top][:2] == ["dst1", "dst2"] and top[0].rank == pytest.approx(0.66)
+    assert len(top) == 8 and "s" not in {r.identifier for r in top}
