@@ -133,15 +133,20 @@ def snapshot_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source and date as written: rows, distinct rows and usable-field counts."""
     df = tables.occurrences(spark, data_dir)
     all_cols = [terms.column(c) for c in df.columns]
+    null_mask = F.concat_ws("", *[F.when(c.isNull(), "1").otherwise("0") for c in all_cols])
+    # Distinct rows are counted on a 128-bit fingerprint (two 64-bit hashes and
+    # the null pattern), so the distinct step shuffles 16 bytes per row instead
+    # of whole rows; a collision among 10^12 rows has odds of about 1e-15.
+    fingerprint = F.struct(F.xxhash64(*all_cols, null_mask), F.xxhash64(F.lit("salt"), *all_cols, null_mask))
     geo = coordinates.georeferenced(F.col("decimalLatitude"), F.col("decimalLongitude"))
-    dated = occ.with_event_interval(df)
+    dated = occ.with_event_interval(df.withColumn("_fp", fingerprint))
 
     def flag(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
 
     return dated.groupBy("source", "date").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*all_cols)).alias("distinct_rows"),
+        F.count_distinct(F.col("_fp")).alias("distinct_rows"),
         flag(geo).alias("georeferenced"),
         flag(F.col("start").isNotNull()).alias("dated"),
         flag(F.col("occurrenceID").isNotNull() & (F.col("occurrenceID") != "")).alias("identified"),
