@@ -468,3 +468,31 @@ def test_api_entry_points(spark):
                                      os.path.join(folder, "out"), in_format="csv", limit=20).collect()
     assert [r.identifier for r in top][:2] == ["dst1", "dst2"] and top[0].rank == pytest.approx(0.66)
     assert len(top) == 8 and "s" not in {r.identifier for r in top}
+
+
+def test_snapshot_append_replaces_only_its_partition(spark):
+    from occurro.sources import archives as archive_io
+    # A made-up archive with one header line and three records, one of them repeated.
+    descriptor = ('<?xml version="1.0"?><archive xmlns="http://rs.tdwg.org/dwc/text/"><core ignoreHeaderLines="1">'
+                  '<files><location>occ.txt</location></files><field index="0" term="id"/>'
+                  '<field index="1" term="http://rs.tdwg.org/dwc/terms/scientificName"/></core></archive>')
+    lines = ["id,scientificName", "r1,Aus bus", "r2,Cus dus", "r2,Cus dus"]
+    desc = spark.createDataFrame([("a1", descriptor), ("bad", "<archive>")], "archive_id string, descriptor string")
+    rows = spark.createDataFrame([("a1", "occ.txt", i + 1, line) for i, line in enumerate(lines)],
+                                 "archive_id string, location string, line_no bigint, line string")
+    root = tempfile.mkdtemp(prefix="occurro-history-")
+    first = archive_io.snapshot_append(spark, desc, rows, "a1", "src", "20160101", root).collect()
+    assert [tuple(r) for r in first] == [("src", "20160101", 3)]
+    archive_io.snapshot_append(spark, desc, rows, "a1", "src", "20170101", root)
+    again = archive_io.snapshot_append(spark, desc, rows.where("line <> 'r1,Aus bus'"), "a1", "src", "20160101", root)
+    assert [tuple(r) for r in again.collect()] == [("src", "20160101", 2)]
+    hist = archive_io.read_history(spark, root)
+    counts = {r.date: r["count"] for r in hist.groupBy("date").count().collect()}
+    assert counts == {"20160101": 2, "20170101": 3}
+    assert set(hist.columns) >= {"id", "scientificName", "source", "date"}
+    with pytest.raises(ValueError):
+        archive_io.snapshot_append(spark, desc, rows, "a1", "src", "20160231", root)
+    with pytest.raises(ValueError):
+        archive_io.snapshot_append(spark, desc, rows, "bad", "src", "20160101", root)
+    assert {r.date for r in archive_io.read_history(spark, root).select("date").distinct().collect()} == {
+        "20160101", "20170101"}
