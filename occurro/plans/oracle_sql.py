@@ -270,6 +270,30 @@ SELECT label, 'gn:' || {_uuid5('label')} AS uuid, count(*) AS rows, count(DISTIN
 FROM (SELECT {_LABEL} AS label, gbifID FROM occurrence_snapshots) l GROUP BY label
 """
 
+
+def _ring_sql(ring, lat: str, lng: str) -> tuple[str, str]:
+    """(on_edge, odd_crossings) conditions of one closed ring, for SQL."""
+    on, cross = [], []
+    for (x1, y1), (x2, y2) in zip(ring, ring[1:]):
+        on.append(f"(({x2 - x1}) * ({lat} - ({y1})) - ({y2 - y1}) * ({lng} - ({x1})) = 0 "
+                  f"AND {lng} BETWEEN {min(x1, x2)} AND {max(x1, x2)} AND {lat} BETWEEN {min(y1, y2)} AND {max(y1, y2)})")
+        if y1 != y2:
+            cross.append(f"(CASE WHEN (({lat} < {y1}) <> ({lat} < {y2})) AND "
+                         f"{lng} < {x1} + ({lat} - ({y1})) * ({x2 - x1} / {y2 - y1}) THEN 1 ELSE 0 END)")
+    return "(" + " OR ".join(on) + ")", "((" + " + ".join(cross) + ") % 2 = 1)"
+
+
+# The default polygon of the polygon filter: a box with a square hole.
+_SHELL = [(-80.0, -40.0), (-80.0, 10.0), (-30.0, 10.0), (-30.0, -40.0), (-80.0, -40.0)]
+_HOLE = [(-60.0, -20.0), (-60.0, -10.0), (-50.0, -10.0), (-50.0, -20.0), (-60.0, -20.0)]
+_SHELL_ON, _SHELL_ODD = _ring_sql(_SHELL, _LAT, _LNG)
+_HOLE_ON, _HOLE_ODD = _ring_sql(_HOLE, _LAT, _LNG)
+
+RECORDS_IN_POLYGON = f"""
+SELECT gbifID, date, source FROM occurrence_snapshots
+WHERE {_GEO} AND ({_SHELL_ON} OR {_SHELL_ODD}) AND NOT ({_HOLE_ODD} AND NOT {_HOLE_ON})
+"""
+
 BY_QUERY = {
     "species_checklist": SPECIES_CHECKLIST,
     "taxon_rank_filter": TAXON_RANK_FILTER,
@@ -302,4 +326,5 @@ BY_QUERY = {
     "unmatched_trait_names": UNMATCHED_TRAIT_NAMES,
     "record_links_name_uuid": RECORD_LINKS_NAME_UUID,
     "name_uuid_dictionary": NAME_UUID_DICTIONARY,
+    "records_in_polygon": RECORDS_IN_POLYGON,
 }
