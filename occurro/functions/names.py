@@ -42,10 +42,19 @@ def path_has_segment(path: Column, taxa: Sequence[str]) -> Column:
     empty list matches nothing. The test is a plain substring search on the
     path framed by delimiters, which stays inside generated code.
     """
+    return framed_has_segment(frame_path(path), taxa)
+
+
+def frame_path(path: Column) -> Column:
+    """The path with a delimiter at both ends, so every segment is '|name|'."""
+    return F.concat(F.lit("|"), path, F.lit("|"))
+
+
+def framed_has_segment(framed: Column, taxa: Sequence[str]) -> Column:
+    """``path_has_segment`` on a path already framed by ``frame_path``."""
     wanted = [t for t in dict.fromkeys(taxa) if t is not None and "|" not in t]
     if not wanted:
         return F.lit(False)
-    framed = F.concat(F.lit("|"), path, F.lit("|"))
     cond = None
     for name in wanted:
         hit = framed.contains(f"|{name}|")
