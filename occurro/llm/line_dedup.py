@@ -18,7 +18,13 @@ from occurro.llm.common import stored
 
 VISIBLE = r"[^\x20\x09-\x0D]"
 # Frequent letters, whose counts two similar lines almost share.
-LETTERS = "etanihor"
+LETTERS = "etanir"
+
+
+def _bound(values: list[Column], use) -> Column:
+    """``use`` applied to array columns that are worked out once, not at every step of a loop over them."""
+    return F.get(F.transform(F.array(F.struct(*[v.alias(f"v{i}") for i, v in enumerate(values)])),
+                             lambda s: use(*[s[f"v{i}"] for i in range(len(values))])), F.lit(0))
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -61,19 +67,19 @@ def _segment(text: Column, size: Column, part: int, parts: int, moved: int = 0)
     return F.xxhash64(F.substr(text, (start + moved + 1).cast("int"), length.cast("int")), size.cast("int"), F.lit(part))
 
 
-def _traits(text: Column) -> Column:
-    """The length and the letter counts in one integer, six bits a letter."""
-    counts = [F.shiftleft(((F.length(text) - F.length(F.replace(text, F.lit(x), F.lit("")))) % 64).cast("long"), 6 * i)
+def _traits(text: Column, size: Column) -> Column:
+    """Eight bits of the length and four of every letter count in one integer."""
+    counts = [F.shiftleft(((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(x), F.lit("")))) % 16).cast("int"), 4 * i)
               for i, x in enumerate(LETTERS)]
-    return reduce(Column.bitwiseOR, counts, F.shiftleft((F.length(text) % 32768).cast("long"), 48))
+    return reduce(Column.bitwiseOR, counts, F.shiftleft((size % 256).cast("int"), 24))
 
 
 def _alike(a: Column, b: Column, edits: int) -> Column:
     """Whether the letter counts allow so few edits."""
     apart = []
     for i in range(len(LETTERS)):
-        gap = F.pmod(F.shiftright(a, 6 * i).bitwiseAND(63) - F.shiftright(b, 6 * i).bitwiseAND(63), F.lit(64))
-        apart.append(F.least(gap, 64 - gap))
+        gap = F.pmod(F.shiftright(a, 4 * i).bitwiseAND(15) - F.shiftright(b, 4 * i).bitwiseAND(15), F.lit(16))
+        apart.append(F.least(gap, 16 - gap))
     return reduce(Column.__add__, apart) <= 2 * edits
 
 
@@ -88,20 +94,22 @@ def deduplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, id_c
     text stays null with no lines. Rows with a null id stay as they are; rows
     that repeat an id are edited alike.
     """
+    # A null text has no lines. Lines are never null, so all uses read them alike and share one shuffle.
     lines = (docs.where(F.col(id_col).isNotNull())
-             .select(F.col(id_col).alias("id"), F.split(F.col(text_col).cast("string"), "\n").alias("lines")))
+             .select(F.col(id_col).alias("id"), F.coalesce(F.split(F.col(text_col).cast("string"), "\n"),
+                                                           F.array().cast("array<string>")).alias("lines")))
     codes = F.transform("lines", lambda x: F.when(x.rlike(VISIBLE), F.xxhash64(x)))
     seen = lines.select("id", F.posexplode(codes).alias("at", "code")).where("code IS NOT NULL")
     firsts = stored(seen.groupBy("code").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("times"))
                     .select("code", "first.id", "first.at", "times"), "first-lines")
 
     def with_text(places: DataFrame, name: str) -> DataFrame:
-        """Adds the line at (id, at); every use shares one shuffle of the texts."""
+        """Adds the line at (id, at)."""
         return places.join(lines, "id").select(*places.columns, F.get("lines", F.col("at")).alias(name))
 
-    size = F.length("line")
-    long_lines = (with_text(firsts.select("code", "id", "at"), "line").where(size >= min_chars)
-                  .select("code", "line", _traits(F.col("line")).alias("traits")))
+    size = F.col("size")
+    long_lines = (with_text(firsts.select("code", "id", "at"), "line").select("code", "line", F.length("line").alias("size"))
+                  .where(size >= min_chars).select("code", "line", "size", _traits(F.col("line"), size).alias("traits")))
     filed = long_lines.select("code", "traits", F.explode(F.array(*[
         _segment(F.col("line"), size, i, edits + 1) for i in range(edits + 1)])).alias("key"))
     probes = long_lines.select("code", "traits", F.explode(F.array(*[
@@ -110,7 +118,7 @@ def deduplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, id_c
         if abs(moved - less) <= edits - i])).alias("key"))
     a, b = filed.alias("a"), probes.alias("b")
     pairs = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.code") != F.col("b.code"))
-                    & ((F.shiftright("a.traits", 48) != F.shiftright("b.traits", 48)) | (F.col("a.code") < F.col("b.code")))
+                    & ((F.shiftright("a.traits", 24) != F.shiftright("b.traits", 24)) | (F.col("a.code") < F.col("b.code")))
                     & _alike(F.col("a.traits"), F.col("b.traits"), edits))
              .select(F.col("a.code").alias("code"), F.col("b.code").alias("other")).distinct())
     place = firsts.select("code", "id", "at")
@@ -120,7 +128,7 @@ def deduplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, id_c
     both = (with_text(one.join(place, "code"), "line")
             .select("one_at", "one", "one_code", F.struct("id", "at").alias("two_at"), F.split("line", "").alias("two"),
                     F.col("code").alias("two_code")))
-    later = (both.where(within_edits(F.col("one"), F.col("two"), edits))
+    later = (both.where(_bound([F.col("one"), F.col("two")], lambda a, b: within_edits(a, b, edits)))
              .select(F.when(F.col("one_at") > F.col("two_at"), F.col("one_code")).otherwise(F.col("two_code")).alias("code"))
              .distinct().withColumn("near", F.lit(True)))
     marked = (firsts.join(later, "code", "left").where("times > 1 OR near")
@@ -128,10 +136,11 @@ def deduplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, id_c
     removed = (seen.join(marked, "code").where("near OR id <> first_id OR at <> first_at")
                .groupBy("id").agg(F.collect_set("at").alias("removed")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("removed", F.array().cast("array<int>")))
+    some = F.size("lines") > 0
     edited = lines.join(removed, "id", "left").select(
         F.col("id").alias(id_col),
-        F.when(F.col("lines").isNotNull(), F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")).alias("text"),
-        F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).cast("long").alias("n_lines"),
+        F.when(some, F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")).alias("text"),
+        F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"))
     without_id = docs.where(F.col(id_col).isNull()).select(
         id_col, F.col(text_col).cast("string").alias("text"),
