@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from occurro.llm.common import stored
 
+HEAD_CHARS = 40
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 # A text held by more than one in HOT_PART of all rows (and by HOT_ROWS at least) is dealt to several ranges.
 HOT_PART, HOT_ROWS = 1000, 2000
@@ -31,10 +32,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     hot = (rows.groupBy(F.xxhash64("text").alias("code")).agg(F.count("*").alias("copies"))
            .where(F.col("copies") > limit).select("code", F.ceil(F.col("copies") / limit).alias("shares")))
     dealt = (rows.withColumn("code", F.xxhash64("text")).join(F.broadcast(hot), "code", "left")
-             .select("id", "text", F.when(F.col("shares").isNull(), 0)
+             .select("id", "text", "code", F.when(F.col("shares").isNull(), 0)
                      .otherwise(F.pmod(F.xxhash64("id"), F.col("shares"))).alias("share")))
-    run = Window.partitionBy("text", "share").orderBy(F.asc_nulls_last("id"))
-    ranked = (dealt.repartitionByRange("text", "share")
+    # Splitters are drawn from the texts' beginnings and codes, so that the sample stays small for long texts.
+    order = ["head", "code", "share"]
+    dealt = dealt.withColumn("head", F.substring("text", 1, HEAD_CHARS))
+    run = Window.partitionBy(*order, "text").orderBy(F.asc_nulls_last("id"))
+    ranked = (dealt.repartitionByRange(*order)
               .select("id", F.first("id").over(run).alias("first"), F.row_number().over(run).alias("place"),
                       F.sha2("text", 256).alias("text_sha256")))
     ranked = stored(ranked, "sorted-texts")
