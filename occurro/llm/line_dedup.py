@@ -18,13 +18,29 @@ from occurro.llm.common import stored
 
 VISIBLE = r"[^\x20\x09-\x0D]"
 # Frequent letters, whose counts two similar lines almost share.
-LETTERS = "etanir"
+LETTERS = "etanirhosd"
 
 
-def _bound(values: list[Column], use) -> Column:
-    """``use`` applied to array columns that are worked out once, not at every step of a loop over them."""
-    return F.get(F.transform(F.array(F.struct(*[v.alias(f"v{i}") for i, v in enumerate(values)])),
-                             lambda s: use(*[s[f"v{i}"] for i in range(len(values))])), F.lit(0))
+def _bound(value: Column, use) -> Column:
+    """``use`` applied to a value that is worked out once, not at every step of a loop over it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _from_first_difference(pair: Column) -> Column:
+    """The word lists ``a`` and ``b`` of a pair, reversed, without the words that both begin with."""
+    at = F.array_position(F.zip_with(pair["a"], pair["b"], lambda x, y: x.eqNullSafe(y)), False)
+    at = F.when(at == 0, F.size(pair["a"]) + 1).otherwise(at).cast("int")
+    return _bound(F.struct(pair["a"].alias("a"), pair["b"].alias("b"), at.alias("at")), lambda p: F.struct(*[
+        F.reverse(F.slice(p[x], p["at"], F.greatest(F.size(p[x]) - p["at"] + 1, F.lit(0)))).alias(x) for x in "ab"]))
+
+
+def _close(a: Column, b: Column, edits: int) -> Column:
+    """Whether two lines are within ``edits`` edits; words that both begin or end with need no comparison."""
+    words = F.struct(F.split(a, " ").alias("a"), F.split(b, " ").alias("b"))
+    rest = _bound(_bound(words, _from_first_difference), _from_first_difference)
+    letters = _bound(rest, lambda p: F.struct(*[
+        F.filter(F.split(F.array_join(p[x], " "), ""), lambda c: c != "").alias(x) for x in "ab"]))
+    return _bound(letters, lambda p: within_edits(p["a"], p["b"], edits))
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -48,7 +64,9 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
                 bits = (bits.bitwiseOR(before).bitwiseOR(F.shiftright(before, 1))
                         .bitwiseOR(F.shiftleft(out[-1], 1))).bitwiseAND(band)
             out.append(bits)
-        return F.struct(*[x.cast("int").alias(f"e{e}") for e, x in enumerate(out)])
+        # Once no state is left, the lines are too far apart whatever follows.
+        return F.when(state[f"e{edits}"] == 0, state).otherwise(
+            F.struct(*[x.cast("int").alias(f"e{e}") for e, x in enumerate(out)]))
 
     start = F.struct(*[F.lit(sum(1 << edits + k for k in range(e + 1))).cast("int").alias(f"e{e}")
                        for e in range(edits + 1)])
@@ -68,18 +86,18 @@ def _segment(text: Column, size: Column, part: int, parts: int, moved: int = 0)
 
 
 def _traits(text: Column, size: Column) -> Column:
-    """Eight bits of the length and four of every letter count in one integer."""
-    counts = [F.shiftleft(((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(x), F.lit("")))) % 16).cast("int"), 4 * i)
+    """The lowest bits of the length (two) and of every letter count (three) in one integer."""
+    counts = [F.shiftleft(((F.octet_length(text) - F.octet_length(F.replace(text, F.lit(x), F.lit("")))) % 8).cast("int"), 3 * i + 2)
               for i, x in enumerate(LETTERS)]
-    return reduce(Column.bitwiseOR, counts, F.shiftleft((size % 256).cast("int"), 24))
+    return reduce(Column.bitwiseOR, counts, (size % 4).cast("int"))
 
 
 def _alike(a: Column, b: Column, edits: int) -> Column:
     """Whether the letter counts allow so few edits."""
     apart = []
     for i in range(len(LETTERS)):
-        gap = F.pmod(F.shiftright(a, 4 * i).bitwiseAND(15) - F.shiftright(b, 4 * i).bitwiseAND(15), F.lit(16))
-        apart.append(F.least(gap, 16 - gap))
+        gap = F.pmod(F.shiftright(a, 3 * i + 2).bitwiseAND(7) - F.shiftright(b, 3 * i + 2).bitwiseAND(7), F.lit(8))
+        apart.append(F.least(gap, 8 - gap))
     return reduce(Column.__add__, apart) <= 2 * edits
 
 
@@ -108,28 +126,26 @@ def deduplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, id_c
         return places.join(lines, "id").select(*places.columns, F.get("lines", F.col("at")).alias(name))
 
     size = F.col("size")
-    long_lines = (with_text(firsts.select("code", "id", "at"), "line").select("code", "line", F.length("line").alias("size"))
-                  .where(size >= min_chars).select("code", "line", "size", _traits(F.col("line"), size).alias("traits")))
-    filed = long_lines.select("code", "traits", F.explode(F.array(*[
+    long_lines = (with_text(firsts.select("id", "at"), "line").withColumn("size", F.length("line")).where(size >= min_chars)
+                  .withColumn("traits", _traits(F.col("line"), size)))
+    filed = long_lines.select("id", "at", "traits", F.explode(F.array(*[
         _segment(F.col("line"), size, i, edits + 1) for i in range(edits + 1)])).alias("key"))
-    probes = long_lines.select("code", "traits", F.explode(F.array(*[
+    probes = long_lines.select("id", "at", "traits", F.explode(F.array(*[
         _segment(F.col("line"), size - less, i, edits + 1, moved)
         for less in range(edits + 1) for i in range(edits + 1) for moved in range(-i, i + 1)
         if abs(moved - less) <= edits - i])).alias("key"))
-    a, b = filed.alias("a"), probes.alias("b")
-    pairs = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.code") != F.col("b.code"))
-                    & ((F.shiftright("a.traits", 24) != F.shiftright("b.traits", 24)) | (F.col("a.code") < F.col("b.code")))
-                    & _alike(F.col("a.traits"), F.col("b.traits"), edits))
-             .select(F.col("a.code").alias("code"), F.col("b.code").alias("other")).distinct())
-    place = firsts.select("code", "id", "at")
-    one = (with_text(pairs.join(place, "code"), "line")
-           .select(F.struct("id", "at").alias("one_at"), F.split("line", "").alias("one"), F.col("code").alias("one_code"),
-                   F.col("other").alias("code")))
-    both = (with_text(one.join(place, "code"), "line")
-            .select("one_at", "one", "one_code", F.struct("id", "at").alias("two_at"), F.split("line", "").alias("two"),
-                    F.col("code").alias("two_code")))
-    later = (both.where(_bound([F.col("one"), F.col("two")], lambda a, b: within_edits(a, b, edits)))
-             .select(F.when(F.col("one_at") > F.col("two_at"), F.col("one_code")).otherwise(F.col("two_code")).alias("code"))
+    first = F.col("a.id") < F.col("b.id")
+    first = first | (F.col("a.id") == F.col("b.id")) & (F.col("a.at") < F.col("b.at"))
+    other = (F.col("a.id") != F.col("b.id")) | (F.col("a.at") != F.col("b.at"))
+    longer = F.col("a.traits").bitwiseAND(3) != F.col("b.traits").bitwiseAND(3)
+    # Of two lines of one length, each could find the other; one direction is enough.
+    pairs = (filed.alias("a").join(probes.alias("b"), (F.col("a.key") == F.col("b.key")) & other & (longer | first)
+                                   & _alike(F.col("a.traits"), F.col("b.traits"), edits))
+             .select(F.col("a.id").alias("id"), F.col("a.at").alias("at"), F.col("b.id").alias("id_2"), F.col("b.at").alias("at_2"))
+             .distinct())
+    one = with_text(pairs, "one").select(F.struct("id", "at").alias("place"), "one", F.col("id_2").alias("id"), F.col("at_2").alias("at"))
+    later = (with_text(one, "two").where(_close(F.col("one"), F.col("two"), edits))
+             .select(F.xxhash64(F.when(F.col("place") > F.struct("id", "at"), F.col("one")).otherwise(F.col("two"))).alias("code"))
              .distinct().withColumn("near", F.lit(True)))
     marked = (firsts.join(later, "code", "left").where("times > 1 OR near")
               .select("code", F.col("id").alias("first_id"), F.col("at").alias("first_at"), "near"))
