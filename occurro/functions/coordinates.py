@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_PLAIN_DECIMAL_GROUP = r"^([+-]?[0-9]+(?:\.[0-9]+)?)$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_PLAIN_DECIMAL_GROUP = r"^([+-]?[0-9]+(?:\.[0-9]+)?)\z"
 
 
 def plain_number(text: Column) -> Column:

@@ -126,3 +126,8 @@ def last_segment(path: Column) -> Column:
 def path_key(path: Column) -> Column:
     """Join key of a checklist row: the canonical form of its last segment."""
     return canonical_name(last_segment(path))
+
+
+def trimmed(text: Column) -> Column:
+    """The text without white space at its ends."""
+    return F.regexp_replace(text, r"^\s+|\s+\z", "")

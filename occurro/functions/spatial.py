@@ -230,10 +230,20 @@ def _ring_tests(ring: Ring, px: Column, py: Column):
     return _ring_tests_folded(ring, px, py)
 
 
+def _beside(hole: Ring, west: float, east: float) -> Ring:
+    """The hole at the longitudes of its shell, which may run beyond 180 degrees."""
+    def outside(shift: float) -> float:
+        xs = [x + shift for x, _ in hole]
+        return max(0.0, west - min(xs)) + max(0.0, max(xs) - east)
+
+    shift = min((0.0, 360.0, -360.0), key=outside)
+    return [(x + shift, y) for x, y in hole]
+
+
 def _polygon_contains(poly: Polygon, lat: Column, lng: Column) -> Column:
     shell = _unwrap(poly.shell)
-    holes = [_unwrap(h) for h in poly.holes]
     xs = [x for x, _ in shell]
+    holes = [_beside(_unwrap(h), min(xs), max(xs)) for h in poly.holes]
     ys = [y for _, y in shell]
     shifts = [0.0]
     if max(xs) > 180:
@@ -275,8 +285,3 @@ def area_contains(area: Area | None, lat: Column, lng: Column) -> Column:
     for poly in area.polygons:
         cond = cond | _polygon_contains(poly, lat, lng)
     return F.coalesce(cond, F.lit(False))
-
-
-def in_area(wkt: str | None, lat: Column, lng: Column) -> Column:
-    """Parse ``wkt`` and test the point against it."""
-    return area_contains(parse_area(wkt), lat, lng)

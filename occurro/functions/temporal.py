@@ -20,22 +20,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_TIME = r"^([0-9]{2}):([0-9]{2})(?::([0-9]{2}(?:\.[0-9]+)?))?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
+_TIME = r"^([0-9]{2}):([0-9]{2})(?::([0-9]{2}(?:\.[0-9]+)?))?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\z"
 _PERIOD = (r"^P(?:([0-9]+)Y)?(?:([0-9]+)M)?(?:([0-9]+)W)?(?:([0-9]+)D)?"
-           r"(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?)?$")
+           r"(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?)?\z")
 # Date shapes, tried in this order.
 _DATE_KINDS = [
-    ("ymd", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
-    ("ym", r"^[0-9]{4}-[0-9]{1,2}$"),
-    ("y", r"^[0-9]{4}$"),
-    ("basic", r"^[0-9]{8}$"),
-    ("ordinal", r"^[0-9]{4}-[0-9]{3}$"),
-    ("week", r"^[0-9]{4}-W[0-9]{2}(?:-[1-7])?$"),
+    ("ymd", r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"),
+    ("ym", r"^[0-9]{4}-[0-9]{1,2}\z"),
+    ("y", r"^[0-9]{4}\z"),
+    ("basic", r"^[0-9]{8}\z"),
+    ("ordinal", r"^[0-9]{4}-[0-9]{3}\z"),
+    ("week", r"^[0-9]{4}-W[0-9]{2}(?:-[1-7])?\z"),
 ]
 # Shapes that may carry a time of day.
 _FULL_DATES = ["ymd", "basic", "ordinal", "week"]
 
-_DAY_PATTERNS = [r"^([0-9]{4})([0-9]{2})([0-9]{2})$", r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"]
+_DAY_PATTERNS = [r"^([0-9]{4})([0-9]{2})([0-9]{2})\z", r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"]
 
 
 def derive(df: DataFrame, **columns: Column) -> DataFrame:
@@ -72,7 +72,7 @@ def _parse_part(df: DataFrame, src: str, p: str) -> DataFrame:
         kind = (F.when(F.col(f"{p}d").rlike(pattern), F.lit(name)) if kind is None
                 else kind.when(F.col(f"{p}d").rlike(pattern), F.lit(name)))
     df = derive(df, **{f"{p}d": F.regexp_extract(text, r"^([^T]*)", 1),
-                       f"{p}t": F.regexp_extract(text, r"^[^T]*T(.*)$", 1),
+                       f"{p}t": F.regexp_extract(text, r"^[^T]*T(.*)\z", 1),
                        f"{p}hast": text.contains("T")})
     d, t, hast = F.col(f"{p}d"), F.col(f"{p}t"), F.col(f"{p}hast")
     parts = F.split(d, "-")
@@ -123,13 +123,15 @@ def _plus_period(start: Column, period: Column) -> Column:
     p = _PERIOD
 
     def part(i):
-        return F.coalesce(_int(F.regexp_extract(period, p, i)), F.lit(0))
+        """0 for a missing part, null for one beyond any date."""
+        text = F.regexp_extract(period, p, i)
+        return F.when(text == "", 0).otherwise(text.try_cast("int"))
 
     secs = F.regexp_extract(period, p, 7)
     seconds = F.when(secs != "", secs.try_cast("decimal(18,6)")).otherwise(F.lit(0).cast("decimal(18,6)"))
     has_value = F.regexp_replace(period, "[PTYMWDHS]", "") != ""
     interval = F.try_make_interval(part(1), part(2), part(3), part(4), part(5), part(6), seconds)
-    return F.when(period.rlike(p) & has_value, start + interval)
+    return F.when(period.rlike(p) & has_value, F.try_add(start, interval))
 
 
 def add_event_interval(df: DataFrame, text: Column, start: str = "start", end: str = "end") -> DataFrame:
@@ -168,7 +170,3 @@ def snapshot_millis(text: Column) -> Column:
 def snapshot_day(text: Column) -> Column:
     """The snapshot day written ``yyyyMMdd``, or null when unreadable."""
     return F.date_format(snapshot_timestamp(text), "yyyyMMdd")
-
-
-def millis_to_day(ms: Column) -> Column:
-    return F.date_format(F.timestamp_millis(ms), "yyyyMMdd")

@@ -36,7 +36,9 @@ LESS = {"lessThan", "<"}
 MEMBER = {"in", "equals", "==", "="}
 
 VALUE_TYPE = "decimal(30,12)"
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Type of values while they are converted and compared: more digits on both sides.
+WIDE_TYPE = "decimal(38,16)"
+PLAIN_DECIMAL = r"[+-]?[0-9]+(\.[0-9]+)?"
 
 
 @dataclass(frozen=True)
@@ -71,22 +73,41 @@ def _decimal_literal(text: str) -> Decimal | None:
 def numeric_value(value: Column) -> Column:
     """The row's value with commas removed, as a decimal, or null."""
     stripped = F.regexp_replace(value, ",", "")
-    return F.when(stripped.rlike(PLAIN_DECIMAL), stripped.try_cast(VALUE_TYPE))
+    return F.when(stripped.rlike(f"^{PLAIN_DECIMAL}\\z"), stripped.try_cast(WIDE_TYPE))
 
 
 def value_in_unit(value: Column, units_uri: Column, unit: str) -> Column:
-    """The value converted to ``unit`` (a URI, '' for none), or null."""
+    """The value converted to ``unit`` (a URI, '' for none), or null when it does not convert or fit."""
+    return _converted(value, units_uri, unit).try_cast(VALUE_TYPE)
+
+
+def _moved(value: Column, places: int) -> Column:
+    """The decimal text ``value`` times ten to the power of ``places`` (3 or -3), without losing digits."""
+    text = F.regexp_replace(value, ",", "")
+    whole = F.regexp_extract(text, r"^[+-]?([0-9]+)", 1)
+    part = F.regexp_extract(text, r"\.([0-9]+)\z", 1)
+    if places > 0:
+        part = F.rpad(part, F.greatest(F.length(part), F.lit(3)), F.lit("0"))
+        digits = F.concat(whole, F.substring(part, 1, 3), F.lit("."), F.substring(part, F.lit(4), F.length(part)), F.lit("0"))
+    else:
+        whole = F.lpad(whole, F.greatest(F.length(whole), F.lit(4)), F.lit("0"))
+        cut = F.length(whole) - 3
+        digits = F.concat(F.substring(whole, F.lit(1), cut), F.lit("."), F.substring(whole, cut + 1, F.lit(3)), part)
+    number = F.concat(F.when(text.startswith("-"), "-").otherwise(""), digits)
+    return F.when(text.rlike(f"^{PLAIN_DECIMAL}\\z"), number.try_cast(WIDE_TYPE))
+
+
+def _converted(value: Column, units_uri: Column, unit: str) -> Column:
     number = numeric_value(value)
     row_unit = F.coalesce(units_uri, F.lit(""))
     same = number
     if unit == GRAM:
-        other = F.when(row_unit == KILOGRAM, number * F.lit(Decimal("1000")))
+        other = F.when(row_unit == KILOGRAM, _moved(value, 3))
     elif unit == KILOGRAM:
-        other = F.when(row_unit == GRAM, number * F.lit(Decimal("0.001")))
+        other = F.when(row_unit == GRAM, _moved(value, -3))
     else:
         other = F.lit(None)
-    converted = F.when(row_unit == F.lit(unit), same).otherwise(other)
-    return converted.cast(VALUE_TYPE)
+    return F.when(row_unit == F.lit(unit), same).otherwise(other).cast(WIDE_TYPE)
 
 
 def criterion_predicate(c: Criterion, measurement_uri: Column, value: Column,
@@ -95,7 +116,7 @@ def criterion_predicate(c: Criterion, measurement_uri: Column, value: Column,
     if c.operator is None:
         return F.lit(False)
     same_measurement = F.coalesce(measurement_uri == F.lit(c.measurement), F.lit(False))
-    converted = value_in_unit(value, units_uri, c.unit)
+    converted = _converted(value, units_uri, c.unit)
     if c.operator in GREATER or c.operator in LESS:
         bound = _decimal_literal(c.values[0]) if len(c.values) == 1 else None
         if bound is None:

@@ -45,7 +45,7 @@ def order_checklist(df: DataFrame) -> DataFrame:
 def trait_names(trait_df: DataFrame, criteria: Sequence[str]) -> DataFrame:
     """Distinct trimmed, non-empty names of trait rows meeting every criterion."""
     cond = traits.criteria_predicate(criteria, F.col("measurement_uri"), F.col("value"), F.col("units_uri"))
-    name = F.trim(F.col("scientific_name"))
+    name = names.trimmed(F.col("scientific_name"))
     return (trait_df.where(cond).select(name.alias("name"))
                     .where(F.col("name").isNotNull() & (F.col("name") != "")).distinct())
 

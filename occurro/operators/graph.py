@@ -12,8 +12,11 @@ aggregation, so hubs that receive many links do not overload one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import count
 
 from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +27,6 @@ LINK_SCHEMA = "start_id string, link_rel string, end_id string"
 RESET = 0.15
 DAMPING = 0.85
 TOLERANCE = 1e-4
-MAX_ROUNDS = 10_000
 # Rounds between reliable checkpoints; rounds in between are kept in executor
 # storage, so a lost executor recomputes at most this many rounds.
 CHECKPOINT_EVERY = 5
@@ -93,8 +95,12 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return saved
 
 
+def _summed(deltas: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, deltas).groupBy("id").agg(F.sum("delta").alias("delta"))
+
+
 def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = TOLERANCE, reset: float = RESET,
-             damping: float = DAMPING, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+             damping: float = DAMPING) -> DataFrame:
     """Unnormalised PageRank run until no vertex's change exceeds ``tol``.
 
     Every vertex starts with rank = delta = ``reset``. Each round, vertices
@@ -114,9 +120,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = TOLERANCE, rese
                      .repartition(n_parts, "id")).checkpoint()
     # Ranks are the sum of every round's deltas; each round only touches the
     # vertices that received mass, so late rounds cost little.
-    total = delta
+    sums = [delta]
     recent = []
-    for i in range(max_rounds):
+    for i in count():
         active = delta.where(F.col("delta") > tol).select(F.col("id").alias("src"), "delta")
         delta = (active.join(weighted, "src")
                        .groupBy(F.col("dst").alias("id"))
@@ -132,25 +138,17 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = TOLERANCE, rese
         delta = _checkpoint(delta)
         recent[-1] = delta
         still_active = delta.where(F.col("delta") > tol).count()
-        merged = total
-        for d in recent:
-            merged = merged.unionByName(d)
-        total = _checkpoint(merged.groupBy("id").agg(F.sum("delta").alias("delta")))
+        sums.append(_checkpoint(_summed(recent)))
         for d in recent[:-1]:
             d.unpersist()
         recent = []
         if still_active == 0:
             break
-    if recent:
-        merged = total
-        for d in recent:
-            merged = merged.unionByName(d)
-        total = _checkpoint(merged.groupBy("id").agg(F.sum("delta").alias("delta")))
     weighted.unpersist()
-    return total.select(F.col("id").alias("identifier"), F.col("delta").alias("rank"))
+    return _summed(sums).select(F.col("id").alias("identifier"), F.col("delta").alias("rank"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest identifier of its undirected component.
 
     Rounds alternate a min-label exchange along edges (both directions) with
@@ -166,7 +164,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
                         .distinct().repartition(n_parts, "a"))
     labels = (vertices.select(F.col("identifier").alias("v"), F.col("identifier").alias("label"))
                       .repartition(n_parts, "v")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nbr = (und.join(labels.withColumnRenamed("v", "a"), "a")
                   .groupBy(F.col("b").alias("v")).agg(F.min("label").alias("nl")))
         step = (labels.join(nbr, "v", "left")
@@ -185,7 +183,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
                   .select(F.col("v").alias("identifier"), F.col("label").alias("component"), "size"))
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def transitive_closure(edges: DataFrame) -> DataFrame:
     """Every (from_id, to_id) reachable by one or more edges, with the fewest hops.
 
     Breadth-first rounds extend the newest pairs by one edge and keep the
@@ -199,7 +197,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFr
     known = e.select(F.col("mid").alias("from_id"), "to_id", F.lit(1).alias("hops")).checkpoint()
     frontier = known
     hops = 1
-    for _ in range(max_rounds):
+    while True:
         hops += 1
         step = (frontier.select("from_id", F.col("to_id").alias("mid")).join(e, "mid")
                         .select("from_id", "to_id").distinct())

@@ -35,7 +35,10 @@ SPLIT_SEED = 42
 
 
 def coordinate_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Georeferenced rows of well-sampled species, flagged when far from the species' usual range.
+    """Georeferenced rows of named species, flagged when far from the species' usual range.
+
+    Species with fewer than MIN_RECORDS records have no usual range: their
+    rows are not flagged and have no score.
 
     The usual range is the median latitude and longitude of the species and
     the median absolute deviation around them, all from mergeable quantile
@@ -47,7 +50,6 @@ def coordinate_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         F.percentile_approx("lat", 0.5, 10000).alias("lat_median"),
         F.percentile_approx("lng", 0.5, 10000).alias("lng_median"),
         F.count_distinct("gbifID").alias("records"))
-    centre = centre.where(F.col("records") >= MIN_RECORDS)
     lng_gap = F.abs(F.col("lng") - F.col("lng_median"))
     with_dev = (rows.join(centre, "species")
                     .withColumn("lat_dev", F.abs(F.col("lat") - F.col("lat_median")))
@@ -58,9 +60,10 @@ def coordinate_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     out = with_dev.join(spread, "species")
     lat_limit = F.greatest(F.col("lat_mad") * OUTLIER_MADS, F.lit(MIN_SPREAD))
     lng_limit = F.greatest(F.col("lng_mad") * OUTLIER_MADS, F.lit(MIN_SPREAD))
-    flagged = (F.col("lat_dev") > lat_limit) | (F.col("lng_dev") > lng_limit)
+    known = F.col("records") >= MIN_RECORDS
+    flagged = known & ((F.col("lat_dev") > lat_limit) | (F.col("lng_dev") > lng_limit))
     return out.select("gbifID", "date", "source", "species", "lat", "lng", "lat_median", "lng_median",
-                      F.greatest(F.col("lat_dev") / lat_limit, F.col("lng_dev") / lng_limit).alias("score"),
+                      F.when(known, F.greatest(F.col("lat_dev") / lat_limit, F.col("lng_dev") / lng_limit)).alias("score"),
                       flagged.alias("outlier"))
 
 

@@ -30,7 +30,7 @@ def trait_taxa(spark: SparkSession, data_dir: str, criteria: Sequence[str] = DEF
     if not criteria:
         raise ValueError("criteria must not be empty")
     df = trait_ops.trait_matches(tables.traits(spark, data_dir), criteria)
-    name = F.trim(F.col("scientific_name"))
+    name = names.trimmed(F.col("scientific_name"))
     return (df.select(name.alias("name")).where(F.col("name").isNotNull() & (F.col("name") != ""))
               .groupBy("name").agg(F.count(F.lit(1)).alias("rows")))
 
@@ -67,7 +67,7 @@ def unmatched_trait_names(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregated sides.
     """
     counts = (tables.traits(spark, data_dir)
-              .select(F.trim(F.col("scientific_name")).alias("name"))
+              .select(names.trimmed(F.col("scientific_name")).alias("name"))
               .where(F.col("name").isNotNull() & (F.col("name") != ""))
               .groupBy("name").agg(F.count(F.lit(1)).alias("trait_rows")))
     keys = occurrence_keys(tables.occurrences(spark, data_dir))
@@ -122,7 +122,7 @@ def fuzzy_trait_name_matching(spark: SparkSession, data_dir: str, max_edits: int
     """
     if max_edits != 1:
         raise ValueError("only single-edit matching is supported")
-    tr = (tables.traits(spark, data_dir).select(F.trim(F.col("scientific_name")).alias("name"))
+    tr = (tables.traits(spark, data_dir).select(names.trimmed(F.col("scientific_name")).alias("name"))
           .where(F.col("name").isNotNull() & (F.col("name") != ""))
           .groupBy("name").agg(F.count(F.lit(1)).alias("trait_rows"))
           .withColumn("norm", _normalised(F.col("name"))).where(F.col("norm") != ""))

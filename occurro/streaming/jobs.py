@@ -59,10 +59,10 @@ def run_update_stream(agg: DataFrame, out: str, checkpoint: str) -> None:
 
 
 def _read_updates(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.option("basePath", out).parquet(f"{out}/batch=*/attempt=*").drop("batch", "attempt")
-    except Exception:
+    path = spark._jvm.org.apache.hadoop.fs.Path(out)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):  # no batch has written anything
         return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", out).parquet(f"{out}/batch=*/attempt=*").drop("batch", "attempt")
 
 
 def _folders(spark, store: str | None, name: str):
