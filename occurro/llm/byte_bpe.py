@@ -22,9 +22,9 @@ from occurro.llm.tokens import SPLIT_PATTERN, WordCache
 
 NO_LIMIT = 1 << 62
 # Remembered answers about token pairs; beyond that many, the memory starts anew.
-MOST_PAIRS = 1_000_000
+MOST_PAIRS = 400_000
 # Many pieces begin alike: the entries of their first bytes are worked out once.
-HEAD_BYTES, MOST_HEADS = 9, 200_000
+HEAD_BYTES, MOST_HEADS = 9, 100_000
 
 
 class PrefixEncoder:
@@ -152,13 +152,18 @@ def _encoder(ranks: bytes) -> tuple[PrefixEncoder, WordCache]:
             if ids is None:
                 ids = encoder.encode(piece.encode())
                 if len(piece) <= 32:
-                    if len(known) >= 300_000:
+                    if len(known) >= 150_000:
                         known.clear()
                     known[piece] = ids
             out += ids
         return out
 
-    return encoder, WordCache(encode, 400_000)
+    return encoder, WordCache(encode, 300_000)
+
+
+@lru_cache(maxsize=2)
+def _token_bytes(ranks: bytes) -> dict[int, bytes]:
+    return {int(b): base64.b64decode(a) for a, b in map(bytes.split, ranks.splitlines())}
 
 
 def encode(docs: DataFrame, rank_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -192,7 +197,7 @@ def decode(encoded: DataFrame, rank_file: str, ids_col: str = "ids", bytes_col:
 
     @F.pandas_udf("binary")
     def to_bytes(ids):
-        table = _encoder(ranks)[0].bytes
+        table = _token_bytes(ranks)
         return ids.map(lambda x: None if x is None else b"".join(map(table.__getitem__, x.tolist())))
 
     return encoded.withColumn(bytes_col, to_bytes(ids_col))
