@@ -8,13 +8,14 @@ hole's edge is inside). A ring edge spanning more than 180 degrees crosses the
 antimeridian, so such rings are unwrapped and points are also tried shifted by
 360 degrees.
 
-The WKT text is read once on the driver; the test itself is an expression of
-built-in arithmetic, unrolled per edge for small polygons so it stays inside
-generated code, and folded over a literal edge array for large ones.
+The test is an expression of built-in arithmetic: plain comparisons with the
+bounding box, then a fold over the polygon's edges for points in the box. An
+area can be an argument, read on the driver, or a column of many stored areas.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -23,9 +24,14 @@ from pyspark.sql import functions as F
 
 Ring = list[tuple[float, float]]
 
-# Polygons with more edges than this are tested with a fold over an edge array
-# instead of an unrolled expression, to keep generated methods small.
-UNROLL_EDGE_LIMIT = 64
+# Areas are looked up by grid cells of this size. An area over more than
+# MOST_CELLS of them is kept once, under WORLD, where every point looks too.
+CELL_DEGREES, MOST_CELLS, WORLD = 10, 16, -1_000_000
+
+RING_TYPE = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
+PARTS_TYPE = ("array<struct<shift:double,west:double,east:double,south:double,north:double,"
+              f"shell:{RING_TYPE},holes:array<{RING_TYPE}>>>")
+AREA_TYPE = f"struct<parts:{PARTS_TYPE},cells:array<int>>"
 
 
 @dataclass(frozen=True)
@@ -79,6 +85,8 @@ class _Tokens:
         tok = self.take()
         if not re.fullmatch(_NUMBER, tok):
             raise ValueError("bad WKT")
+        if not math.isfinite(float(tok)):
+            raise ValueError("number out of range")
         return float(tok)
 
 
@@ -167,7 +175,7 @@ def parse_area(wkt: str | None) -> Area | None:
         if t.peek() is not None:
             return None
         return Area(tuple(envelopes), tuple(polygons))
-    except (ValueError, IndexError):
+    except (ValueError, IndexError, RecursionError):
         return None
 
 
@@ -185,31 +193,12 @@ def _unwrap(ring: Ring) -> Ring:
     return out
 
 
-def _edges(ring: Ring):
-    return list(zip(ring, ring[1:]))
-
-
-def _ring_tests_unrolled(ring: Ring, px: Column, py: Column):
-    """(on_boundary, odd_crossings) for one ring as unrolled expressions."""
-    on_edge = F.lit(False)
-    crossings = F.lit(0)
-    for (x1, y1), (x2, y2) in _edges(ring):
-        cross = F.lit(x2 - x1) * (py - F.lit(y1)) - F.lit(y2 - y1) * (px - F.lit(x1))
-        on_edge = on_edge | ((cross == 0) & px.between(min(x1, x2), max(x1, x2))
-                             & py.between(min(y1, y2), max(y1, y2)))
-        if y1 != y2:
-            straddles = (py < F.lit(y1)) != (py < F.lit(y2))
-            x_at = F.lit(x1) + (py - F.lit(y1)) * F.lit((x2 - x1) / (y2 - y1))
-            crossings = crossings + F.when(straddles & (px < x_at), 1).otherwise(0)
-    return on_edge, (crossings % 2) == 1
-
+def _edges(ring: Ring) -> list[tuple]:
+    return [(*a, *b) for a, b in zip(ring, ring[1:])]
 
-def _ring_tests_folded(ring: Ring, px: Column, py: Column):
-    """The same tests as a fold over a literal array of edges."""
-    edges = F.array(*[F.struct(F.lit(float(a)).alias("x1"), F.lit(float(b)).alias("y1"),
-                               F.lit(float(c)).alias("x2"), F.lit(float(d)).alias("y2"))
-                      for (a, b), (c, d) in _edges(ring)])
 
+def _ring_tests(edges: Column, px: Column, py: Column):
+    """(on_boundary, odd_crossings) of a point against a ring given as an array of edges."""
     def on(e):
         cross = (e.x2 - e.x1) * (py - e.y1) - (e.y2 - e.y1) * (px - e.x1)
         return ((cross == 0) & (px >= F.least(e.x1, e.x2)) & (px <= F.greatest(e.x1, e.x2))
@@ -220,14 +209,7 @@ def _ring_tests_folded(ring: Ring, px: Column, py: Column):
         x_at = e.x1 + (py - e.y1) * F.try_divide(e.x2 - e.x1, e.y2 - e.y1)
         return acc + F.when(straddles & (px < x_at), 1).otherwise(0)
 
-    crossings = F.aggregate(edges, F.lit(0), crosses)
-    return F.exists(edges, on), (crossings % 2) == 1
-
-
-def _ring_tests(ring: Ring, px: Column, py: Column):
-    if len(ring) - 1 <= UNROLL_EDGE_LIMIT:
-        return _ring_tests_unrolled(ring, px, py)
-    return _ring_tests_folded(ring, px, py)
+    return F.exists(edges, on), (F.aggregate(edges, F.lit(0), crosses) % 2) == 1
 
 
 def _beside(hole: Ring, west: float, east: float) -> Ring:
@@ -240,36 +222,87 @@ def _beside(hole: Ring, west: float, east: float) -> Ring:
     return [(x + shift, y) for x, y in hole]
 
 
-def _polygon_contains(poly: Polygon, lat: Column, lng: Column) -> Column:
-    shell = _unwrap(poly.shell)
-    xs = [x for x, _ in shell]
-    holes = [_beside(_unwrap(h), min(xs), max(xs)) for h in poly.holes]
-    ys = [y for _, y in shell]
-    shifts = [0.0]
-    if max(xs) > 180:
-        shifts.append(360.0)
-    if min(xs) < -180:
-        shifts.append(-360.0)
-    result = F.lit(False)
-    for shift in shifts:
-        px = lng + F.lit(shift) if shift else lng
-        in_box = px.between(min(xs), max(xs)) & lat.between(min(ys), max(ys))
-        on_edge, odd = _ring_tests(shell, px, lat)
-        inside = on_edge | odd
-        for hole in holes:
-            h_edge, h_odd = _ring_tests(hole, px, lat)
-            inside = inside & ~(h_odd & ~h_edge)
-        result = result | (in_box & inside)
-    return result
-
-
-def _envelope_contains(env: Envelope, lat: Column, lng: Column) -> Column:
-    in_lat = lat.between(env.south, env.north)
-    if env.west <= env.east:
-        in_lng = lng.between(env.west, env.east)
-    else:
-        in_lng = (lng >= env.west) | (lng <= env.east)
-    return in_lat & in_lng
+def area_parts(area: Area | None) -> list[tuple]:
+    """The area as boxes, each with the polygon inside it if it is more than a box.
+
+    A part is (shift, west, east, south, north, shell, holes) with rings as edge
+    lists. ``shift`` is added to a point's longitude before it is compared, so an
+    area across the antimeridian has a part for either side.
+    """
+    parts = []
+    for env in area.envelopes if area else ():
+        spans = [(env.west, env.east)] if env.west <= env.east else [(env.west, 180.0), (-180.0, env.east)]
+        parts += [(0.0, west, east, env.south, env.north, [], []) for west, east in spans]
+    for poly in area.polygons if area else ():
+        shell = _unwrap(poly.shell)
+        xs, ys = zip(*shell)
+        west, east = min(xs), max(xs)
+        holes = [_edges(_beside(_unwrap(h), west, east)) for h in poly.holes]
+        shifts = [0.0] + [360.0] * (east > 180) + [-360.0] * (west < -180)
+        parts += [(shift, west, east, min(ys), max(ys), _edges(shell), holes) for shift in shifts]
+    return parts
+
+
+def _cell(lat, lng, floor):
+    return floor(lat / CELL_DEGREES) * 1000 + floor(lng / CELL_DEGREES)
+
+
+def area_cells(parts: list[tuple]) -> list[int]:
+    """The grid cells that a point inside the parts can lie in; ``[WORLD]`` when there are many."""
+    cells = set()
+    for shift, west, east, south, north, _, _ in parts:
+        south, north = max(south, -90.0), min(north, 90.0)
+        west, east = max(west - shift, -180.0), min(east - shift, 180.0)
+        if south <= north and west <= east:
+            rows, columns = ([math.floor(x / CELL_DEGREES) for x in ends] for ends in ((south, north), (west, east)))
+            cells.update(_cell(r * CELL_DEGREES, c * CELL_DEGREES, math.floor)
+                         for r in range(rows[0], rows[1] + 1) for c in range(columns[0], columns[1] + 1))
+    return sorted(cells) if len(cells) <= MOST_CELLS else [WORLD]
+
+
+def stored_area(wkt: str | None) -> tuple | None:
+    """(parts, cells) of an area's text, as a row of type ``AREA_TYPE``; None if it cannot be read."""
+    area = parse_area(wkt)
+    if area is None:
+        return None
+    parts = area_parts(area)
+    return parts, area_cells(parts)
+
+
+def point_cells(lat: Column, lng: Column) -> Column:
+    """The keys under which areas that may hold the point are found: its own cell and ``WORLD``."""
+    return F.array(_cell(lat, lng, F.floor).cast("int"), F.lit(WORLD))
+
+
+def _in_box(part: Column, lat: Column, lng: Column) -> Column:
+    return (lng + part.shift).between(part.west, part.east) & lat.between(part.south, part.north)
+
+
+def _in_polygon(part: Column, lat: Column, lng: Column) -> Column:
+    px = lng + part.shift
+    on_edge, odd = _ring_tests(part.shell, px, lat)
+
+    def excludes(hole):
+        hole_edge, hole_odd = _ring_tests(hole, px, lat)
+        return hole_odd & ~hole_edge
+
+    return (on_edge | odd) & ~F.exists(part.holes, excludes)
+
+
+def parts_contain(parts: Column, lat: Column, lng: Column) -> Column:
+    """True when the point lies in one of ``parts``, a column of type ``PARTS_TYPE``."""
+    return F.exists(parts, lambda p: _in_box(p, lat, lng) & ((F.size(p.shell) == 0) | _in_polygon(p, lat, lng)))
+
+
+def _literal_part(part: tuple) -> Column:
+    def ring(edges):
+        return F.array(*[F.struct(*[F.lit(float(v)).alias(n) for n, v in zip(("x1", "y1", "x2", "y2"), edge)])
+                         for edge in edges])
+
+    *box, shell, holes = part
+    return F.struct(*[F.lit(float(v)).alias(n) for n, v in zip(("shift", "west", "east", "south", "north"), box)],
+                    ring(shell).alias("shell"),
+                    F.array(*map(ring, holes)).cast(f"array<{RING_TYPE}>").alias("holes"))
 
 
 def area_contains(area: Area | None, lat: Column, lng: Column) -> Column:
@@ -277,11 +310,9 @@ def area_contains(area: Area | None, lat: Column, lng: Column) -> Column:
 
     ``lat`` and ``lng`` must already be validated doubles (null gives false).
     """
-    if area is None:
-        return F.lit(False)
     cond = F.lit(False)
-    for env in area.envelopes:
-        cond = cond | _envelope_contains(env, lat, lng)
-    for poly in area.polygons:
-        cond = cond | _polygon_contains(poly, lat, lng)
+    for part in area_parts(area):
+        shift, west, east, south, north, shell, _ = part
+        inside = (lng + F.lit(shift) if shift else lng).between(west, east) & lat.between(south, north)
+        cond = cond | (inside & _in_polygon(_literal_part(part), lat, lng) if shell else inside)
     return F.coalesce(cond, F.lit(False))

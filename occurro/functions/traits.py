@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from decimal import Decimal, InvalidOperation
+from decimal import ROUND_CEILING, ROUND_FLOOR, Context, Decimal, InvalidOperation
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,11 @@ MEMBER = {"in", "equals", "==", "="}
 VALUE_TYPE = "decimal(30,12)"
 # Type of values while they are converted and compared: more digits on both sides.
 WIDE_TYPE = "decimal(38,16)"
+# The largest value and the smallest step of that type.
+WIDEST, STEP = Decimal("9999999999999999999999.9999999999999999"), Decimal("1e-16")
+# Criteria kept as data: ``test`` is above, below, among, any or never.
+CRITERIA_TYPE = (f"array<struct<measurement:string,test:string,numbers:array<{WIDE_TYPE}>,"
+                 "words:array<string>,unit:string>>")
 PLAIN_DECIMAL = r"[+-]?[0-9]+(\.[0-9]+)?"
 
 
@@ -145,3 +150,44 @@ def criteria_predicate(criteria: Sequence[str], measurement_uri: Column, value:
     for text in criteria:
         cond = cond & criterion_predicate(parse_criterion(text), measurement_uri, value, units_uri)
     return cond
+
+
+def _as_stored(number: Decimal, rounding: str) -> Decimal:
+    """The nearest number of the wide type in the given direction, which compares alike with row values."""
+    return max(-WIDEST, min(WIDEST, number)).quantize(STEP, rounding, Context(prec=60))
+
+
+def stored_criteria(texts: Sequence[str] | None) -> list[tuple]:
+    """Parsed criteria as rows of type ``CRITERIA_TYPE``."""
+    out = []
+    for c in map(parse_criterion, texts or ()):
+        numbers = [d for d in map(_decimal_literal, c.values) if d is not None]
+        if c.operator in GREATER or c.operator in LESS:
+            above = c.operator in GREATER
+            test = "never" if len(c.values) != 1 or not numbers else "above" if above else "below"
+            numbers = [_as_stored(d, ROUND_FLOOR if above else ROUND_CEILING) for d in numbers]
+        elif c.operator in MEMBER:
+            test = "among"
+            numbers = [_as_stored(d, ROUND_FLOOR) for d in numbers if d == _as_stored(d, ROUND_FLOOR)]
+        else:
+            test = "never" if c.operator is None else "any"
+        out.append((c.measurement, test, numbers, list(c.values), c.unit))
+    return out
+
+
+def meets_stored_criteria(criteria: Column, measurement_uri: Column, value: Column, units_uri: Column) -> Column:
+    """``criteria_predicate`` for a column of stored criteria."""
+    row_unit = F.coalesce(units_uri, F.lit(""))
+
+    def met(c):
+        converted = (F.when(row_unit == c.unit, numeric_value(value))
+                     .when((c.unit == GRAM) & (row_unit == KILOGRAM), _moved(value, 3))
+                     .when((c.unit == KILOGRAM) & (row_unit == GRAM), _moved(value, -3)))
+        among = (F.when(converted.isNotNull(), F.array_contains(c.numbers, converted))
+                 .otherwise((c.unit == "") & F.array_contains(c.words, value)))
+        test = (F.when(c.test == "above", converted > F.get(c.numbers, F.lit(0)))
+                .when(c.test == "below", converted < F.get(c.numbers, F.lit(0)))
+                .when(c.test == "among", among).otherwise(c.test == "any"))
+        return F.coalesce((measurement_uri == c.measurement) & test, F.lit(False))
+
+    return F.forall(criteria, met)
