@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from occurro.functions import terms
+from occurro.operators.sizing import broadcast_if_small
 from occurro.session import checkpoint_root
 
 LINK_SCHEMA = "start_id string, link_rel string, end_id string"
@@ -30,6 +31,8 @@ TOLERANCE = 1e-4
 # Rounds between reliable checkpoints; rounds in between are kept in executor
 # storage, so a lost executor recomputes at most this many rounds.
 CHECKPOINT_EVERY = 5
+# Edges of one vertex that stay together; a hub's edges are dealt to several tasks.
+SHARE_OF_EDGES = 100_000
 
 
 def identifier_links(df: DataFrame, id_col: str | None = None,
@@ -99,6 +102,27 @@ def _summed(deltas: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, deltas).groupBy("id").agg(F.sum("delta").alias("delta"))
 
 
+def _deal_hubs(edges: DataFrame, start: str, end: str):
+    """Deals the edges of every hub into shares of about ``SHARE_OF_EDGES``.
+
+    Returns the edges with their ``share`` and a function that repeats the rows
+    of a vertex table for every share of their vertex, to be joined on both.
+    """
+    hubs = broadcast_if_small(_checkpoint(
+        edges.groupBy(F.col(start).alias("hub")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > SHARE_OF_EDGES)
+             .select("hub", F.ceil(F.col("n") / SHARE_OF_EDGES).alias("shares"))))
+    shares = F.coalesce("shares", F.lit(1).cast("bigint"))
+
+    def for_every_share(vertices: DataFrame) -> DataFrame:
+        return (vertices.join(hubs, vertices[start] == hubs["hub"], "left")
+                        .select(*[vertices[c] for c in vertices.columns],
+                                F.explode(F.sequence(F.lit(0).cast("bigint"), shares - 1)).alias("share")))
+
+    dealt = (edges.join(hubs, edges[start] == hubs["hub"], "left")
+                  .select(*[edges[c] for c in edges.columns], F.pmod(F.xxhash64(end), shares).alias("share")))
+    return dealt, for_every_share
+
+
 def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = TOLERANCE, reset: float = RESET,
              damping: float = DAMPING) -> DataFrame:
     """Unnormalised PageRank run until no vertex's change exceeds ``tol``.
@@ -112,10 +136,10 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = TOLERANCE, rese
     checkpoint_root(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_deg = edges.groupBy("start_id").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = _persist(edges.join(out_deg, "start_id")
-                             .select(F.col("start_id").alias("src"), F.col("end_id").alias("dst"),
-                                     (F.lit(1.0) / F.col("deg")).alias("w"))
-                             .repartition(n_parts, "src"))
+    weighted, for_every_share = _deal_hubs(
+        edges.join(out_deg, "start_id").select(F.col("start_id").alias("src"), F.col("end_id").alias("dst"),
+                                               (F.lit(1.0) / F.col("deg")).alias("w")), "src", "dst")
+    weighted = _persist(weighted.repartition(n_parts, "src", "share"))
     delta = (vertices.select(F.col("identifier").alias("id"), F.lit(reset).alias("delta"))
                      .repartition(n_parts, "id")).checkpoint()
     # Ranks are the sum of every round's deltas; each round only touches the
@@ -124,7 +148,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = TOLERANCE, rese
     recent = []
     for i in count():
         active = delta.where(F.col("delta") > tol).select(F.col("id").alias("src"), "delta")
-        delta = (active.join(weighted, "src")
+        delta = (for_every_share(active).join(weighted, ["src", "share"])
                        .groupBy(F.col("dst").alias("id"))
                        .agg((F.sum(F.col("delta") * F.col("w")) * damping).alias("delta")))
         recent.append(delta)
@@ -160,12 +184,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     checkpoint_root(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = edges.select(F.col("start_id").alias("a"), F.col("end_id").alias("b")).where("a <> b")
-    und = _persist(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-                        .distinct().repartition(n_parts, "a"))
+    und, for_every_share = _deal_hubs(
+        pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "a", "b")
+    und = _persist(und.repartition(n_parts, "a", "share"))
     labels = (vertices.select(F.col("identifier").alias("v"), F.col("identifier").alias("label"))
                       .repartition(n_parts, "v")).checkpoint()
     while True:
-        nbr = (und.join(labels.withColumnRenamed("v", "a"), "a")
+        nbr = (und.join(for_every_share(labels.withColumnRenamed("v", "a")), ["a", "share"])
                   .groupBy(F.col("b").alias("v")).agg(F.min("label").alias("nl")))
         step = (labels.join(nbr, "v", "left")
                       .select("v", F.least("label", F.coalesce("nl", "label")).alias("label")))

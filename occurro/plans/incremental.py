@@ -5,7 +5,7 @@ versions: a merge writes a delta with only the records the batch improves
 (new records, or an earlier day than stored), and every few merges a full
 compacted version is written instead. The table is the latest full version
 plus the deltas after it, reduced to the earliest day per record. An
-append-only log records which batch produced which version; a batch already
+append-only log records which batches produced which version; a batch already
 in the log is skipped and a merge interrupted before logging is simply redone,
 so repeats and restarts change nothing. Nothing is deleted.
 """
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occurro.functions import temporal
-from occurro.session import work_folder
+from occurro.operators.sizing import broadcast_if_small
+from occurro.session import checkpoint_root, work_folder
 from occurro.sources import tables
 
 LOG_SCHEMA = "source string, date string, version bigint, path string, kind string, merged_at timestamp"
@@ -38,14 +39,13 @@ def _log(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _log_state(spark: SparkSession, store: str) -> dict:
-    """Merged batches and the versions that make up the current table, read once."""
-    rows = _log(spark, store).select("source", "date", "version", "path", "kind").collect()
+    """The versions that make up the current table: one row per merge."""
+    rows = _log(spark, store).select("version", "path", "kind").distinct().collect()
     fulls = [r for r in rows if r.kind == "full"]
     base = max(fulls, key=lambda r: r.version) if fulls else None
     base_version = base.version if base else -1
     deltas = sorted((r for r in rows if r.kind == "delta" and r.version > base_version), key=lambda r: r.version)
-    return {"batches": {(r.source, r.date) for r in rows},
-            "version": max((r.version for r in rows), default=None),
+    return {"version": max((r.version for r in rows), default=None),
             "base": base.path if base else None,
             "deltas": [r.path for r in deltas]}
 
@@ -65,55 +65,57 @@ def current_table(spark: SparkSession, store: str) -> DataFrame:
     return _table(spark, _log_state(spark, store))
 
 
-def merge_batch(spark: SparkSession, store: str, batch: DataFrame, source: str, date: str,
-                merged: dict | None = None) -> bool:
-    """Merge one snapshot batch into the store; False when it was merged before.
-
-    ``merged`` is the caller's copy of the log state, which saves re-reading
-    the log for every batch of a run; without it the log is read here.
-    """
-    state = merged if merged is not None else _log_state(spark, store)
-    if (source, date) in state["batches"]:
-        return False
+def _merge(spark: SparkSession, store: str, rows: DataFrame, snapshots: DataFrame) -> None:
+    """Write the version that ``rows`` lead to, then log ``snapshots`` (source, date) as merged."""
+    state = _log_state(spark, store)
     version = 0 if state["version"] is None else state["version"] + 1
-    updates = (batch.select("gbifID", temporal.snapshot_millis(F.col("date")).alias("ms"))
-                    .where(F.col("ms").isNotNull())
-                    .groupBy("gbifID").agg(F.min("ms").alias("first_added")))
+    updates = (rows.select("gbifID", temporal.snapshot_millis(F.col("date")).alias("ms"))
+                   .where(F.col("ms").isNotNull())
+                   .groupBy("gbifID").agg(F.min("ms").alias("first_added")))
     current = _table(spark, state)
     compact = state["base"] is None or len(state["deltas"]) + 1 >= COMPACT_EVERY
     if compact:
-        rows = current.unionByName(updates).groupBy("gbifID").agg(F.min("first_added").alias("first_added"))
+        merged = current.unionByName(updates).groupBy("gbifID").agg(F.min("first_added").alias("first_added"))
     else:
         old = current.withColumnRenamed("first_added", "_old")
-        rows = (updates.join(old, "gbifID", "left")
-                       .where(F.col("_old").isNull() | (F.col("first_added") < F.col("_old")))
-                       .select("gbifID", "first_added"))
+        merged = (updates.join(old, "gbifID", "left")
+                         .where(F.col("_old").isNull() | (F.col("first_added") < F.col("_old")))
+                         .select("gbifID", "first_added"))
     kind = "full" if compact else "delta"
     target = f"{store}/{kind}-v={version}-{uuid.uuid4().hex[:12]}"
-    rows.write.mode("errorifexists").parquet(target)
-    entry = spark.createDataFrame([(source, date, version, target, kind, _dt.datetime.now(_dt.timezone.utc))],
-                                  LOG_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{store}/_merged")
-    state["batches"].add((source, date))
-    state["version"] = version
-    if compact:
-        state["base"], state["deltas"] = target, []
-    else:
-        state["deltas"].append(target)
+    merged.write.mode("errorifexists").parquet(target)
+    entries = snapshots.select(
+        "source", "date", F.lit(version).cast("bigint").alias("version"), F.lit(target).alias("path"),
+        F.lit(kind).alias("kind"), F.lit(_dt.datetime.now(_dt.timezone.utc)).alias("merged_at"))
+    entries.coalesce(1).write.mode("append").parquet(f"{store}/_merged")
+
+
+def _same_snapshot(a: DataFrame, b: DataFrame):
+    return a["source"].eqNullSafe(b["source"]) & a["date"].eqNullSafe(b["date"])
+
+
+def merge_batch(spark: SparkSession, store: str, batch: DataFrame, source: str, date: str) -> bool:
+    """Merge one snapshot batch into the store; False when it was merged before."""
+    snapshot = spark.createDataFrame([(source, date)], "source string, date string")
+    log = _log(spark, store)
+    if snapshot.join(log, _same_snapshot(snapshot, log), "left_anti").isEmpty():
+        return False
+    _merge(spark, store, batch, snapshot)
     return True
 
 
 def incremental_first_seen(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Deliver every (source, date) snapshot as a batch and merge it into the store.
+    """Merge every (source, date) snapshot that the store does not hold yet, all in one pass.
 
-    The list of snapshots is one row per (source, date), read on the driver to
-    drive the loop; each merge is a distributed aggregation and join.
+    The history is scanned for its snapshots (two columns) and once for the new
+    ones' rows, however many there are.
     """
     store = store or work_folder(spark, "first-seen")
+    checkpoint_root(spark)
     occ = tables.occurrences(spark, data_dir)
-    batches = occ.select("source", "date").distinct().orderBy("source", "date").collect()
-    state = _log_state(spark, store)
-    for b in batches:
-        batch = occ.where((F.col("source") == b.source) & (F.col("date") == b.date))
-        merge_batch(spark, store, batch, b.source, b.date, state)
-    return _table(spark, state)
+    found, log = occ.select("source", "date").distinct(), _log(spark, store)
+    new = found.join(log, _same_snapshot(found, log), "left_anti").checkpoint()
+    if not new.isEmpty():
+        rows = occ.join(broadcast_if_small(new), _same_snapshot(occ, new), "left_semi")
+        _merge(spark, store, rows, new)
+    return current_table(spark, store)

@@ -51,20 +51,29 @@ def grid_species_richness_approx(spark: SparkSession, data_dir: str) -> DataFram
         F.approx_count_distinct("species", rsd=APPROX_RSD).alias("species_est"))
 
 
+# Species of one cell that meet all its species in one task.
+SHARE_OF_SPECIES = 1000
+
+
 def species_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of species sharing one-degree cells, and how many cells they share.
 
     The (cell, species) incidence is made distinct first, which removes
     repeats and snapshots; the pair counts are then a self-join on the cell
     with ``species_a < species_b``. The output is the set of co-occurring
-    pairs itself; a cell with many species is split over several tasks by
-    adaptive skew-join handling, and the pair counts combine map-side.
+    pairs itself. A cell with many species is dealt into shares: each share of
+    its species meets all of them in a task of its own.
     """
     cells = _cells(tables.occurrences(spark, data_dir)).where(F.col("species").isNotNull())
     incidence = cells.select("cell_lat", "cell_lng", "species").distinct()
-    a = incidence.select("cell_lat", "cell_lng", F.col("species").alias("species_a"))
-    b = incidence.select("cell_lat", "cell_lng", F.col("species").alias("species_b"))
-    pairs = a.join(b, ["cell_lat", "cell_lng"]).where(F.col("species_a") < F.col("species_b"))
+    cell = ["cell_lat", "cell_lng"]
+    shares = incidence.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / SHARE_OF_SPECIES).alias("shares"))
+    dealt = incidence.join(shares, cell)
+    a = dealt.select(*cell, F.col("species").alias("species_a"),
+                     F.pmod(F.xxhash64("species"), "shares").alias("share"))
+    b = dealt.select(*cell, F.col("species").alias("species_b"),
+                     F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shares") - 1)).alias("share"))
+    pairs = a.join(b, [*cell, "share"]).where(F.col("species_a") < F.col("species_b"))
     return pairs.groupBy("species_a", "species_b").agg(F.count(F.lit(1)).alias("cells"))
 
 

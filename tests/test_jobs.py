@@ -1,6 +1,7 @@
 """Jobs on small tables built by the tests, checked against plain-Python versions."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -496,3 +497,34 @@ def test_snapshot_append_replaces_only_its_partition(spark):
         archive_io.snapshot_append(spark, desc, rows, "bad", "src", "20160101", root)
     assert {r.date for r in archive_io.read_history(spark, root).select("date").distinct().collect()} == {
         "20160101", "20170101"}
+
+
+def test_hubs_and_full_cells_are_dealt_without_changing_results(spark, small_dir, monkeypatch):
+    """A made-up star holds a third of all links; small shares must give what one share gives."""
+    from occurro.operators import graph as ops
+    from occurro.plans import reports
+    rows = [("hub", "refers", f"leaf{i}") for i in range(60)] + [(f"n{i}", "refers", f"n{i + 1}") for i in range(120)]
+    links = spark.createDataFrame(rows, "start_id string, link_rel string, end_id string")
+    edges, vertices = ops.graph_edges(links), ops.graph_vertices(links)
+
+    def results():
+        ranks = {r.identifier: round(r.rank, 9) for r in ops.pagerank(vertices, edges).collect()}
+        parts = {tuple(r) for r in ops.connected_components(vertices, edges).collect()}
+        return ranks, parts, {tuple(r) for r in reports.species_cooccurrence(spark, small_dir).collect()}
+
+    whole = results()
+    monkeypatch.setattr(ops, "SHARE_OF_EDGES", 7)
+    monkeypatch.setattr(reports, "SHARE_OF_SPECIES", 3)
+    assert results() == whole
+    assert ("leaf3", "hub", 61) in whole[1] and ("n120", "n0", 121) in whole[1]
+
+
+def test_records_stay_in_place_when_days_are_joined(spark, small_dir):
+    from occurro.operators import history as ops
+    occurrences = spark.read.parquet(os.path.join(small_dir, "occurrence_snapshots.parquet"))
+    for job in (ops.snapshot_diff, ops.records_removed, ops.record_version_history):
+        plan = job(occurrences)._jdf.queryExecution().executedPlan().toString()
+        keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+        by_source = [k for k in keys if "gbifID" not in k]
+        # Only the counts per snapshot, already summed up, may be grouped by source and day.
+        assert len(by_source) <= (1 if job is ops.snapshot_diff else 0), by_source
