@@ -65,3 +65,12 @@ def test_hole_beyond_the_antimeridian(spark):
     got = spark.createDataFrame(points, "lat double, lng double, inside boolean").select(
         "inside", spatial.area_contains(area, F.col("lat"), F.col("lng")).alias("got")).collect()
     assert all(r["got"] == r["inside"] for r in got)
+
+
+def test_record_files_keep_the_columns_of_every_file(spark, tmp_path):
+    from occurro.sources import files
+    (tmp_path / "a.csv").write_text("id,name\n1,x\n")
+    (tmp_path / "b.csv").write_text("id,place\n2,y\n")
+    rows = files.read_records(spark, str(tmp_path))
+    assert rows.columns == ["location", "id", "name", "place"]
+    assert {tuple(r)[1:] for r in rows.collect()} == {("1", "x", ""), ("2", "", "y")}
