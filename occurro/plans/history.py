@@ -65,3 +65,8 @@ def shared_occurrence_ids(spark: SparkSession, data_dir: str) -> DataFrame:
               .groupBy("occurrenceID").agg(F.count_distinct("gbifID").alias("records"),
                                            F.count(F.lit(1)).alias("rows"))
               .where(F.col("records") >= 2))
+
+
+def source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each pair of sources and column, how many shared records agree, differ or are filled by one only."""
+    return history.source_disagreements(tables.occurrences(spark, data_dir))

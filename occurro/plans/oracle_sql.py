@@ -270,6 +270,61 @@ SELECT label, 'gn:' || {_uuid5('label')} AS uuid, count(*) AS rows, count(DISTIN
 FROM (SELECT {_LABEL} AS label, gbifID FROM occurrence_snapshots) l GROUP BY label
 """
 
+INVENTORY_COMPLETENESS = f"""
+WITH f AS (SELECT DISTINCT floor({_LAT}) AS cell_lat, floor({_LNG}) AS cell_lng, {_species('scientificName')} AS species, gbifID
+           FROM occurrence_snapshots WHERE {_GEO} AND {_species('scientificName')} IS NOT NULL),
+s AS (SELECT cell_lat, cell_lng, species, count(*) AS n FROM f GROUP BY 1, 2, 3),
+c AS (SELECT cell_lat, cell_lng, count(*) AS species, count(*) FILTER (n = 1) AS f1, count(*) FILTER (n = 2) AS f2
+      FROM s GROUP BY 1, 2),
+r AS (SELECT cell_lat, cell_lng, count(DISTINCT gbifID) AS records FROM f GROUP BY 1, 2),
+e AS (SELECT *, species + f1 * (f1 - 1) / (2.0 * (f2 + 1)) AS estimated FROM c)
+SELECT CAST(cell_lat AS INT) AS cell_lat, CAST(cell_lng AS INT) AS cell_lng, records, species, f1, f2,
+       CAST(estimated AS DOUBLE) AS estimated, CAST(species / estimated AS DOUBLE) AS completeness
+FROM e JOIN r USING (cell_lat, cell_lng)
+"""
+
+COORDINATE_OUTLIER_FLAGS_FIXED = f"""
+WITH g AS (SELECT gbifID, date, source, {_species('scientificName')} AS species, {_LAT} AS lat, {_LNG} AS lng
+           FROM occurrence_snapshots WHERE {_GEO}),
+p AS (SELECT DISTINCT species, gbifID, lat, lng FROM g WHERE species IS NOT NULL),
+m AS (SELECT species, quantile_disc(lng, 0.5) AS m FROM p GROUP BY 1),
+t AS (SELECT g.*, m.m, CASE WHEN lng <= m - 180 THEN lng + 360 WHEN lng > m + 180 THEN lng - 360 ELSE lng END AS x
+      FROM g LEFT JOIN m USING (species)),
+q AS (SELECT species, quantile_disc(lat, 0.25) AS a1, quantile_disc(lat, 0.75) AS a3,
+             quantile_disc(x, 0.25) AS x1, quantile_disc(x, 0.75) AS x3
+      FROM (SELECT DISTINCT species, gbifID, lat, lng, x FROM t WHERE species IS NOT NULL) d GROUP BY 1)
+SELECT gbifID, date, source, species, lat, lng,
+       NOT (lat BETWEEN a1 - greatest(1, 3 * (a3 - a1)) AND a3 + greatest(1, 3 * (a3 - a1))
+            AND x BETWEEN x1 - greatest(1, 3 * (x3 - x1)) AND x3 + greatest(1, 3 * (x3 - x1))) AS outlier
+FROM t LEFT JOIN q USING (species)
+"""
+
+
+def _match_key(x: str) -> str:
+    """Lower-case canonical form, whatever the case of the first word (SQL text)."""
+    spaced = f"trim(regexp_replace({x}, ' {{2,}}', ' ', 'g'))"
+    first = f"split_part({spaced}, ' ', 1)"
+    capital = (f"(upper(substr({first}, 1, 1)) || lower(substr({first}, 2)) || substr({spaced}, length({first}) + 1))")
+    return f"lower({_canon(capital)})"
+
+
+FUZZY_TRAIT_NAME_MATCHING_FIXED = f"""
+WITH k AS (SELECT DISTINCT {_KEY} AS taxon FROM occurrence_snapshots),
+t AS (SELECT taxon, {_match_key('taxon')} AS tk FROM k WHERE taxon <> ''),
+r AS (SELECT trim(scientific_name) AS name, count(*) AS trait_rows FROM trait_records GROUP BY 1),
+n AS (SELECT name, trait_rows, {_match_key('name')} AS nk FROM r WHERE name <> ''),
+d AS (SELECT name, taxon, levenshtein(nk, tk) AS edits, trait_rows FROM n JOIN t ON abs(length(nk) - length(tk)) <= 2)
+SELECT name, taxon, edits, trait_rows FROM d WHERE edits <= 2
+QUALIFY edits = min(edits) OVER (PARTITION BY name)
+"""
+
+RECORD_LINKS_TRAIT_PAGES = f"""
+WITH p AS (SELECT {_canon('scientific_name')} AS name,
+                  'eol:' || string_agg(DISTINCT eol_page_id, '|' ORDER BY eol_page_id) AS link
+           FROM trait_records WHERE {_canon('scientific_name')} <> '' GROUP BY 1)
+SELECT gbifID AS id, coalesce(link, '') AS link FROM occurrence_snapshots LEFT JOIN p ON {_canon('scientificName')} = p.name
+"""
+
 
 def _ring_sql(ring, lat: str, lng: str) -> tuple[str, str]:
     """(on_edge, odd_crossings) conditions of one closed ring, for SQL."""
@@ -318,6 +373,11 @@ BY_QUERY = {
     "name_authorship_variants": NAME_AUTHORSHIP_VARIANTS,
     "grid_species_richness": GRID_SPECIES_RICHNESS,
     "species_cooccurrence": SPECIES_COOCCURRENCE,
+    "species_cooccurrence_min_cells": SPECIES_COOCCURRENCE,
+    "inventory_completeness": INVENTORY_COMPLETENESS,
+    "coordinate_outlier_flags_fixed": COORDINATE_OUTLIER_FLAGS_FIXED,
+    "fuzzy_trait_name_matching_fixed": FUZZY_TRAIT_NAME_MATCHING_FIXED,
+    "record_links_trait_pages": RECORD_LINKS_TRAIT_PAGES,
     "trait_values_normalized": TRAIT_VALUES_NORMALIZED,
     "trait_summary_per_taxon": TRAIT_SUMMARY_PER_TAXON,
     "trait_matches": TRAIT_MATCHES,

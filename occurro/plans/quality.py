@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from occurro.operators import occurrences as occ
-from occurro.session import work_folder
+from occurro.operators.sizing import broadcast_if_small
+from occurro.session import checkpoint_root, work_folder
 from occurro.sources import tables
 
 log = logging.getLogger(__name__)
@@ -33,6 +34,13 @@ EVIDENCE = ("phylum", "class", "order", "family", "genus")
 HOLDOUT_PERCENT = 20
 SPLIT_SEED = 42
 
+# Usual ranges: points are first counted in bins of this many per degree, so that a
+# species has a bounded number of bins, however many points it has.
+BINS_PER_DEGREE = 1000
+# A species' range reaches this many interquartile distances beyond its quartiles, and at least MIN_MARGIN degrees.
+QUARTILE_DISTANCES = 3
+MIN_MARGIN = 1.0
+
 
 def coordinate_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Georeferenced rows of named species, flagged when far from the species' usual range.
@@ -67,6 +75,61 @@ def coordinate_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
                       flagged.alias("outlier"))
 
 
+def species_quartiles(points: DataFrame, value: str) -> DataFrame:
+    """Exact quartiles of ``value`` per species: (species, q1, m, q3), each the value at its rounded-up rank.
+
+    Ranks are found among counted bins first and then inside the one bin that
+    holds them, so no task ever orders all points of a species.
+    """
+    bin_ = F.floor(F.col(value) * BINS_PER_DEGREE)
+    counts = points.groupBy("species", bin_.alias("bin"), F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    bins = counts.groupBy("species", "bin").agg(F.sum("n").alias("n"))
+    in_order = Window.partitionBy("species").orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (bins.withColumn("upto", F.sum("n").over(in_order))
+                  .withColumn("total", F.sum("n").over(Window.partitionBy("species"))))
+    wanted = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.expr(f"({k} * total + 3) div 4").alias("rank"))
+                                 for name, k in (("q1", 1), ("m", 2), ("q3", 3))])).alias("w")
+    targets = (ranked.select("species", "bin", "n", "upto", wanted)
+                     .where((F.col("w.rank") <= F.col("upto")) & (F.col("w.rank") > F.col("upto") - F.col("n")))
+                     .select("species", "bin", "w.name", (F.col("w.rank") - F.col("upto") + F.col("n")).alias("rank")))
+    inside = (Window.partitionBy("species", "bin", "name").orderBy("value")
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    reached = counts.join(targets, ["species", "bin"]).withColumn("upto", F.sum("n").over(inside))
+    value = F.when(F.col("upto") >= F.col("rank"), F.col("value"))
+    return reached.groupBy("species").agg(*[F.min(F.when(F.col("name") == name, value)).alias(name)
+                                            for name in ("q1", "m", "q3")])
+
+
+def coordinate_outlier_flags_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Georeferenced rows, flagged when outside the usual range of their species by a fixed rule.
+
+    The range runs from the first to the third quartile of the species'
+    distinct points, widened on both sides by three interquartile distances or
+    one degree, whichever is more. Longitudes are first turned to within half
+    a circle of their median. Rows without a species have a null flag.
+    """
+    rows = (occ.with_species(occ.georeferenced(tables.occurrences(spark, data_dir)))
+            .select("gbifID", "date", "source", "species", "lat", "lng"))
+    checkpoint_root(spark)
+    points = rows.where(F.col("species").isNotNull()).select("species", "gbifID", "lat", "lng").distinct().checkpoint()
+    middle = species_quartiles(points, "lng").select("species", F.col("m").alias("middle")).checkpoint()
+    turned = (F.when(F.col("lng") <= F.col("middle") - 180, F.col("lng") + 360)
+               .when(F.col("lng") > F.col("middle") + 180, F.col("lng") - 360).otherwise(F.col("lng")))
+
+    def usual(values: DataFrame, value: str) -> DataFrame:
+        margin = F.greatest(F.lit(MIN_MARGIN), QUARTILE_DISTANCES * (F.col("q3") - F.col("q1")))
+        return species_quartiles(values, value).select(
+            "species", (F.col("q1") - margin).alias(f"{value}_from"), (F.col("q3") + margin).alias(f"{value}_to"))
+
+    ranges = (usual(points, "lat")
+              .join(usual(points.join(middle, "species").withColumn("turned", turned), "turned"), "species")
+              .join(middle, "species").checkpoint())
+    inside = (F.col("lat").between(F.col("lat_from"), F.col("lat_to"))
+              & turned.between(F.col("turned_from"), F.col("turned_to")))
+    return (rows.join(broadcast_if_small(ranges), "species", "left")
+                .select("gbifID", "date", "source", "species", "lat", "lng", (~inside).alias("outlier")))
+
+
 def _evidence(df: DataFrame) -> DataFrame:
     """(gbifID, date, source, kingdom, feature, value) with normalised rank values."""
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.lower(F.trim(F.col(f"`{c}`"))).alias("value"))
@@ -142,3 +205,24 @@ def kingdom_classifier(spark: SparkSession, data_dir: str, model_out: str | None
 
 
 kingdom_classifier.last_accuracy = None
+
+
+def kingdom_classifier_holdout(spark: SparkSession, data_dir: str, seed: str = "42") -> DataFrame:
+    """Every held-out labelled row with its kingdom as predicted from the other records.
+
+    A fifth of the records is held out by an MD5 of seed and gbifID, so the
+    split and the accuracy, which is logged, are the same in every run.
+    """
+    df = tables.occurrences(spark, data_dir).where(F.col("kingdom").isin(*KINGDOMS))
+    digest = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col("gbifID"))), 1, 8)
+    labelled = (df.select("gbifID", "date", "source", "kingdom", *EVIDENCE)
+                  .withColumn("held_out", F.conv(digest, 16, 10).cast("bigint") % 5 == 0))
+    train = labelled.where(~F.col("held_out"))
+    checkpoint_root(spark)
+    model = train_kingdom_model(train).checkpoint()
+    most = train.groupBy("kingdom").count().orderBy(F.desc("count"), "kingdom").first()
+    held = predict_kingdoms(labelled.where("held_out"), model, most.kingdom if most else KINGDOMS[0])
+    held = held.select("gbifID", "date", "source", "kingdom", "predicted").checkpoint()
+    accuracy = held.agg(F.avg((F.col("predicted") == F.col("kingdom")).cast("double"))).first()[0]
+    log.warning("kingdom classifier accuracy on held-out rows: %s", accuracy)
+    return held

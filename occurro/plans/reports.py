@@ -77,6 +77,35 @@ def species_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("species_a", "species_b").agg(F.count(F.lit(1)).alias("cells"))
 
 
+def species_cooccurrence_min_cells(spark: SparkSession, data_dir: str, min_cells: int = 1) -> DataFrame:
+    """Species pairs that share at least ``min_cells`` one-degree cells."""
+    if min_cells < 1:
+        raise ValueError(f"min_cells must be at least 1, got {min_cells}")
+    return species_cooccurrence(spark, data_dir).where(F.col("cells") >= min_cells)
+
+
+def inventory_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Species recorded per one-degree cell against the bias-corrected Chao1 estimate of how many occur.
+
+    The estimate grows with the species seen in one record only and shrinks
+    with those seen in two. Records count once, however many snapshots repeat
+    them.
+    """
+    cell = ["cell_lat", "cell_lng"]
+    found = (_cells(tables.occurrences(spark, data_dir)).where(F.col("species").isNotNull())
+             .select(*cell, "species", "gbifID").distinct())
+    per_species = found.groupBy(*cell, "species").agg(F.count(F.lit(1)).alias("n"))
+    species = per_species.groupBy(*cell).agg(
+        F.count(F.lit(1)).alias("species"), F.count_if(F.col("n") == 1).alias("singletons"),
+        F.count_if(F.col("n") == 2).alias("doubletons"))
+    records = found.groupBy(*cell).agg(F.count_distinct("gbifID").alias("records"))
+    once = F.col("singletons").cast("double")
+    estimated = F.col("species") + once * (once - 1) / (2 * (F.col("doubletons") + 1))
+    return (records.join(species, cell).withColumn("estimated", estimated)
+                   .select(*cell, "records", "species", "singletons", "doubletons", "estimated",
+                           (F.col("species") / F.col("estimated")).alias("completeness")))
+
+
 def species_range_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per species: rows, records, bounding box of usable points and span of event starts."""
     df = tables.occurrences(spark, data_dir)

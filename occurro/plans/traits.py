@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from occurro.functions import names, traits
 from occurro.operators import traits as trait_ops
+from occurro.session import checkpoint_root
 from occurro.sources import tables
 
 # Parameters used when a job is run without its own.
@@ -138,3 +139,52 @@ def fuzzy_trait_name_matching(spark: SparkSession, data_dir: str, max_edits: int
     return (cand.withColumn("distance", dist).where(F.col("distance") <= max_edits)
                 .select("name", F.col("key").alias("taxon_key"), kind.alias("match"),
                         F.col("distance").cast("int").alias("distance"), "trait_rows"))
+
+
+# Edits allowed between a trait name and a taxon, and the segments of which one then stays unchanged.
+MAX_EDITS = 2
+SEGMENTS = MAX_EDITS + 1
+
+
+def _match_key(name: F.Column) -> F.Column:
+    """Canonical form in lower case, whatever the case of the name's first word."""
+    spaced = names.normalise_spaces(name)
+    first = F.substring_index(spaced, " ", 1)
+    capital = F.concat(F.upper(F.substring(first, 1, 1)), F.lower(F.substring(first, F.lit(2), F.length(first))),
+                       F.substring(spaced, F.length(first) + 1, F.length(spaced)))
+    return F.lower(names.canonical_name(capital))
+
+
+def fuzzy_trait_name_matching_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trait names with their nearest occurrence taxa, at most two edits apart.
+
+    Names equal to a taxon's key are matched by a plain join. The rest look for
+    a segment of a taxon's key among their own substrings: of three segments,
+    two edits leave one unchanged and move it by two places at most.
+    """
+    found = (tables.traits(spark, data_dir).select(names.trimmed(F.col("scientific_name")).alias("name"))
+             .where(F.col("name") != "").groupBy("name").agg(F.count(F.lit(1)).alias("trait_rows"))
+             .withColumn("name_key", _match_key(F.col("name"))))
+    taxa = (occurrence_keys(tables.occurrences(spark, data_dir)).where(F.col("key") != "")
+            .select(F.col("key").alias("taxon"), _match_key(F.col("key")).alias("taxon_key")))
+    checkpoint_root(spark)
+    found, taxa = found.checkpoint(), taxa.checkpoint()
+    equal = found.join(taxa, F.col("name_key") == F.col("taxon_key")).select("name", "taxon", F.lit(0).alias("edits"), "trait_rows")
+
+    # Segment i of a text of length n covers the characters from i * n div 3 to (i + 1) * n div 3.
+    segment = "transform(sequence(0, {last}), i -> struct(i, length({key}) AS n, substring({key}, i * length({key}) div {k} + 1," \
+              " (i + 1) * length({key}) div {k} - i * length({key}) div {k}) AS part))"
+    filed = taxa.select("taxon", "taxon_key", F.inline(F.expr(segment.format(key="taxon_key", k=SEGMENTS, last=SEGMENTS - 1))))
+    rest = found.join(taxa, F.col("name_key") == F.col("taxon_key"), "left_anti")
+    probes = (rest.withColumn("n", F.explode(F.expr(
+                  f"sequence(greatest(length(name_key) - {MAX_EDITS}, 1), length(name_key) + {MAX_EDITS})")))
+              .withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 1))))
+              .withColumn("at", F.expr(f"int(i * n div {SEGMENTS})"))
+              .withColumn("start", F.explode(F.expr(f"sequence(greatest(at - {MAX_EDITS}, 0), at + {MAX_EDITS})")))
+              .withColumn("part", F.expr(f"substring(name_key, start + 1, int((i + 1) * n div {SEGMENTS}) - at)"))
+              .select("name", "name_key", "trait_rows", "n", "i", "part").distinct())
+    near = (probes.join(filed, ["n", "i", "part"])
+            .withColumn("edits", F.levenshtein("name_key", "taxon_key", MAX_EDITS)).where("edits >= 0")
+            .select("name", "taxon", "edits", "trait_rows").distinct())
+    nearest = near.groupBy("name").agg(F.min("edits").alias("edits"))
+    return equal.unionByName(near.join(nearest, ["name", "edits"]).select("name", "taxon", "edits", "trait_rows"))

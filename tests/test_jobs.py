@@ -453,7 +453,7 @@ def test_api_entry_points(spark):
     assert projected.columns == ["decimalLatitude", "decimalLongitude", "scientificName", "genus"]
     assert tuple(projected.first()) == ("12", "13", "Homo sapiens", None)
     assert ops.project_terms(df, ["eventDate"]).count() == 0
-    links = link_jobs.link_records(df, "globalnames", name=f"{uri}scientificName").collect()
+    links = link_jobs.link_records(df, "globalnames").collect()
     assert [tuple(r) for r in links] == [("r1", "gn:16f235a0-e4a3-529c-9b83-bd15fe722110")]
     other = spark.createDataFrame([("g1", "ZMVK", "")], "gbifID string, collectionCode string, catalogNumber string")
     triples = files.link_identifiers([other, df.withColumnRenamed("id", "key")])

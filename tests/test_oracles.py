@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from occurro.plans import checklists, graph, history, linking, oracle_sql, reports, traits
+from occurro.plans import checklists, graph, history, linking, oracle_sql, quality, reports, traits
 from tests.sql_compare import duck, same
 
 JOBS = {
@@ -31,6 +31,11 @@ JOBS = {
     "name_authorship_variants": reports.name_authorship_variants,
     "grid_species_richness": reports.grid_species_richness,
     "species_cooccurrence": reports.species_cooccurrence,
+    "species_cooccurrence_min_cells": reports.species_cooccurrence_min_cells,
+    "inventory_completeness": reports.inventory_completeness,
+    "coordinate_outlier_flags_fixed": quality.coordinate_outlier_flags_fixed,
+    "fuzzy_trait_name_matching_fixed": traits.fuzzy_trait_name_matching_fixed,
+    "record_links_trait_pages": linking.record_links_trait_pages,
     "trait_values_normalized": traits.trait_values_normalized,
     "trait_summary_per_taxon": traits.trait_summary_per_taxon,
     "trait_matches": traits.trait_matches,
