@@ -32,18 +32,21 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     hot = (rows.groupBy(F.xxhash64("text").alias("code")).agg(F.count("*").alias("copies"))
            .where(F.col("copies") > limit).select("code", F.ceil(F.col("copies") / limit).alias("shares")))
     dealt = (rows.withColumn("code", F.xxhash64("text")).join(F.broadcast(hot), "code", "left")
-             .select("id", "text", "code", F.when(F.col("shares").isNull(), 0)
+             .select("id", "text", "code", F.col("shares").isNotNull().alias("hot"), F.when(F.col("shares").isNull(), 0)
                      .otherwise(F.pmod(F.xxhash64("id"), F.col("shares"))).alias("share")))
     # Splitters are drawn from the texts' beginnings and codes, so that the sample stays small for long texts.
     order = ["head", "code", "share"]
     dealt = dealt.withColumn("head", F.substring("text", 1, HEAD_CHARS))
     run = Window.partitionBy(*order, "text").orderBy(F.asc_nulls_last("id"))
+    copies = F.count("*").over(Window.partitionBy(*order, "text"))
     ranked = (dealt.repartitionByRange(*order)
-              .select("id", F.first("id").over(run).alias("first"), F.row_number().over(run).alias("place"),
-                      F.sha2("text", 256).alias("text_sha256")))
+              .select("id", "hot", F.first("id").over(run).alias("first"), F.row_number().over(run).alias("place"),
+                      copies.alias("copies"), F.sha2("text", 256).alias("text_sha256")))
     ranked = stored(ranked, "sorted-texts")
-    # Joins the shares of a common text; the others have one first row already.
-    groups = ranked.groupBy("text_sha256").agg(F.min("first").alias("keep_id"), F.count("*").alias("group_size"))
-    return (ranked.join(groups, "text_sha256")
-            .select(F.col("id").alias(id_col), "keep_id", "group_size",
+    # Only the shares of common texts are still to be joined, and there are few such texts.
+    common = (ranked.where("hot").groupBy("text_sha256")
+              .agg(F.min("first").alias("common_first"), F.count("*").alias("common_copies")))
+    return (ranked.join(F.broadcast(common), "text_sha256", "left")
+            .withColumn("keep_id", F.when(F.col("hot"), F.col("common_first")).otherwise(F.col("first")))
+            .select(F.col("id").alias(id_col), "keep_id", F.coalesce("common_copies", "copies").alias("group_size"),
                     (F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("place") == 1)).alias("kept"), "text_sha256"))
