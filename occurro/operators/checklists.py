@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from occurro.functions import coordinates, names, spatial, terms, traits
+from occurro.functions import names, spatial, terms, traits
 from occurro.operators import occurrences as occ
 
 CHECKLIST_COLUMNS = ["taxon", "recordcount"]
@@ -77,9 +77,3 @@ def checklist(df: DataFrame, taxa: Sequence[str], area: str | None,
 
 def coordinate_columns(df: DataFrame):
     return terms.term_or_null(df, "decimalLatitude"), terms.term_or_null(df, "decimalLongitude")
-
-
-def quarantine(df: DataFrame) -> DataFrame:
-    """Rows with unusable coordinates and the reason, in input order."""
-    lat_text, lng_text = coordinate_columns(df)
-    return df.withColumn("reason", coordinates.quarantine_reason(lat_text, lng_text)).where(F.col("reason").isNotNull())

@@ -15,6 +15,7 @@ from occurro.functions import coordinates, spatial
 from occurro.operators import checklists as cl
 from occurro.operators import occurrences as occ
 from occurro.operators import traits as trait_ops
+from occurro.session import work_folder
 from occurro.sources import tables
 
 # Parameters used when a job is run without its own: animals and plants of
@@ -91,10 +92,15 @@ def records_in_polygon(spark: SparkSession, data_dir: str, area: str = DEFAULT_P
     return occ.filter_in_area(df, parsed).select("gbifID", "date", "source")
 
 
-def coordinate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows with unusable coordinates and why: missing, not_numeric or out_of_range."""
-    df = tables.occurrences(spark, data_dir)
-    return cl.quarantine(df).select("gbifID", "date", "source", "decimalLatitude",
+def coordinate_quarantine(spark: SparkSession, data_dir: str, valid_out: str | None = None,
+                          quarantine_out: str | None = None) -> DataFrame:
+    """Rows with unusable coordinates and why: missing, not_numeric or out_of_range.
+
+    The other rows and these are written to two separate tables.
+    """
+    quarantine_out = quarantine_out or work_folder(spark, "quarantine")
+    split_by_coordinates(spark, data_dir, valid_out or work_folder(spark, "georeferenced"), quarantine_out)
+    return spark.read.parquet(quarantine_out).select("gbifID", "date", "source", "decimalLatitude",
                                     "decimalLongitude", "reason")
 
 

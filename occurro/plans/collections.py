@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from occurro.operators import collections as coll
 from occurro.operators import occurrences as occ
+from occurro.session import work_folder
 from occurro.sources import tables
 
 # Parameters used when a job is run without its own: vertebrates and plants
@@ -36,10 +37,15 @@ def occurrence_collection_first_seen(spark: SparkSession, data_dir: str,
     return coll.first_seen_collection(tables.occurrences(spark, data_dir), taxa, area)
 
 
-def event_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows with a valid event date and its start and end instants (epoch ms)."""
-    df = occ.with_event_interval(tables.occurrences(spark, data_dir))
-    return df.where(F.col("start").isNotNull()).select(*EVENT_COLUMNS)
+def event_intervals(spark: SparkSession, data_dir: str, valid_out: str | None = None,
+                    quarantine_out: str | None = None) -> DataFrame:
+    """Rows with a valid event date and its start and end instants (epoch ms).
+
+    These rows and those with an invalid date are written to two separate tables.
+    """
+    valid_out = valid_out or work_folder(spark, "events")
+    write_event_intervals(spark, data_dir, valid_out, quarantine_out or work_folder(spark, "invalid-events"))
+    return spark.read.parquet(valid_out)
 
 
 def invalid_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,20 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occurro.operators import graph
-from occurro.sources import tables
+from occurro.sources import files, tables
 
 TOP_RANKS = 1000
 
 
-def identifier_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One (gbifID, 'refers', value) triple per non-empty identifier cell of every row."""
+def _record_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.identifier_links(tables.occurrences(spark, data_dir), id_col="gbifID")
 
 
+def identifier_links(spark: SparkSession, data_dir: str, out: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """One (gbifID, 'refers', value) triple per non-empty identifier cell of every row, written as a table."""
+    return files.stored_result(spark, _record_links(spark, data_dir), "identifier-links", out, fmt)
+
+
 def all_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record-derived triples together with the outside link table."""
     outside = tables.read_table(spark, data_dir, tables.LINKS)
-    return graph.union_links([identifier_links(spark, data_dir), outside])
+    return graph.union_links([_record_links(spark, data_dir), outside])
 
 
 def identifier_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,26 +63,20 @@ def top_ranked(ranks: DataFrame, limit: int = TOP_RANKS) -> DataFrame:
     return ranks.orderBy(F.desc("rank"), F.asc("identifier")).limit(limit).select("rank", "identifier")
 
 
-def rank_identifiers(spark: SparkSession, data_dir: str, limit: int = TOP_RANKS) -> DataFrame:
-    """The ``limit`` most central identifiers across the link tables."""
-    return top_ranked(identifier_ranks_all(spark, data_dir), limit)
+def rank_identifiers(spark: SparkSession, data_dir: str, limit: int = TOP_RANKS, out: str | None = None,
+                     fmt: str = "parquet") -> DataFrame:
+    """The ``limit`` most central identifiers across the link tables, written as a table."""
+    return files.stored_result(spark, top_ranked(identifier_ranks_all(spark, data_dir), limit), "ranks", out, fmt)
 
 
 def rank_link_files(spark: SparkSession, paths: Sequence[str], out: str, in_format: str = "parquet",
                     out_format: str = "parquet", limit: int = TOP_RANKS) -> DataFrame:
     """Read link tables in a chosen format, rank, and write (rank, identifier)."""
-    from occurro.sources import files
     top = top_ranked(rank_links([files.read_links(spark, paths, in_format)]), limit)
     top.write.format(out_format).mode("errorifexists").save(out)
     return spark.read.format(out_format).load(out)
 
 
-def write_identifier_links(spark: SparkSession, data_dir: str, out: str, fmt: str = "parquet") -> DataFrame:
-    """Write the record-derived triples in a chosen format and read them back."""
-    identifier_links(spark, data_dir).write.format(fmt).mode("errorifexists").save(out)
-    return spark.read.format(fmt).load(out)
-
-
 def identifier_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each identifier's undirected component: its smallest identifier and its size."""
     links = all_links(spark, data_dir)

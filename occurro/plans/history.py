@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occurro.operators import history
-from occurro.sources import tables
+from occurro.sources import files, tables
 
 
 def record_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,17 +24,15 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.snapshot_diff(tables.occurrences(spark, data_dir))
 
 
-def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct version of each record, with the days it was valid."""
-    return history.record_version_history(tables.occurrences(spark, data_dir))
+def record_version_history(spark: SparkSession, data_dir: str, out: str | None = None,
+                           fmt: str = "parquet") -> DataFrame:
+    """One row per distinct version of each record, with the days it was valid.
 
-
-def write_version_history(spark: SparkSession, data_dir: str, out: str, fmt: str = "parquet") -> int:
-    """Store the version history keyed by record, clustered by gbifID and valid_from."""
-    hist = history.record_version_history(tables.occurrences(spark, data_dir))
-    hist.repartition("gbifID").sortWithinPartitions("gbifID", "source", "valid_from") \
-        .write.format(fmt).save(out)
-    return spark.read.format(fmt).load(out).count()
+    Written as a table clustered by gbifID and valid_from.
+    """
+    versions = history.record_version_history(tables.occurrences(spark, data_dir))
+    clustered = versions.repartition("gbifID").sortWithinPartitions("gbifID", "source", "valid_from")
+    return files.stored_result(spark, clustered, "versions", out, fmt)
 
 
 def records_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -372,7 +372,8 @@ def test_writers_round_trip(spark, sample):
     assert {r.reason for r in spark.read.parquet(path("quarantine")).collect()} == {"not_numeric", "out_of_range"}
     dated, undated = collections.write_event_intervals(spark, sample, path("events"), path("bad-events"))
     assert (dated, undated) == (7, 1)
-    assert history.write_version_history(spark, sample, path("history")) == history.record_version_history(
+    versions = history.record_version_history(spark, sample, path("history"))
+    assert versions.count() == spark.read.parquet(path("history")).count() == history.record_version_history(
         spark, sample).count()
     box = "ENVELOPE(10,21,13,10)"
     rows = checklists.species_checklist(spark, sample, ["Animalia"], box)
