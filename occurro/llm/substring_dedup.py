@@ -35,10 +35,13 @@ class _Suffixes:
         self.codes, firsts = word_codes(column)
         phrases = phrase_codes(self.codes, PHRASE)
         count = max(0, len(self.codes) - size + 1)
-        low, width, span = phrases, 1, size - PHRASE + 1
+        # The smallest phrase of each suffix, and the first place where it stands there.
+        low, place, width, span = phrases, np.arange(len(phrases)), 1, size - PHRASE + 1
         while width < span:
             step = min(width, span - width)
-            low, width = np.minimum(low[:len(low) - step], low[step:]), width + step
+            later = low[step:] < low[:len(low) - step]
+            low, place = (np.where(later, x[step:], x[:len(x) - step]) for x in (low, place))
+            width += step
         low = low[:count].view(np.int64)
         text = np.repeat(np.arange(len(column)), np.diff(firsts))[:count]
         whole = np.arange(count) + size <= firsts[text + 1]
@@ -49,22 +52,22 @@ class _Suffixes:
         self.starts, self.lengths = at[begins], np.diff(begins, append=len(at))
         self.text, self.phrase = text[self.starts], low[self.starts]
         self.offsets = self.starts - firsts[self.text]
-        self.span = span
+        # Equal suffixes of one run have their phrase at different places.
+        moved = new.copy()
+        moved[1:] |= place[at[1:]] != place[at[:-1]]
+        self.places = np.add.reduceat(moved, begins, dtype=np.int64) if len(begins) else begins
 
 
 def _phrases(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """(phrase, id, times) for each text's phrases."""
+    """(phrase, id, times) for each text's phrases; times counts the places where one stands."""
     for batch in chunks(batches):
         s = _Suffixes(batch.column(1), size)
         order = np.lexsort((s.phrase, s.text))
         text, phrase = s.text[order], s.phrase[order]
         new = np.flatnonzero(np.concatenate([[True], (np.diff(text) != 0) | (phrase[1:] != phrase[:-1])])[:len(order)])
         if len(new):
-            runs = np.diff(new, append=len(order))
-            # One place serves so many suffixes at most; more of them show that the phrase repeats.
-            places = -(-np.add.reduceat(s.lengths[order], new) // s.span)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(phrase[new]), batch.column(0).take(pa.array(text[new])), pa.array(np.maximum(runs, places))],
+                [pa.array(phrase[new]), batch.column(0).take(pa.array(text[new])), pa.array(np.add.reduceat(s.places[order], new))],
                 names=["phrase", "id", "times"])
 
 

@@ -176,3 +176,11 @@ def test_passages_of_odd_rows(spark):
     got = substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted(((r["doc_id"] or 0), r["n_removed"]) for r in got) == [(0, 0), (1, 0), (4, 0), (4, 0), (9, 40)]
     assert substring_dedup.remove_repeated_passages(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+@pytest.mark.parametrize("period", [1, 2, 7, 15])
+def test_passages_that_repeat_within_one_text(spark, period):
+    # Every document has words of its own, so that only the text itself holds the earlier passage.
+    rows = [(i, " ".join(f"w{i}x{k % period}" for k in range(20 + period + i % 4))) for i in range(40)]
+    got = substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in got} == plain_passages(rows, 20)
