@@ -37,7 +37,7 @@ class _Suffixes:
         count = max(0, len(self.codes) - size + 1)
         # The smallest phrase of each suffix, and the first place where it stands there.
         low, place, width, span = phrases, np.arange(len(phrases)), 1, size - PHRASE + 1
-        while width < span:
+        while count and width < span:
             step = min(width, span - width)
             later = low[step:] < low[:len(low) - step]
             low, place = (np.where(later, x[step:], x[:len(x) - step]) for x in (low, place))

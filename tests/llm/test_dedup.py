@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -184,3 +185,15 @@ def test_passages_that_repeat_within_one_text(spark, period):
     rows = [(i, " ".join(f"w{i}x{k % period}" for k in range(20 + period + i % 4))) for i in range(40)]
     got = substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in got} == plain_passages(rows, 20)
+
+
+@pytest.mark.parametrize("size", [5, 8, 20])
+def test_passages_of_single_short_documents(size):
+    for n in range(size + 6):
+        text = " ".join(["word"] * n).encode()
+        batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([text])], names=["id", "text"])
+        times = [x for b in substring_dedup._phrases(iter([batch]), size) for x in b.column(2).to_pylist()]
+        assert times == ([n - size + 1] if n >= size else [])
+        wanted = pa.RecordBatch.from_arrays([*batch.columns, *(pa.array([[]], pa.list_(pa.int64())) for _ in "ab")],
+                                            names=["id", "text", "phrases", "common"])
+        assert sum(b.num_rows for b in substring_dedup._suffix_rows(iter([wanted]), size)) == 0
