@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, data folder) and returns what the next one reads:
 toxic documents go, repeated lines go, one document of each near-duplicate group
-stays, repeated passages go, and what is left is packed into sequences.
+stays, repeated passages go, and what is left is packed into sequences. The first
+stage gives every row a key, so that rows without an id, or with one that others
+have too, are judged and edited on their own.
 """
 
 from __future__ import annotations
@@ -16,10 +18,23 @@ from occurro.llm import line_dedup, packing, simhash_dedup, substring_dedup, tox
 from occurro.llm.common import stored
 
 
+# Unique for each row and in the order of doc_id, with null ids last.
+KEY = "row_key"
+
+
+def _with_key(docs: DataFrame) -> DataFrame:
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text").asc()]
+    return docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(KEY, F.monotonically_increasing_id())
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with fixed keys."""
+    return docs if KEY in docs.columns else stored(_with_key(docs), "keyed")
+
+
 def _with_text(docs: DataFrame, edited: DataFrame) -> DataFrame:
-    """``docs`` with the edited texts, matched by id; n_chars follows the text."""
-    texts = edited.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("text").alias("text"))
-    joined = docs.drop("text").join(texts, "doc_id", "left")
+    """``docs`` with each row's edited text; n_chars follows the text."""
+    joined = docs.drop("text").join(edited.select(KEY, "text"), KEY)
     if "n_chars" in docs.columns:
         joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return joined.select(*docs.columns)
@@ -28,24 +43,29 @@ def _with_text(docs: DataFrame, edited: DataFrame) -> DataFrame:
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents whose toxicity is one half or more."""
     index = toxicity.learned_index(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    toxic = toxicity.toxicity_scores(docs, index).where("score >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    # Whole rows go through the scoring, so keys need not be stored before.
+    keyed = docs if KEY in docs.columns else _with_key(docs)
+    rows = keyed.select(F.struct(*keyed.columns).alias("row"), "text")
+    return toxicity.toxicity_scores(rows, index, id_col="row").where("score < 0.5").select("row.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops every line that an earlier line equals or nearly equals."""
-    return _with_text(docs, line_dedup.deduplicate_lines(docs))
+    docs = _keyed(docs)
+    return _with_text(docs, line_dedup.deduplicate_lines(docs, id_col=KEY))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of close fingerprints."""
-    groups = simhash_dedup.near_duplicate_documents(docs, shingle=3, radius=3)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    docs = _keyed(docs)
+    groups = simhash_dedup.near_duplicate_documents(docs, shingle=3, radius=3, id_col=KEY)
+    return docs.join(groups.where(F.col(KEY) != F.col("component_id")).select(KEY), KEY, "left_anti").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the words of every passage of 20 words or more that occurs earlier."""
-    return _with_text(docs, substring_dedup.remove_repeated_passages(docs))
+    docs = _keyed(docs)
+    return _with_text(docs, substring_dedup.remove_repeated_passages(docs, id_col=KEY))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
