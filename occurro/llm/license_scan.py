@@ -11,6 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The Creative Commons licences by their short names, and what the versions call themselves.
+_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+            "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 # Short notices and the openings of the licence texts.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -27,7 +32,33 @@ TEMPLATES = [
                 "copies of this license document, but changing it is not allowed"),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("MIT", "Licensed under the MIT License"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
+    ("ISC", "Licensed under the ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("GPL-2.0", "Licensed under the GPL v2"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991. Everyone is permitted to copy and distribute verbatim "
+                "copies of this license document, but changing it is not allowed"),
+    ("GPL-3.0", "Licensed under the GPL v3"),
+    ("LGPL-2.1", "Licensed under the LGPL v2.1"),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1"),
+    ("LGPL-3.0", "Licensed under the LGPL v3"),
+    ("AGPL-3.0", "Licensed under the AGPL v3"),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
+    ("MPL-2.0", "Licensed under the MPL 2.0"),
+    ("EPL-2.0", "Licensed under the EPL 2.0"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("Unlicense", "Released under the Unlicense"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "Licensed under CC0 1.0"),
+    ("CC0-1.0", "This work is licensed under a Creative Commons CC0 1.0 Universal License"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    *((f"CC-{short}-{version}", text) for short, name in _COMMONS.items() for version, reach in _COMMONS_VERSIONS.items()
+      for text in (f"Licensed under CC {short} {version}",
+                   f"This work is licensed under a Creative Commons {name} {version} {reach} License")),
 ]
 # Words of which a notice has one at least, in any case.
 NOTICE = r"(?i)licen[cs]|copyright|permission|redistribut"

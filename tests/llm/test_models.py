@@ -118,3 +118,20 @@ def test_licences_of_a_tree(spark):
     got = {r["path"]: (r["licence"], r["found_in"]) for r in license_scan.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == {"a/LICENSE": ("MIT", "a/LICENSE"), "a/b/x.py": ("MIT", "a/LICENSE"), "a/b/c/LICENSE.txt": ("Apache-2.0", "a/b/c/LICENSE.txt"),
                    "a/b/c/y.py": ("Apache-2.0", "a/b/c/LICENSE.txt"), "a/z.py": ("GPL-3.0", "a/z.py"), "q/none.py": (None, None), None: (None, None)}
+
+
+def test_every_template_is_its_own_licence(spark):
+    files = [(f"{i}/LICENSE", text) for i, (_, text) in enumerate(license_scan.TEMPLATES)]
+    got = {r["path"]: r["licence"] for r in license_scan.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {f"{i}/LICENSE": name for i, (name, _) in enumerate(license_scan.TEMPLATES)}
+
+
+@pytest.mark.parametrize("table", ["sf0.001", "sf0.1"])
+def test_licence_lines_of_the_tables(spark, data_root, table):
+    known = {"This work is licensed under the GNU General Public License, version 3.": "GPL-3.0", "Released under the MIT License.": "MIT",
+             "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under the Apache License, Version 2.0.": "Apache-2.0"}
+    docs = spark.read.parquet(f"{data_root}/{table}/documents.parquet").select(F.col("doc_id").cast("string").alias("path"), "text")
+    want = {r["path"]: {known[x] for x in r["text"].split("\n") if re.search(license_scan.NOTICE, x)}
+            for r in docs.where(F.col("text").rlike(license_scan.NOTICE)).collect()}
+    got = {r["path"]: r["licence"] for r in license_scan.scan_licences(docs).where("licence IS NOT NULL").collect()}
+    assert want and got.keys() == want.keys() and all(got[path] in names for path, names in want.items())
