@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from occurro.llm.common import stored
+
 # The Creative Commons licences by their short names, and what the versions call themselves.
 _COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
             "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
@@ -95,13 +97,11 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     # The same notice stands in many files: each wording is compared once.
     units = lines.union(texts.where(named).select("path", "text")).where("text IS NOT NULL").withColumn("unit", F.xxhash64("text"))
     model = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)], "template int, licence string, text string")
-    vocabulary = model.select(F.explode(_terms(F.col("text"))).alias("term")).distinct()
-    words = [r["term"] for r in vocabulary.collect()]
-    frequencies = (texts.select(F.explode(F.array_intersect(_terms(F.col("text")), F.array(*map(F.lit, words)))).alias("term"))
-                   .groupBy("term").agg(F.count("*").alias("files")))
-    frequencies = F.broadcast(frequencies)  # has a row for each term of the templates at most
-    total = texts.count()
     wordings = units.groupBy("unit").agg(F.first("text").alias("text"))
+    vocabulary = wordings.select("text").union(model.select("text")).select(F.explode(_terms(F.col("text"))).alias("term")).distinct()
+    counted = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("files"))
+    frequencies = stored(counted.join(vocabulary, "term"), "term-files")
+    total = texts.count()
     near = (_weights(wordings, ["unit"], frequencies, total).alias("u")
             .join(F.broadcast(_weights(model, ["template", "licence"], frequencies, total)).alias("t"), "term")
             .groupBy("unit", "template", "licence").agg(F.sum(F.col("u.weight") * F.col("t.weight")).alias("score"))

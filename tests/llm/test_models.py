@@ -135,3 +135,13 @@ def test_licence_lines_of_the_tables(spark, data_root, table):
             for r in docs.where(F.col("text").rlike(license_scan.NOTICE)).collect()}
     got = {r["path"]: r["licence"] for r in license_scan.scan_licences(docs).where("licence IS NOT NULL").collect()}
     assert want and got.keys() == want.keys() and all(got[path] in names for path, names in want.items())
+
+
+@pytest.mark.parametrize("files", [100, 50_000])
+def test_notices_with_common_words_in_tables_of_any_size(spark, files):
+    # Other files hold the common words of the notice, and some its licence.
+    other = F.when(F.col("id") % 50 == 0, "Released under the MIT License").otherwise("this project is made of many parts")
+    docs = spark.range(files).select(F.concat("id", F.lit(".txt")).alias("path"), other.alias("text"))
+    notice = spark.createDataFrame([("x.py", "This project is released under the MIT License")], "path string, text string")
+    got = license_scan.scan_licences(docs.union(notice)).where("path = 'x.py'").first()
+    assert got["licence"] == "MIT" and got["score"] > 0.9
