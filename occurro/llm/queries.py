@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from occurro.llm import (byte_bpe, exact_dedup, line_dedup, packing, quality_crf, quality_rules, simhash_dedup,
-                         substring_dedup, toxicity)
+from occurro.llm import (byte_bpe, collocations, exact_dedup, line_dedup, packing, quality_crf, quality_rules,
+                         simhash_dedup, substring_dedup, toxicity)
 from occurro.llm.common import stored
 
 
@@ -85,3 +85,8 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     index = toxicity.learned_index(docs, _table(spark, sf_dir, "labels").where(~_held_out()))
     return toxicity.toxicity_scores(docs, index).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "examples")
+
+
+def phrases_that_hold_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in every language, with the counts behind them."""
+    return collocations.collocations(_table(spark, sf_dir, "documents"), most=2000)
