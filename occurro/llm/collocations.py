@@ -26,8 +26,8 @@ LONGEST = 4
 # Frequent phrases mark their slot in a bitmap of fixed size that every task receives. Slots
 # shared by chance let more phrases be counted than need be, but never fewer.
 SLOT_BITS = 26
-# Runs that a task adds up before it passes them on.
-PENDING_RUNS = 2_000_000
+# Runs that a task adds up before it passes them on, and rows that it passes on at a time.
+PENDING_RUNS, PASSED_ROWS = 1_000_000, 50_000
 COUNTS = "fp bigint, second int, size int, count bigint, doc bigint, at int"
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -70,17 +70,19 @@ def _marked(bitmap: np.ndarray, first: np.ndarray) -> np.ndarray:
     return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _added_up(columns: list[np.ndarray]) -> pa.RecordBatch:
+def _added_up(pending: list[tuple]) -> Iterator[pa.RecordBatch]:
     """Runs with equal fingerprints as one row, with the first one's place."""
-    first, second, size, count, doc, at = columns
+    first, second, size, count, doc, at = (np.concatenate(x) for x in zip(*pending))
+    pending.clear()
     order = np.argsort(first, kind="stable")
     first, second = first[order], second[order]
     begins = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])])[:len(first)])
     rows = order[begins]
     total = np.add.reduceat(count[order], begins) if len(begins) else count
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in (first[begins].view(np.int64), second[begins], size[rows], total,
-                                                             doc[rows], at[rows])],
-                                      names=["fp", "second", "size", "count", "doc", "at"])
+    columns = first[begins].view(np.int64), second[begins], size[rows], total, doc[rows], at[rows]
+    for i in range(0, len(rows), PASSED_ROWS):
+        yield pa.RecordBatch.from_arrays([pa.array(x[i:i + PASSED_ROWS]) for x in columns],
+                                         names=["fp", "second", "size", "count", "doc", "at"])
 
 
 def _counted(batches: Iterator[pa.RecordBatch], sizes: list[int], inner: int, bitmap: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -109,10 +111,10 @@ def _counted(batches: Iterator[pa.RecordBatch], sizes: list[int], inner: int, bi
             zero = np.zeros(len(of), np.int32)
             pending.append((of.view(np.uint64), zero, zero, total.astype(np.int64), of, zero))
         if rows >= PENDING_RUNS:
-            yield _added_up([np.concatenate(x) for x in zip(*pending)])
-            pending, rows = [], 0
+            yield from _added_up(pending)
+            rows = 0
     if pending:
-        yield _added_up([np.concatenate(x) for x in zip(*pending)])
+        yield from _added_up(pending)
 
 
 def _bitmap(frequent: DataFrame) -> np.ndarray:
@@ -183,8 +185,9 @@ def collocations(docs: DataFrame, least: int = 30, covered: int = 80, most: int
     def frequent(sizes: list[int], inner: int, marks: DataFrame | None) -> DataFrame:
         shared = None if marks is None else docs.sparkSession.sparkContext.broadcast(_bitmap(marks))  # of fixed size
         runs = plain.mapInArrow(lambda b: _counted(b, sizes, inner, shared and shared.value), COUNTS)
-        # Any occurrence will do; both firsts come from the same row.
-        total = runs.groupBy("fp", "second", "size").agg(F.sum("count").alias("count"), F.first("doc").alias("doc"), F.first("at").alias("at"))
+        # The tasks have added up their runs, so rows are dealt before Spark adds them up too, which saves a large hash
+        # table on either side. Any occurrence will do; both firsts come from the same row.
+        total = runs.repartition("fp").groupBy("fp", "second", "size").agg(F.sum("count").alias("count"), F.first("doc").alias("doc"), F.first("at").alias("at"))
         return stored(total.where((F.col("count") >= least) | (F.col("size") == 0)), "phrases")
 
     single = frequent([1], 1, None)
