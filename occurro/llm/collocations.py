@@ -28,6 +28,8 @@ LONGEST = 4
 SLOT_BITS = 26
 # Runs that a task adds up before it passes them on, and rows that it passes on at a time.
 PENDING_RUNS, PASSED_ROWS = 1_000_000, 50_000
+# Parts in which each language's phrases are ranked first.
+SHARES = 64
 COUNTS = "fp bigint, second int, size int, count bigint, doc bigint, at int"
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -217,8 +219,11 @@ def collocations(docs: DataFrame, least: int = 30, covered: int = 80, most: int
     best = (phrases.join(held, ["fp", "second"], "left").where(F.col("within").isNull() | (100 * F.col("within") < covered * F.col("a")))
             .withColumn("whole", F.struct("fp", "second")).join(by_cut, "whole").withColumn("weakest", weakest)
             .withColumn("phrase", F.col("phrase").cast("string")).select("lang", "phrase", "a", "weakest.l", "weakest.r", "weakest.score"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = best.withColumn("rank", F.row_number().over(order).cast("long"))
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    if most is not None:  # a language's first phrases are among the first of each of its shares
+        share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).orderBy(*order)
+        best = best.withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= most)
+    ranked = best.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
     ranked = ranked if most is None else ranked.where(F.col("rank") <= most)
     return (ranked.withColumn("lang_code", lang_code).join(totals, "lang_code")
-            .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+            .select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score"))

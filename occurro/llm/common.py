@@ -8,7 +8,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from occurro.session import work_folder
 
@@ -30,6 +31,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def joined(rows: DataFrame, table: DataFrame, key: str, common: Column) -> DataFrame:
+    """``rows`` with the columns of ``table``, whose keys are unique, when a few keys hold very many rows.
+
+    ``common`` marks those keys in ``table``. The caller bounds their number, so that
+    they can be sent to every task; only the other rows are shuffled.
+    """
+    few = F.broadcast(table.where(common))
+    return rows.join(few, key).unionByName(rows.join(few.select(key), key, "left_anti").join(table.where(~common), key))
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches holding about ``limit`` bytes of ``column`` each."""

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from occurro.llm.common import _mixed, stored
+from occurro.llm.common import _mixed, joined, stored
 
 # A name has two independent 64-bit halves; these constants start them.
 ROOT = np.array([0x243F6A8885A308D3, 0x13198A2E03707344], np.uint64)
@@ -155,14 +155,11 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_parents(nodes: DataFrame) -> DataFrame:
-    """Adds parent_conv_id. The few nodes with very many children go to every task, all others are joined by name."""
+    """Adds parent_conv_id, which the root lacks."""
     limit = max(MANY_CHILDREN, nodes.count() // MANY_PART)
-    parents = nodes.select(F.col("name").alias("upper"), F.col("conv_id").alias("parent"), "n_children")
-    many = parents.where(F.col("n_children") > limit).select("upper", F.col("parent").alias("wide_parent"))
-    # Children that have found their parent are spread by their own names.
-    found = nodes.join(F.broadcast(many), "upper", "left").withColumn("upper", F.when(F.col("wide_parent").isNull(), F.col("upper")).otherwise(F.col("name")))
-    return found.join(parents.drop("n_children"), "upper", "left").withColumn(
-        "parent_conv_id", F.when(F.col("depth") > 0, F.coalesce("wide_parent", "parent")))
+    parents = nodes.select(F.col("name").alias("upper"), F.col("conv_id").alias("parent_conv_id"), F.col("n_children").alias("rows"))
+    return joined(nodes, parents, "upper", F.col("rows") > limit).withColumn(
+        "parent_conv_id", F.when(F.col("depth") > 0, F.col("parent_conv_id")))
 
 
 def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, conv_col: str = "conv_id", turn_col: str = "turn",

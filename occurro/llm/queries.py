@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from occurro.llm import (byte_bpe, collocations, exact_dedup, line_dedup, packing, quality_crf, quality_rules,
+from occurro.llm import (byte_bpe, collocations, embedding_dedup, exact_dedup, line_dedup, packing, quality_crf, quality_rules,
                          simhash_dedup, substring_dedup, toxicity)
 from occurro.llm.common import stored
 
@@ -90,3 +90,8 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def phrases_that_hold_together(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of two to four words in every language, with the counts behind them."""
     return collocations.collocations(_table(spark, sf_dir, "documents"), most=2000)
+
+
+def near_identical_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links between embeddings with a cosine of 0.9 or more, and the vector that stays of each linked group."""
+    return embedding_dedup.near_vectors(_table(spark, sf_dir, "embeddings"), least=0.9)
