@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from occurro.operators import history
-from occurro.sources import files, tables
+from occurro.session import work_folder
+from occurro.sources import files, places, tables
 
 
 def record_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +69,14 @@ def shared_occurrence_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pair of sources and column, how many shared records agree, differ or are filled by one only."""
     return history.source_disagreements(tables.occurrences(spark, data_dir))
+
+
+def history_by_place(spark: SparkSession, data_dir: str, out: str | None = None, files: int = 64) -> DataFrame:
+    """Store the georeferenced history by location in at most ``files`` files, and return its rows with their file.
+
+    `places.read_by_place` answers questions about an area from the stored table.
+    """
+    out = out or work_folder(spark, "history-by-place")
+    places.write_by_place(tables.occurrences(spark, data_dir), out, files)
+    name = F.concat_ws("/", places.TILE, F.col("_metadata.file_name"))
+    return places.read_by_place(spark, out).select("gbifID", "date", "source", "lat", "lng", name.alias("file"))
