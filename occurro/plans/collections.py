@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from occurro.operators import collections as coll
 from occurro.operators import occurrences as occ
 from occurro.session import work_folder
-from occurro.sources import tables
+from occurro.sources import files, tables
 
 # Parameters used when a job is run without its own: vertebrates and plants
 # over most of the globe.
@@ -57,7 +57,8 @@ def invalid_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_event_intervals(spark: SparkSession, data_dir: str, valid_out: str, quarantine_out: str,
                           fmt: str = "parquet") -> tuple[int, int]:
     """Write valid event intervals and quarantined rows to separate tables."""
-    df = occ.with_event_interval(tables.occurrences(spark, data_dir))
+    # Dates are parsed once; both tables are filled from the stored rows.
+    df = files.stored_result(spark, occ.with_event_interval(tables.occurrences(spark, data_dir)).select(*EVENT_COLUMNS), "parsed-events")
     df.where(F.col("start").isNotNull()).select(*EVENT_COLUMNS).write.format(fmt).save(valid_out)
     (df.where(F.col("start").isNull()).select("gbifID", "date", "source", "eventDate")
        .write.format(fmt).save(quarantine_out))
