@@ -1,198 +1,254 @@
 """Toxicity by the nearest labelled examples under TF-IDF cosine.
 
-Labelled texts are kept as sparse vectors over the terms that tell the labels
-apart: words and the beginnings of words, which inflected forms share. An inverted index lists, for each word, the examples in blocks with the
-largest weight in each block. A query adds these up to a bound for every block
-and scores blocks from the highest bound down, until no other can hold a nearer
-example, so the neighbours found are exact. Their votes, weighted by
-similarity, give the score, and their ids are the evidence.
+Labelled texts are kept as sparse vectors over all their terms: words and the
+beginnings of words, which inflected forms share. A term weighs its TF-IDF times
+how strongly it goes with a label, so that topic and style count little and the
+rare words of a small language still count.
+
+An inverted index lists the examples of every term. Long lists are laid out in
+blocks of examples with the largest weight of each block. A query adds up its short
+lists, bounds what the long ones can add to a block, and finishes blocks from the
+highest bound down until no other can hold a nearer example, so the neighbours found
+are exact. Their votes, weighted by similarity, give the score, and their ids are
+the evidence.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import chain
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from occurro.llm.common import chunks, texts
+from occurro.llm.common import _BYTE_CODES, WORD_BASE, chunks, span_hashes, texts
 
-# At most so many labelled texts are examples, chosen by a hash of their id, and so many terms are compared.
-LABELLED_ROWS, MOST_TERMS = 10_000, 1000
-# A term is compared when its presence explains at least this part of the label's variance (the squared phi coefficient).
-LEAST_LINK = 0.05
+# At most so many labelled texts are examples, chosen by a hash of their id.
+LABELLED_ROWS = 4_000
 NEIGHBOURS, BLOCK = 15, 64
+# A list is long when it holds more than one in so many examples.
+LONG_PART = 32
+# Texts compared with a block at a time.
+BATCH = 128
 # Weight of the overall rate among the votes.
 PRIOR = 0.5
+# Bytes in a word's beginnings.
 BEGINNINGS = (4, 5, 6)
-_WORD = re.compile(r"\w+")
-
-
-def words(text: bytes) -> list[str]:
-    return _WORD.findall(text.decode("utf-8", "replace").lower())
-
-
-def terms_of(word: str) -> list[str]:
-    """The word itself and its beginnings, marked by a star."""
-    return [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) >= n)]
-
-
-class TermCounter(dict):
-    """Counts compared terms in texts, and remembers which terms a word holds."""
-
-    def __init__(self, terms: dict[str, int], limit: int = 500_000):
-        super().__init__()
-        self.terms, self.limit = terms, limit
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= self.limit:
-            self.clear()
-        found = tuple(self.terms[t] for t in terms_of(word) if t in self.terms)
-        self[word] = found
-        return found
-
-    def __call__(self, text: bytes) -> Counter:
-        return Counter(chain.from_iterable(filter(None, map(self.__getitem__, words(text)))))
+# Bytes of text whose terms are looked up at a time.
+CHUNK = 500_000
+# Words are runs of ASCII letters, digits and underscores, and of bytes beyond ASCII.
+_IN_WORD = np.array([x > 127 or x == 95 or chr(x).isalnum() for x in range(256)])
+_BEGINNING = np.uint64(0xD6E8FEB86659FD93)
+
+
+def term_codes(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(text, code) for every word of the texts, in lower case, and for its beginnings."""
+    lower = [x.decode("utf-8", "replace").lower().encode() for x in documents]
+    data = np.frombuffer(b"\n".join([*lower, b""]), np.uint8)
+    edges = np.flatnonzero(np.diff(_IN_WORD[data], prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    text = np.repeat(np.arange(len(lower)), np.diff(np.searchsorted(starts, np.cumsum([0, *(len(x) + 1 for x in lower)]))))
+    spans = [(text, starts, ends)]
+    for size in BEGINNINGS:
+        at = np.flatnonzero(ends - starts >= size)
+        spans.append((text[at], starts[at], starts[at] + size))
+    text, starts, ends = map(np.concatenate, zip(*spans))
+    codes = span_hashes(_BYTE_CODES[data], starts, ends, WORD_BASE)
+    codes[len(spans[0][0]):] ^= _BEGINNING
+    return text, codes
+
+
+class Terms:
+    """Known terms by their codes, in ascending order. Counts them in texts."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = codes
+        # The last bits of a code lead to its number; where several codes share them, to the last one's.
+        self.slots = np.full(1 << 22, -1, np.int32)
+        last = codes & np.uint64(len(self.slots) - 1)
+        self.slots[last] = np.arange(len(codes))
+        self.hidden = np.zeros(len(codes), bool)
+        self.hidden[self.slots[last[self.slots[last] != np.arange(len(codes))]]] = True
+
+    def counts(self, documents: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, term number, occurrences), in ascending order."""
+        text, codes = term_codes(documents)
+        numbers = self.slots[codes & np.uint64(len(self.slots) - 1)].astype(np.int64)
+        at = np.flatnonzero(numbers >= 0)
+        text, codes, numbers = text[at], codes[at], numbers[at]
+        same = self.codes[numbers] == codes
+        other = np.flatnonzero(~same & self.hidden[numbers])
+        numbers[other] = np.minimum(np.searchsorted(self.codes, codes[other]), len(self.codes) - 1)
+        same[other] = self.codes[numbers[other]] == codes[other]
+        at = np.flatnonzero(same)
+        keys = np.sort(text[at] * len(self.codes) + numbers[at])
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        return *np.divmod(keys[first], max(1, len(self.codes))), np.diff(first, append=len(keys))
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as unit vectors over the compared terms."""
+    """Labelled examples as unit vectors, listed by term."""
 
-    terms: dict[str, int]
-    idf: np.ndarray
+    terms: Terms
+    scale: np.ndarray  # each term's weight before its count in a text
     ids: np.ndarray
     labels: np.ndarray
-    weights: np.ndarray  # a row for each term, a column for each example
+    starts: np.ndarray  # of each term's short list; the last is the end
+    examples: np.ndarray
+    weights: np.ndarray
+    rows: np.ndarray  # each term's row among the long lists, or -1
+    blocks: np.ndarray  # block, row, example in the block
+    tops: np.ndarray  # row, block: the largest weight there
     rate: float  # of positive labels among all examples
-    empty_rate: float  # and among those without any of the terms
-    known: dict = field(default_factory=dict, repr=False)
-
-    def __post_init__(self):
-        blocks = -(-len(self.ids) // BLOCK)
-        padded = np.zeros((len(self.weights), blocks * BLOCK), np.float32)
-        padded[:, :len(self.ids)] = self.weights
-        self.weights, self.counts = padded, TermCounter(self.terms)
-        self.tops = padded.reshape(len(padded), blocks, BLOCK).max(2)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the nearest examples; equally near ones by position."""
-        bounds = weights @ self.tops[terms]
-        found, near = np.zeros(0, int), np.zeros(0, np.float32)
-        for block in np.argsort(-bounds, kind="stable"):
-            least = near[-1] if len(near) == NEIGHBOURS else 0
-            if bounds[block] <= 0 or bounds[block] < least * (1 - 1e-6):
-                break
-            at = slice(block * BLOCK, (block + 1) * BLOCK)
-            cosines = weights @ self.weights[terms, at]
-            hit = np.flatnonzero(cosines > 0)
-            found, near = np.append(found, block * BLOCK + hit), np.append(near, cosines[hit])
-            order = np.lexsort((found, -near))[:NEIGHBOURS]
-            found, near = found[order], near[order]
-        return found, near
-
-    def score(self, text: bytes) -> tuple[float, list[int]]:
-        """The text's score and the ids of the examples behind it."""
-        key = tuple(sorted(self.counts(text).items()))
-        if key not in self.known:
-            if not key:
-                return self.empty_rate, []
-            if len(self.known) >= 100_000:
-                self.known.clear()
-            terms, n = (np.array(x) for x in zip(*key))
-            weights = (1 + np.log(n)) * self.idf[terms]
-            found, near = self.nearest(terms, (weights / np.linalg.norm(weights)).astype(np.float32))
-            votes = float((near * self.labels[found]).sum()) + PRIOR * self.rate
-            self.known[key] = votes / (float(near.sum()) + PRIOR), self.ids[found].tolist()
-        return self.known[key]
-
-
-def _telling(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in chunks(rows):
-        label = batch.column(0).to_pylist()
-        seen = Counter((w, y) for y, text in zip(label, texts(batch)) for w in set(chain.from_iterable(map(terms_of, set(words(text))))))
-        if seen:
-            word, y = zip(*seen)
-            yield pa.RecordBatch.from_arrays([pa.array(word, pa.string()), pa.array(y, pa.int32()),
-                                              pa.array(seen.values(), pa.int64())], names=["word", "label", "texts"])
+    empty_rate: float  # and among those without terms
+
+    @classmethod
+    def of(cls, terms: Terms, scale: np.ndarray, ids: np.ndarray, labels: np.ndarray, example: np.ndarray,
+           term: np.ndarray, count: np.ndarray) -> ExampleIndex:
+        """Index of the examples from their (example, term, count) entries."""
+        weight = (1 + np.log(count)) * scale[term]
+        weight /= np.sqrt(np.bincount(example, weight * weight, len(ids)))[example]
+        # Examples with the same label and the same weightiest term share blocks, which makes bounds tight.
+        order = np.lexsort((-weight, example))
+        first = order[np.diff(example[order], prepend=-1) > 0]
+        leading = np.full(len(ids), -1)
+        leading[example[first]] = term[first]
+        rate, empty = float(labels.mean()) if len(ids) else 0.0, labels[leading < 0]
+        place = np.lexsort((ids, leading, labels))
+        example = np.argsort(place)[example]
+        size = np.bincount(term, minlength=len(scale))
+        width = -(-len(ids) // BLOCK)
+        long = size > len(ids) / LONG_PART
+        rows = np.where(long, np.cumsum(long) - 1, -1)
+        full = np.zeros((width, int(long.sum()), BLOCK), np.float32)
+        at = long[term]
+        full[example[at] // BLOCK, rows[term[at]], example[at] % BLOCK] = weight[at]
+        rest = np.flatnonzero(~at)
+        rest = rest[np.argsort(term[rest], kind="stable")]
+        return cls(terms, scale, ids[place], labels[place], np.concatenate([[0], np.cumsum(np.where(long, 0, size))]),
+                   example[rest].astype(np.int32), weight[rest].astype(np.float32), rows, full, np.ascontiguousarray(full.max(2).T),
+                   rate, (float(empty.sum()) + PRIOR * rate) / (len(empty) + PRIOR))
+
+    def nearest(self, text: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and cosines of the nearest examples of ``size`` texts, from their (text, term, weight) entries."""
+        width = len(self.blocks)
+        near = np.empty((size, width * BLOCK), np.float32)
+        ends = np.searchsorted(text, np.arange(size + 1))
+        begins, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+        for i, at in enumerate(map(slice, ends, ends[1:])):
+            many = sizes[at]
+            listed = np.repeat(begins[at] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            near[i] = np.bincount(self.examples[listed], self.weights[listed] * np.repeat(weights[at], many), near.shape[1])
+        near = near.reshape(size, width, BLOCK)
+        queries = np.zeros((size, self.blocks.shape[1]), np.float32)
+        at = self.rows[terms] >= 0
+        queries[text[at], self.rows[terms[at]]] = weights[at]
+        bounds = near.max(2) + queries @ self.tops
+        least = np.zeros(size, np.float32)
+        order = np.argsort(-bounds.sum(0), kind="stable")
+        for i, block in enumerate(order):
+            if i in (width // 8, width // 2) and i * BLOCK > NEIGHBOURS:  # what the finished blocks hold already
+                done = near[:, order[:i]].reshape(size, -1)
+                least = np.partition(done, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS] * np.float32(1 - 1e-4)
+            open_texts = np.flatnonzero(bounds[:, block] >= least)
+            near[open_texts, block] += queries[open_texts] @ self.blocks[block]
+        near = near.reshape(size, -1)
+        found = np.argpartition(-near, NEIGHBOURS - 1, axis=1)[:, :NEIGHBOURS]
+        near = np.take_along_axis(near, found, 1)
+        order = np.lexsort((found, -near))
+        return np.take_along_axis(found, order, 1), np.take_along_axis(near, order, 1)
+
+    def scores(self, documents: list[bytes]) -> Iterator[tuple[float, list[int]]]:
+        """Each text's score and the ids of the examples behind it."""
+        text, terms, counts = self.terms.counts(documents)
+        weights = (1 + np.log(counts)) * self.scale[terms]
+        weights /= np.sqrt(np.bincount(text, weights * weights, len(documents)))[text]
+        known = np.bincount(text, minlength=len(documents)) > 0
+        for start in range(0, len(documents), BATCH):
+            size = min(BATCH, len(documents) - start)
+            at = slice(*np.searchsorted(text, (start, start + size)))
+            if at.start == at.stop:
+                yield from [(self.empty_rate, [])] * size
+                continue
+            for has_terms, found, near in zip(known[start:start + size], *self.nearest(text[at] - start, terms[at], weights[at], size)):
+                found, near = found[near > 0], near[near > 0].astype(float)
+                votes = float(near @ self.labels[found]) + PRIOR * self.rate
+                yield (votes / (float(near.sum()) + PRIOR), self.ids[found].tolist()) if has_terms else (self.empty_rate, [])
+
+
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches, limit=CHUNK):
+        documents = texts(batch)
+        terms = Terms(np.unique(term_codes(documents)[1]))
+        text, term, count = terms.counts(documents)
+        ends = pa.array(np.searchsorted(text, np.arange(len(documents) + 1)), pa.int32())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.ListArray.from_arrays(ends, pa.array(terms.codes[term].view(np.int64))),
+             pa.ListArray.from_arrays(ends, pa.array(count, pa.int32()))], names=["id", "label", "terms", "counts"])
+
+
+def _link(with_term: np.ndarray, positive: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The phi coefficient of every term's presence with the label, without its sign."""
+    total, ones = float(len(labels)), float(labels.sum())
+    gap = positive * total - with_term * ones
+    return np.abs(gap) / np.sqrt(np.maximum(1, with_term * (total - with_term) * ones * (total - ones)))
 
 
 def learned_index(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id",
                   text_col: str = "text", most_rows: int = LABELLED_ROWS) -> ExampleIndex:
     """Index of at most ``most_rows`` labelled texts; term frequencies are counted over all ``docs``.
 
-    Without labels every text scores 0.
+    Labels of null ids, and null labels, are not used. Rows that share a labelled id are
+    all examples. Without labels every text scores 0.
     """
     chosen = (labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
               .orderBy(F.xxhash64("id"), "id").limit(most_rows))
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    # Equal texts are one example, so that a text copied many times does not make its words telling.
+    # Equal texts are one example, so that a text copied many times does not fill the neighbourhood.
     examples = (plain.join(F.broadcast(chosen), "id").groupBy(F.coalesce("text", F.lit(b"")).alias("text"))
-                .agg(F.min("id").alias("id"), F.max("label").alias("label")).select("id", "text", "label"))
-    totals = dict.fromkeys((0, 1), 0) | {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
-    n0, n1 = float(totals[0]), float(totals[1])
-    a, b = F.col("with_1"), F.col("with_0")
-    gap = a * (n0 - b) - b * (n1 - a)
-    link = gap * gap / ((a + b) * (n0 + n1 - a - b) * max(1.0, n0 * n1))
-    counted = examples.select("label", "text").mapInArrow(_telling, "word string, label int, texts bigint")
-    chosen_words = (counted.groupBy("word").agg(*(F.sum(F.when(F.col("label") == y, F.col("texts")).otherwise(0)).cast("double")
-                                                  .alias(f"with_{y}") for y in (0, 1)))
-                    .where((a + b > 2) & (a + b < n0 + n1)).withColumn("link", link).where(F.col("link") > LEAST_LINK)
-                    .orderBy(F.desc("link"), "word").limit(MOST_TERMS))
-    terms = {r["word"]: i for i, r in enumerate(chosen_words.collect())}
+                .agg(F.min("id").cast("long").alias("id"), F.max("label").alias("label")).select("id", "label", "text"))
+    found = examples.mapInArrow(_coded, "id bigint, label int, terms array<bigint>, counts array<int>").toArrow()
+    found = found.sort_by([("id", "ascending"), ("label", "ascending")]).combine_chunks()
+    ids, label = found["id"].to_numpy(), found["label"].to_numpy().astype(np.float64)
+    example = np.repeat(np.arange(len(ids)), pc.list_value_length(found["terms"]).to_numpy())
+    codes, term = np.unique(pc.list_flatten(found["terms"]).to_numpy().view(np.uint64), return_inverse=True)
+    count = pc.list_flatten(found["counts"]).to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(codes)  # the terms of most_rows texts
 
     def frequencies(batches):
-        total, found, counts = 0, Counter(), TermCounter(terms)
-        for batch in chunks(batches):
+        total, terms = 0, Terms(shared.value)
+        spread = np.zeros(len(terms.codes), np.int64)
+        for batch in chunks(batches, limit=CHUNK):
             total += batch.num_rows
-            for text in texts(batch):
-                found.update(counts(text).keys())
-        yield pa.RecordBatch.from_arrays([pa.array([-1, *found], pa.int32()),
-                                          pa.array([total, *found.values()], pa.int64())], names=["term", "texts"])
-
-    spread = {r["term"]: r["texts"] for r in plain.select("id", "text").mapInArrow(frequencies, "term int, texts bigint")
-              .groupBy("term").agg(F.sum("texts").alias("texts")).collect()}
-    idf = np.array([np.log(1 + spread.get(-1, 0) / (1 + spread.get(i, 0))) for i in range(len(terms))])
-
-    def vectors(batches):
-        counts = TermCounter(terms)
-        for batch in chunks(batches):
-            rows = list(map(counts, texts(batch)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array([list(r) for r in rows], pa.list_(pa.int32())),
-                 pa.array([list(r.values()) for r in rows], pa.list_(pa.int32()))], names=["id", "label", "terms", "counts"])
-
-    rows = sorted(examples.select(F.col("id").cast("long"), "text", "label")
-                  .mapInArrow(vectors, "id bigint, label int, terms array<int>, counts array<int>").collect(),
-                  key=lambda r: (sorted(r["terms"]), r["id"]))  # like vectors share blocks, which makes bounds tight
-    full = [r for r in rows if r["terms"]]
-    weights = np.zeros((len(terms), len(full)), np.float32)
-    for i, r in enumerate(full):
-        w = (1 + np.log(r["counts"])) * idf[r["terms"]]
-        weights[r["terms"], i] = w / np.linalg.norm(w)
-    empty = [r["label"] for r in rows if not r["terms"]]
-    rate = sum(r["label"] for r in rows) / max(1, len(rows))
-    return ExampleIndex(terms, idf, np.array([r["id"] for r in full], np.int64), np.array([r["label"] for r in full], np.float32),
-                        weights, rate, (sum(empty) + PRIOR * rate) / (len(empty) + PRIOR))
+            spread += np.bincount(terms.counts(texts(batch))[1], minlength=len(spread))
+        some = np.flatnonzero(spread)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(some, -1), pa.int32()), pa.array(np.append(spread[some], total), pa.int64())],
+                                         names=["term", "texts"])
+
+    everywhere = plain.select("text").mapInArrow(frequencies, "term int, texts bigint").groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
+    spread = np.zeros(len(codes) + 1)
+    spread[everywhere["term"].to_numpy()] = everywhere["texts"].to_numpy()  # -1, the number of texts, comes last
+    link = _link(np.bincount(term, minlength=len(codes)), np.bincount(term, label[example], len(codes)), label)
+    # The smallest addition keeps terms that are spread evenly.
+    scale = np.log(1 + spread[-1] / (1 + spread[:-1])) * (link + 1 / max(1, len(ids)))
+    return ExampleIndex.of(Terms(codes), scale, ids, label, example, term, count)
 
 
 def toxicity_scores(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, score, examples): the weighted vote of each whole text's nearest examples, and their ids.
 
-    A text without any compared term, such as a null or empty one, scores as the examples without them do.
+    A text without any term of the examples, such as a null or empty one, scores as the
+    examples without terms do. Every row is scored on its own, also when ids are null or repeat.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)  # bounded by LABELLED_ROWS * MOST_TERMS
+    shared = docs.sparkSession.sparkContext.broadcast(index)  # bounded by the examples' number and length
 
     def run(batches):
-        score = shared.value.score
-        for batch in chunks(batches):
-            scores, found = zip(*map(score, texts(batch)))
+        for batch in chunks(batches, limit=CHUNK):
+            scores, found = zip(*shared.value.scores(texts(batch)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()),
                                               pa.array(found, pa.list_(pa.int64()))], names=["id", "score", "examples"])
 

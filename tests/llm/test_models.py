@@ -1,9 +1,11 @@
 """Quality, toxicity, tokens, packing and licences on small texts made up for the tests."""
 
 import base64
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -103,12 +105,46 @@ def test_toxicity_of_held_out_texts(spark, corpus):
     scores = {r["doc_id"]: r for r in toxicity.toxicity_scores(docs, index).collect()}
     assert np.mean([(scores[i]["score"] >= 0.5) == t for i, *_, t in corpus if i % 3 == 0]) > 0.95
     assert scores[900]["score"] < 0.5 and scores[0]["examples"]
-    r = np.random.default_rng(0)
-    for _ in range(50):  # blocks that are passed over hold no nearer example
-        terms = np.sort(r.choice(len(index.terms), min(3, len(index.terms)), replace=False))
-        weights = r.random(len(terms)).astype(np.float32)
-        cosines = weights @ index.weights[terms]
-        assert np.allclose(index.nearest(terms, weights)[1], np.sort(cosines[cosines > 0])[::-1][:toxicity.NEIGHBOURS], atol=1e-5)
+
+
+def test_nearest_examples_are_those_of_a_plain_cosine(spark, corpus):
+    docs = spark.createDataFrame([(i, t) for i, t, *_ in corpus], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, t) for i, *_, t in corpus if i % 3], "doc_id bigint, toxic int")
+    index = toxicity.learned_index(docs, labels)
+
+    def counted(text):
+        words = re.findall(r"\w+", text.lower())
+        return Counter(words + [w[:n] + "*" for w in words for n in toxicity.BEGINNINGS if len(w) >= n])
+
+    def vector(text):
+        counts = {t: n for t, n in counted(text).items() if t in scale}
+        weights = {t: (1 + math.log(n)) * scale[t] for t, n in counts.items()}
+        length = math.sqrt(sum(w * w for w in weights.values()))
+        return {t: w / length for t, w in weights.items()}
+
+    # The same weights, worked out term by term.
+    examples = [(i, counted(t), y) for i, t, _, y in corpus if i % 3]
+    everywhere = Counter(t for _, text, *_ in corpus for t in counted(text))
+    ones, total, scale = sum(y for *_, y in examples), len(examples), {}
+    for term in {t for _, counts, _ in examples for t in counts}:
+        has = [term in counts for _, counts, _ in examples]
+        link = abs(np.corrcoef(has, [y for *_, y in examples])[0, 1]) if 0 < sum(has) < total else 0
+        scale[term] = math.log(1 + len(corpus) / (1 + everywhere[term])) * (link + 1 / total)
+    assert len(scale) == len(index.scale) and 0 < ones < total
+    vectors = {i: vector(t) for i, t, *_ in corpus}
+    texts = [(i, t) for i, t, *_ in corpus if i % 3 == 0]
+    for (i, _), (score, found) in zip(texts, index.scores([t.encode() for _, t in texts])):
+        cosines = {j: sum(w * vectors[j].get(t, 0) for t, w in vectors[i].items()) for j, *_ in examples}
+        nearest = sorted(cosines.values(), reverse=True)[:toxicity.NEIGHBOURS]
+        assert np.allclose([cosines[j] for j in found], nearest, atol=1e-4)
+
+
+def test_toxicity_without_rows_labels_or_terms(spark):
+    docs = spark.createDataFrame([(1, None), (None, ""), (1, "so it is"), (2, "?!"), (None, "x " * 1_500_000)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(1, 0), (2, None), (None, 1)], "doc_id bigint, toxic int")
+    for some_docs, some_labels in [(docs, labels), (docs, labels.limit(0)), (docs.limit(0), labels)]:
+        index = toxicity.learned_index(some_docs, some_labels)
+        assert [r["score"] for r in toxicity.toxicity_scores(docs, index).collect()] == [0] * 5
 
 
 def test_licences_of_a_tree(spark):
