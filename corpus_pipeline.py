@@ -42,11 +42,11 @@ def _with_text(docs: DataFrame, edited: DataFrame) -> DataFrame:
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents whose toxicity is one half or more."""
+    docs = _keyed(docs)
     index = toxicity.learned_index(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    # Whole rows go through the scoring, so keys need not be stored before.
-    keyed = docs if KEY in docs.columns else _with_key(docs)
-    rows = keyed.select(F.struct(*keyed.columns).alias("row"), "text")
-    return toxicity.toxicity_scores(rows, index, id_col="row").where("score < 0.5").select("row.*")
+    scores = toxicity.toxicity_scores(docs, index, id_col=KEY)
+    toxic = stored(scores.where("score >= 0.5").select(KEY), "toxic")
+    return docs.join(toxic, KEY, "left_anti").select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,10 +69,11 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every token of the documents in sequences of 2048 tokens."""
+    """Places every token of the documents in sequences of 2048 tokens; pieces carry their row's key."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = packing.token_pieces(docs, ranks)
-    return packing.pack(stored(pieces.select("doc_id", "start", "length", "doc_tokens", F.crc32("ids").alias("ids_crc32")), "pieces"))
+    rows = _keyed(docs).select(F.struct("doc_id", KEY).alias("row"), "text")
+    pieces = packing.token_pieces(rows, ranks, id_col="row")
+    return packing.pack(stored(pieces.select("row.*", "start", "length", "doc_tokens", F.crc32("ids").alias("ids_crc32")), "pieces"), id_col=KEY)
 
 
 STAGES = [
