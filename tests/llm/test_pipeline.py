@@ -22,3 +22,6 @@ def test_rows_with_null_and_repeated_ids(spark, scratch):
     got = docs.collect()
     assert sorted(((x["doc_id"] or -1, x["text"]) for x in got)) == sorted((i or -1, t) for i, t in want)
     assert all(x["n_chars"] == len(x["text"]) for x in got)
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, scratch).groupBy("row_key", "doc_id").agg({"length": "sum", "doc_tokens": "max"}).collect()
+    assert sorted((x["row_key"], x["doc_id"] or -1) for x in pieces) == sorted((x["row_key"], x["doc_id"] or -1) for x in got)
+    assert all(x["sum(length)"] == x["max(doc_tokens)"] for x in pieces)
