@@ -105,12 +105,18 @@ class ExampleIndex:
     tops: np.ndarray  # row, block: the largest weight there
     rate: float  # of positive labels among all examples
     empty_rate: float  # and among those without terms
+    given: tuple  # what the index is made of
+
+    def __reduce__(self):
+        """Tasks receive the plain entries, a small part of the index's size, and lay out the lists themselves."""
+        return _laid_out, self.given
 
     @classmethod
     def of(cls, terms: Terms, scale: np.ndarray, ids: np.ndarray, labels: np.ndarray, example: np.ndarray,
            term: np.ndarray, count: np.ndarray) -> ExampleIndex:
         """Index of the examples from their (example, term, count) entries."""
-        weight = (1 + np.log(count)) * scale[term]
+        given = terms.codes, scale, ids, labels, *(x.astype(np.min_scalar_type(int(x.max(initial=0)))) for x in (example, term, count))
+        weight = (1 + np.log(count.astype(float))) * scale[term]
         weight /= np.sqrt(np.bincount(example, weight * weight, len(ids)))[example]
         # Examples with the same label and the same weightiest term share blocks, which makes bounds tight.
         order = np.lexsort((-weight, example))
@@ -131,7 +137,7 @@ class ExampleIndex:
         rest = rest[np.argsort(term[rest], kind="stable")]
         return cls(terms, scale, ids[place], labels[place], np.concatenate([[0], np.cumsum(np.where(long, 0, size))]),
                    example[rest].astype(np.int32), weight[rest].astype(np.float32), rows, full, np.ascontiguousarray(full.max(2).T),
-                   rate, (float(empty.sum()) + PRIOR * rate) / (len(empty) + PRIOR))
+                   rate, (float(empty.sum()) + PRIOR * rate) / (len(empty) + PRIOR), given)
 
     def nearest(self, text: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the nearest examples of ``size`` texts, from their (text, term, weight) entries."""
@@ -180,6 +186,10 @@ class ExampleIndex:
                 yield (votes / (float(near.sum()) + PRIOR), self.ids[found].tolist()) if has_terms else (self.empty_rate, [])
 
 
+def _laid_out(codes: np.ndarray, *entries: np.ndarray) -> ExampleIndex:
+    return ExampleIndex.of(Terms(codes), *entries)
+
+
 def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches, limit=CHUNK):
         documents = texts(batch)
