@@ -1,9 +1,11 @@
 """Licences of files, from their notices and from licence files above them.
 
-Every line that reads like a notice, and every licence file as a whole, is
-compared with licence templates by the cosine of sparse TF-IDF vectors. A file
-without a notice of its own takes the licence of the nearest folder above it
-that has a licence file. Built-in expressions only.
+Every line that reads like a notice, and the heading and whole text of every
+licence file, is compared with licence templates by the cosine of sparse TF-IDF
+vectors. What a licence file is headed with counts before its text, and its text
+before single lines, since licences mention each other. A file without a notice of
+its own takes the licence of the nearest folder above it that has a licence file.
+Built-in expressions only.
 """
 
 from __future__ import annotations
@@ -60,12 +62,36 @@ TEMPLATES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
     *((f"CC-{short}-{version}", text) for short, name in _COMMONS.items() for version, reach in _COMMONS_VERSIONS.items()
       for text in (f"Licensed under CC {short} {version}",
-                   f"This work is licensed under a Creative Commons {name} {version} {reach} License")),
+                   f"This work is licensed under a Creative Commons {name} {version} {reach} License",
+                   f"Creative Commons Legal Code {name} {version} {reach}")),
+    # What licence texts are headed with.
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("Artistic-1.0", "The Artistic License"),
+    ("Artistic-2.0", "The Artistic License 2.0"),
+    ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("GPL-1.0", "GNU General Public License Version 1, February 1989"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("ISC", "ISC License"),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("MIT", "The MIT License (MIT)"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
 ]
 # Words of which a notice has one at least, in any case.
 NOTICE = r"(?i)licen[cs]|copyright|permission|redistribut"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 LEAST_COSINE = 0.6
+PARAGRAPH_END = r"\n\s*\n"
 
 
 def _terms(text: str | Column) -> Column:
@@ -85,7 +111,8 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
                   path_col: str = "path", text_col: str = "text") -> DataFrame:
     """(path, licence, score, found_in): each path's licence, its cosine, and the file it was found in.
 
-    Of equally near templates the first by name counts. Files without a licence
+    A licence file is known by its first paragraph or first two, else by its whole
+    text, else by its nearest line. Of equally near templates the first by name counts. Files without a licence
     of their own or above them have nulls. Null and empty texts have no notice. Rows
     that repeat a path count as one file; a null path can inherit nothing.
     """
@@ -93,9 +120,14 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     texts = files.select(F.col(path_col).alias("path"), F.col(text_col).cast("string").alias("text"))
     named = F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE)
     lines = texts.where(F.col("text").rlike(NOTICE)).select(
-        "path", F.explode(F.filter(F.split("text", "\n"), lambda x: x.rlike(NOTICE))).alias("text"))
+        "path", F.explode(F.filter(F.split("text", "\n"), lambda x: x.rlike(NOTICE))).alias("text"), F.lit(2).alias("place"))
+    paragraphs = F.split(F.regexp_replace("text", r"^\s+", ""), PARAGRAPH_END, 3)
+    of_files = texts.where(named).select("path", F.inline(F.array(
+        F.struct(F.get(paragraphs, F.lit(0)).alias("text"), F.lit(0).alias("place")),
+        F.struct(F.array_join(F.slice(paragraphs, 1, 2), " ").alias("text"), F.lit(0).alias("place")),
+        F.struct(F.col("text"), F.lit(1).alias("place")))))
     # The same notice stands in many files: each wording is compared once.
-    units = lines.union(texts.where(named).select("path", "text")).where("text IS NOT NULL").withColumn("unit", F.xxhash64("text"))
+    units = lines.union(of_files).where("text IS NOT NULL").withColumn("unit", F.xxhash64("text"))
     model = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(templates)], "template int, licence string, text string")
     wordings = units.groupBy("unit").agg(F.first("text").alias("text"))
     vocabulary = wordings.select("text").union(model.select("text")).select(F.explode(_terms(F.col("text"))).alias("term")).distinct()
@@ -107,7 +139,8 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
             .groupBy("unit", "template", "licence").agg(F.sum(F.col("u.weight") * F.col("t.weight")).alias("score"))
             .where(F.col("score") >= least)
             .groupBy("unit").agg(F.min(F.struct((-F.col("score")).alias("score"), "licence")).alias("best")))
-    own = (units.select("path", "unit").join(near, "unit").groupBy("path").agg(F.min("best").alias("best"))
+    own = (units.select("path", "unit", "place").join(near, "unit")
+           .groupBy("path").agg(F.min_by("best", F.struct("place", "best")).alias("best"))
            .select("path", F.col("best.licence").alias("licence"), (-F.col("best.score")).alias("score")))
     parts = F.split("path", "/")
     folder = F.array_join(F.slice(parts, F.lit(1), F.size(parts) - 1), "/")

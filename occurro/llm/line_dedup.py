@@ -101,6 +101,11 @@ def _alike(a: Column, b: Column, edits: int) -> Column:
     return reduce(Column.__add__, apart) <= 2 * edits
 
 
+def _mark(at: Column, code: Column) -> Column:
+    """A line's position with half of its code, which tells apart the rows that share an id."""
+    return F.shiftleft(code, 32).bitwiseOR(at.cast("long"))
+
+
 def deduplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """(id, text, n_lines, n_removed): the texts without the lines that an earlier line repeats.
@@ -109,8 +114,9 @@ def deduplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, id_c
     text) if they are equal, or if both have ``min_chars`` characters and are
     within ``edits`` edits. Shorter lines are compared exactly, as few edits
     make another word of them. Lines without a visible character stay. A null
-    text stays null with no lines. Rows with a null id stay as they are; rows
-    that repeat an id are edited alike.
+    text stays null with no lines. Rows with a null id stay as they are. Rows
+    that share an id each lose their own repeated lines; where they hold the same line at
+    the same position, all of them keep it or none.
     """
     # A null text has no lines. Lines are never null, so all uses read them alike and share one shuffle.
     lines = (docs.where(F.col(id_col).isNotNull())
@@ -137,7 +143,8 @@ def deduplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, id_c
     first = F.col("a.id") < F.col("b.id")
     first = first | (F.col("a.id") == F.col("b.id")) & (F.col("a.at") < F.col("b.at"))
     other = (F.col("a.id") != F.col("b.id")) | (F.col("a.at") != F.col("b.at"))
-    longer = F.col("a.traits").bitwiseAND(3) != F.col("b.traits").bitwiseAND(3)
+    # Lengths that differ by four or more can look equal, so further edits need both directions.
+    longer = F.col("a.traits").bitwiseAND(3) != F.col("b.traits").bitwiseAND(3) if edits < 4 else F.lit(True)
     # Of two lines of one length, each could find the other; one direction is enough.
     pairs = (filed.alias("a").join(probes.alias("b"), (F.col("a.key") == F.col("b.key")) & other & (longer | first)
                                    & _alike(F.col("a.traits"), F.col("b.traits"), edits))
@@ -145,19 +152,26 @@ def deduplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, id_c
              .distinct())
     one = with_text(pairs, "one").select(F.struct("id", "at").alias("place"), "one", F.col("id_2").alias("id"), F.col("at_2").alias("at"))
     later = (with_text(one, "two").where(_close(F.col("one"), F.col("two"), edits))
-             .select(F.xxhash64(F.when(F.col("place") > F.struct("id", "at"), F.col("one")).otherwise(F.col("two"))).alias("code"))
-             .distinct().withColumn("near", F.lit(True)))
-    marked = (firsts.join(later, "code", "left").where("times > 1 OR near")
-              .select("code", F.col("id").alias("first_id"), F.col("at").alias("first_at"), "near"))
+             .select(F.greatest(F.struct(F.col("place.id").alias("id"), F.col("place.at").alias("at"), F.col("one").alias("line")),
+                                F.struct("id", "at", F.col("two").alias("line"))).alias("later"))
+             .select(F.xxhash64("later.line").alias("code"), F.struct("later.id", "later.at").alias("place"))
+             .distinct())
+    # Where rows share an id, another row's line can stand at the place; only the line that is first there counts.
+    marked = (firsts.alias("f").join(later.alias("l"), (F.col("f.code") == F.col("l.code"))
+                                     & (F.struct("f.id", "f.at") == F.col("l.place")), "left")
+              .select("f.code", F.col("f.id").alias("first_id"), F.col("f.at").alias("first_at"), "times",
+                      F.col("l.code").isNotNull().alias("near")).where("times > 1 OR near").drop("times"))
     removed = (seen.join(marked, "code").where("near OR id <> first_id OR at <> first_at")
-               .groupBy("id").agg(F.collect_set("at").alias("removed")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("removed", F.array().cast("array<int>")))
+               .groupBy("id").agg(F.collect_set(_mark(F.col("at"), F.col("code"))).alias("removed")))
+    stay = F.array_except(F.transform("lines", lambda x, i: _mark(i, F.xxhash64(x))), F.col("removed"))
+    kept = F.when(F.col("removed").isNull(), F.col("lines")).otherwise(
+        F.transform(stay, lambda m: F.get("lines", m.bitwiseAND(0x7FFFFFFF).cast("int"))))
     some = F.size("lines") > 0
-    edited = lines.join(removed, "id", "left").select(
+    edited = lines.join(removed, "id", "left").select("id", "lines", kept.alias("kept")).select(
         F.col("id").alias(id_col),
-        F.when(some, F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")).alias("text"),
+        F.when(some, F.array_join("kept", "\n")).alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
-        F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"))
+        (F.size("lines") - F.size("kept")).cast("long").alias("n_removed"))
     without_id = docs.where(F.col(id_col).isNull()).select(
         id_col, F.col(text_col).cast("string").alias("text"),
         F.coalesce(F.size(F.split(F.col(text_col).cast("string"), "\n")), F.lit(0)).cast("long").alias("n_lines"),

@@ -124,14 +124,15 @@ def distance(a, b):
     return row[-1]
 
 
-def test_lines_within_two_edits(spark):
+@pytest.mark.parametrize("edits", [1, 2, 3, 4, 5])
+def test_lines_within_few_edits(spark, edits):
     r = random.Random(8)
     base = ["".join(r.choice("abcdeñ ") for _ in range(n)) for n in (20, 21, 22, 30, 37, 64)]
     lines = []
     for b in base:
         for _ in range(12):
             x = list(b)
-            for _ in range(r.randint(0, 4)):
+            for _ in range(r.randint(0, edits + 2)):
                 at = r.randrange(len(x))
                 x[at:at + r.randint(0, 1)] = r.choice(["", "x", "é", "a"])
             lines.append("".join(x))
@@ -141,16 +142,24 @@ def test_lines_within_two_edits(spark):
     for i, t in rows[:-3]:
         kept = []
         for x in t.split("\n"):
-            if not x or not any(x == y or min(len(x), len(y)) >= 20 and distance(x, y) <= 2 for y in seen):
+            if not x or not any(x == y or min(len(x), len(y)) >= 20 and distance(x, y) <= edits for y in seen):
                 kept.append(x)
             seen += [x] if x else []
         want[i] = "\n".join(kept)
     want |= {90: None, 91: "", None: "short"}
-    got = line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    got = line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id bigint, text string"), edits).collect()
     assert {r["doc_id"]: r["text"] for r in got} == want
     assert line_dedup.deduplicate_lines(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
 
+def test_rows_that_share_an_id_lose_only_their_own_lines(spark):
+    first, second, third = ("the first line of some length", "another line that nobody repeats", "a third one, which has a near copy")
+    rows = [(1, first), (3, first), (3, second), (2, third + "!"), (3, third), (4, "short\n" + second), (5, "x"), (5, "x")]
+    got = line_dedup.deduplicate_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], r["text"], r["n_removed"]) for r in got) == [
+        (1, first, 0), (2, third + "!", 0), (3, "", 1), (3, "", 1), (3, second, 0), (4, "short", 1), (5, "x", 0), (5, "x", 0)]
+
+
 def plain_passages(rows, size):
     seen, out = set(), {}
     for i, t in sorted((i, t) for i, t, *_ in rows):

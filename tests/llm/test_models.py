@@ -162,6 +162,19 @@ def test_every_template_is_its_own_licence(spark):
     assert got == {f"{i}/LICENSE": name for i, (name, _) in enumerate(license_scan.TEMPLATES)}
 
 
+def test_licence_texts_that_mention_other_licences(spark):
+    # Headings as published, over a shortened text made up for the test.
+    heads = {"GPL-1.0": "GNU GENERAL PUBLIC LICENSE\n  Version 1, February 1989", "GPL-2.0": "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991",
+             "GPL-3.0": "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE\n Version 2, June 1991",
+             "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999", "MPL-1.1": "MOZILLA PUBLIC LICENSE\n  Version 1.1",
+             "MPL-2.0": "Mozilla Public License Version 2.0\n=====", "Apache-2.0": "Apache License\n  Version 2.0, January 2004",
+             "CC0-1.0": "Creative Commons Legal Code\n\nCC0 1.0 Universal"}
+    body = "\n\n Some terms.\n\nUse the GNU Lesser General Public License, version 3\nLicensed under the AGPL v3\nReleased under the MIT License\n"
+    files = [(f"{name}/COPYING", f"\n   {head}{body}") for name, head in heads.items()]
+    got = {r["path"]: r["licence"] for r in license_scan.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {f"{name}/COPYING": name for name in heads}
+
+
 @pytest.mark.parametrize("table", ["sf0.001", "sf0.1"])
 def test_licence_lines_of_the_tables(spark, data_root, table):
     known = {"This work is licensed under the GNU General Public License, version 3.": "GPL-3.0", "Released under the MIT License.": "MIT",
