@@ -15,7 +15,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +28,13 @@ from occurro.llm.components import components
 from occurro.llm.simhash_dedup import _roots
 
 # Coordinates that name a cell, and the largest ones they are drawn from. Two 64-dimensional vectors with a cosine
-# of 0.9 share a cell in 0.99, 0.96, 0.97 and 0.98 of all cases, with a cosine of 0.98 in 0.999 or more.
-CELLS = [(1, 4), (2, 5), (3, 7), (4, 9)]
-# The narrowest cells are taken whose mean size stays below this, and larger ones are compared in parts of PART_SIZE.
-MEAN_CELL, PART_SIZE = 8_000, 4_000
+# of 0.9 share a cell in 0.99 of all cases, with a cosine of 0.98 in 0.9999 or more. The choice is the same for every
+# table, so whether two vectors meet depends on nothing but the two.
+JOINT, LARGEST = 2, 6
+# Vectors of this many coordinates or fewer have cells named by one: two would part close vectors beside an axis.
+SHORT = 4
+# Cells with more vectors are compared in parts.
+PART_SIZE = 4_000
 # Standard errors that an estimate may be off.
 CONFIDENCE = 4.0
 # Vectors compared with all others of a group in one step.
@@ -59,14 +61,19 @@ def leading(codes: np.ndarray, largest: int) -> np.ndarray:
     return np.sort(2 * top + (np.take_along_axis(codes, top, 1) > 0), axis=1)
 
 
-def cells(codes: np.ndarray, joint: int, largest: int) -> np.ndarray:
+def joint(size: int) -> int:
+    """How many coordinates name a cell of vectors of this length."""
+    return JOINT if size > SHORT else 1
+
+
+def cells(codes: np.ndarray) -> np.ndarray:
     """The cells of every code: each choice of ``joint`` of its leading coordinates, as one number."""
-    lead = leading(codes, largest)
-    choices = combinations(range(lead.shape[1]), min(joint, lead.shape[1]))
+    lead = leading(codes, LARGEST)
+    choices = combinations(range(lead.shape[1]), joint(codes.shape[1]))
     return np.stack([np.ravel_multi_index(lead[:, c].T, [2 * codes.shape[1]] * len(c)) for c in choices], 1)
 
 
-def _codes(batches: Iterator[pa.RecordBatch], joint: int, largest: int) -> Iterator[pa.RecordBatch]:
+def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, twin, size, code, cells); all but the id are null for vectors without a direction.
 
     ``twin`` is equal for equal vectors. ``code`` holds the rotated coordinates in
@@ -90,7 +97,7 @@ def _codes(batches: Iterator[pa.RecordBatch], joint: int, largest: int) -> Itera
             error = np.linalg.norm(turned - code * scale[:, None], axis=1) + 1e-6
             factor = np.abs(turned).sum(1) / np.sqrt(size)
             sides = np.stack([scale, error, factor], 1).astype(SIDE)
-            for i, v, c, s, where in zip(rows.tolist(), vectors, code, sides, cells(code, joint, largest).tolist()):
+            for i, v, c, s, where in zip(rows.tolist(), vectors, code, sides, cells(code).tolist()):
                 out[0][i], out[1][i], out[2][i], out[3][i] = xxhash.xxh3_128_digest(v.tobytes()), size, s.tobytes() + c.tobytes(), where
         yield pa.RecordBatch.from_arrays([ids, pa.array(out[0], pa.binary()), pa.array(out[1], pa.int32()), pa.array(out[2], pa.binary()),
                                           pa.array(out[3], pa.list_(pa.int64()))], names=["id", "twin", "size", "code", "cells"])
@@ -144,14 +151,14 @@ def _pairs(codes: np.ndarray, sides: np.ndarray, part: np.ndarray | None, lead:
         yield left[keep], right[keep], (again >= least + off)[keep]
 
 
-def _linked(batches: Iterator[pa.RecordBatch], joint: int, largest: int, least: float) -> Iterator[pa.RecordBatch]:
+def _linked(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """(node, other, links): counts of sure links, one tie per linked vector without a count, and unsure pairs with -1."""
     for group in _groups(batches):
         cell, part, mixed, node, copies = (group.column(i).to_numpy() for i in range(1, 6))
         packed = np.frombuffer(b"".join(group.column(6).to_pylist()), np.uint8).reshape(len(node), -1)
         codes, sides = packed[:, 12:].view(np.int8), np.ascontiguousarray(packed[:, :12]).view(SIDE)
-        lead = leading(codes, largest)
-        coordinates = np.array(np.unravel_index(cell[0], [2 * codes.shape[1]] * min(joint, lead.shape[1])))
+        lead = leading(codes, LARGEST)
+        coordinates = np.array(np.unravel_index(cell[0], [2 * codes.shape[1]] * joint(codes.shape[1])))
         count, unsure = np.zeros(len(node), np.int64), [np.zeros((0, 2), np.int64)]
 
         def sure_pairs():
@@ -181,7 +188,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id",
 
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the
     smallest id reachable over links, and the vector with that id is kept. Links are
-    never wrong; a pair at the threshold is missed when the two share no cell (see CELLS).
+    never wrong; a pair at the threshold is missed when the two share no cell (see JOINT).
 
     Vectors that are null, empty or zero, or that hold a null or non-finite component,
     link with nothing, nor do rows with a null id or vectors of different length. Rows that
@@ -189,9 +196,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id",
     """
     total = vectors.count()
     numbers = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    size = numbers.where("id IS NOT NULL").agg(F.max(F.size("vector"))).first()[0] or 1
-    joint, largest = next((x for x in CELLS if total * comb(x[1], x[0]) / (2 ** x[0] * comb(max(size, x[0]), x[0])) <= MEAN_CELL), CELLS[-1])
-    coded = stored(numbers.mapInArrow(lambda b: _codes(b, joint, largest), "id bigint, twin binary, size int, code binary, cells array<bigint>"), "vector-codes")
+    coded = stored(numbers.mapInArrow(_codes, "id bigint, twin binary, size int, code binary, cells array<bigint>"), "vector-codes")
     known = coded.where("id IS NOT NULL AND twin IS NOT NULL")
     twins = stored(known.groupBy("twin", "size").agg(F.min("id").alias("node"), F.count("*").alias("copies"), F.first("code").alias("code"),
                                                      F.first("cells").alias("cells")), "different-vectors")
@@ -204,7 +209,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id",
            .select(F.xxhash64("size", "cell", F.least("part", "other"), F.greatest("part", "other")).alias("group"),
                    "cell", "part", (F.col("part") != F.col("other")).cast("int").alias("mixed"), "node", "copies", "code"))
     found = stored(met.repartition("group").sortWithinPartitions("group")
-                   .mapInArrow(lambda b: _linked(b, joint, largest, least), "node bigint, other bigint, links bigint"), "vector-links")
+                   .mapInArrow(lambda b: _linked(b, least), "node bigint, other bigint, links bigint"), "vector-links")
     plain = numbers.where("id IS NOT NULL")
     exact = (found.where("links < 0").join(plain.toDF("node", "a"), "node").join(plain.toDF("other", "b"), "other").select("node", "other", "a", "b")
              .mapInArrow(_cosines, "node bigint, other bigint, cosine double").where(F.col("cosine") >= least).select("node", "other").distinct())

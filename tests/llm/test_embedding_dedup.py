@@ -31,10 +31,10 @@ def found(df):
     return {r["vec_id"]: (r["n_links"], r["component_id"]) for r in df.collect()}
 
 
-@pytest.mark.parametrize("part, mean", [(4_000, 8_000), (60, 8_000), (50, 60), (4_000, 1)])
-def test_links_equal_all_cosines(spark, monkeypatch, part, mean):
+@pytest.mark.parametrize("part, step", [(4_000, 256), (60, 256), (50, 60), (4_000, 9)])
+def test_links_equal_all_cosines(spark, monkeypatch, part, step):
     monkeypatch.setattr(embedding_dedup, "PART_SIZE", part)
-    monkeypatch.setattr(embedding_dedup, "MEAN_CELL", mean)
+    monkeypatch.setattr(embedding_dedup, "STEP", step)
     r = np.random.default_rng(1)
     base = r.normal(size=(500, 32))
     base /= np.linalg.norm(base, axis=1)[:, None]
@@ -62,6 +62,17 @@ def test_pairs_at_the_threshold_are_settled_exactly(spark):
     assert nothing.count() == 0
 
 
+def test_links_do_not_depend_on_the_number_of_other_rows(spark):
+    r = np.random.default_rng(3)
+    rows = []
+    for i in range(400):
+        u, w = np.linalg.qr(r.normal(size=(64, 2)))[0].T
+        rows += [(2 * i, u.tolist()), (2 * i + 1, (0.905 * u + np.sqrt(1 - 0.905 ** 2) * w).tolist())]
+    alone = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    others = spark.range(1_000, 301_000).selectExpr("id AS vec_id", "CAST(NULL AS array<double>) AS embedding")
+    assert found(embedding_dedup.near_vectors(alone)) == found(embedding_dedup.near_vectors(alone.union(others)).where("vec_id < 1000"))
+
+
 def test_null_and_shared_ids(spark):
     rows = [(None, [1.0, 0.0]), (None, None), (3, [1.0, 0.0]), (3, [0.0, 1.0]), (5, [0.0, 2.0])]
     got = sorted(map(tuple, embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()), key=repr)
