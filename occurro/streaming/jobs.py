@@ -29,13 +29,19 @@ from occurro.sources import tables
 DEFAULT_TAXA = ("Animalia", "Plantae")
 DEFAULT_COLLECTION_TAXA = ("Chordata", "Plantae")
 DEFAULT_AREA = "ENVELOPE(-170,170,80,-80)"
+# Every batch opens and saves the whole state and has a cost of its own, so waiting files share
+# batches of about this size: their number follows the amount of data, not the number of files.
+BATCH_BYTES = 4 << 30
 
 
-def occurrence_stream(spark: SparkSession, source_path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Occurrence rows as a stream from a folder or glob of Parquet files."""
+def occurrence_stream(spark: SparkSession, source_path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Occurrence rows as a stream from a folder or glob of Parquet files.
+
+    Waiting files are taken together up to BATCH_BYTES, or by their number if one is given.
+    """
     schema = spark.read.parquet(source_path).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-                 .parquet(source_path))
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(source_path)
 
 
 def _stream_path(data_dir: str) -> str:
@@ -77,7 +83,7 @@ def first_seen_updates(stream: DataFrame) -> DataFrame:
 
 
 def first_seen_stream(spark: SparkSession, data_dir: str, store: str | None = None,
-                      files_per_trigger: int = 1) -> DataFrame:
+                      files_per_trigger: int | None = None) -> DataFrame:
     """Keep each record's first snapshot up to date from a stream of snapshot rows."""
     out, ckpt = _folders(spark, store, "first-seen-stream")
     stream = occurrence_stream(spark, _stream_path(data_dir), files_per_trigger)

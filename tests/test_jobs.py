@@ -425,6 +425,19 @@ def test_streams_over_late_files_and_a_restart(spark, sample):
         ("s1", "20150101"): 6, ("s1", "20140101"): 1, ("s2", "20150101"): 1}
 
 
+@pytest.mark.parametrize("name", ["first_seen_stream"])
+def test_waiting_files_share_a_batch(spark, sample, name):
+    folder = tempfile.mkdtemp(prefix="occurro-arrivals-")
+    rows = spark.read.parquet(os.path.join(sample, "occurrence_snapshots.parquet"))
+    rows.repartition(5).write.parquet(os.path.join(folder, "occurrence_snapshots.parquet"))
+    stores = [tempfile.mkdtemp(prefix="occurro-stream-") for _ in range(2)]
+    together = getattr(streams, name)(spark, folder, store=stores[0])
+    one_by_one = getattr(streams, name)(spark, folder, store=stores[1], files_per_trigger=1)
+    assert sorted(together.collect(), key=repr) == sorted(one_by_one.collect(), key=repr)
+    together, one_by_one = ([x for x in os.listdir(f"{store}/checkpoint/commits") if x.isdigit()] for store in stores)
+    assert len(together) == 1 < len(one_by_one)
+
+
 def test_incremental_deltas_and_compaction(spark, sample):
     from occurro.plans import incremental as inc
     store = tempfile.mkdtemp(prefix="occurro-store-")
