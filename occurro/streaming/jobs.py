@@ -106,7 +106,7 @@ def checklist_updates(stream: DataFrame, taxa: Sequence[str], area: str | None)
 
 
 def checklist_stream(spark: SparkSession, data_dir: str, taxa: Sequence[str] = DEFAULT_TAXA,
-                     area: str = DEFAULT_AREA, store: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+                     area: str = DEFAULT_AREA, store: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """A live checklist: running record counts per taxon path for taxa in an area."""
     out, ckpt = _folders(spark, store, "checklist-stream")
     stream = occurrence_stream(spark, _stream_path(data_dir), files_per_trigger)
