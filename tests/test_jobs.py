@@ -425,7 +425,7 @@ def test_streams_over_late_files_and_a_restart(spark, sample):
         ("s1", "20150101"): 6, ("s1", "20140101"): 1, ("s2", "20150101"): 1}
 
 
-@pytest.mark.parametrize("name", ["first_seen_stream", "checklist_stream", "collection_stream"])
+@pytest.mark.parametrize("name", ["first_seen_stream", "checklist_stream", "collection_stream", "snapshot_arrival_stream"])
 def test_waiting_files_share_a_batch(spark, sample, name):
     folder = tempfile.mkdtemp(prefix="occurro-arrivals-")
     rows = spark.read.parquet(os.path.join(sample, "occurrence_snapshots.parquet"))
