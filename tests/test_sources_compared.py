@@ -1,10 +1,12 @@
 """Disagreements between sources against a plain count, and the held-out accuracy of the kingdom model."""
 
 import os
+import re
 from collections import Counter, defaultdict
 
 import pytest
 
+from occurro.operators import history as operators
 from occurro.plans import history, quality
 
 
@@ -52,3 +54,17 @@ def test_held_out_kingdoms(spark, data_root, folder):
     rows = quality.kingdom_classifier_holdout(spark, os.path.join(data_root, folder)).collect()
     assert rows and all(r.predicted in quality.KINGDOMS for r in rows)
     assert sum(r.predicted == r.kingdom for r in rows) >= 0.95 * len(rows)
+
+
+def test_only_shared_records_are_moved(spark, small_dir, monkeypatch):
+    few = history.source_disagreements(spark, small_dir)
+    assert re.search(r"BroadcastHashJoin .*LeftSemi", few._jdf.queryExecution().toString())
+    monkeypatch.setattr(operators, "MOST_SHARED", 0)
+    many = history.source_disagreements(spark, small_dir)
+    assert few.count() and sorted(few.collect()) == sorted(many.collect())
+
+
+def test_coordinates_are_read_once_for_outliers(spark, small_dir):
+    flags = quality.coordinate_outlier_flags(spark, small_dir)
+    assert "decimalLatitude" not in flags._jdf.queryExecution().toString()
+    assert flags.where("outlier").count() < flags.count() / 10
