@@ -48,7 +48,8 @@ def write_by_place(df: DataFrame, root: str, files: int = 64) -> None:
              .join(F.broadcast(lng_bounds), "strip")  # a row for each strip
              .withColumn("_deal", F.shiftright("_deal", 20)).withColumn(TILE, F.col("strip") * boxes + _place_among(F.col("bounds"), "lng")))
     dealt = dealt.drop("_deal", "strip", "bounds")
-    dealt.repartition(files, TILE).sortWithinPartitions(TILE, "lat", "lng").write.partitionBy(TILE).parquet(f"{root}/rows")
+    # A task for each tile: dealt by a hash, several tiles would meet in one task and others stay empty.
+    dealt.repartitionById(files, TILE).sortWithinPartitions(TILE, "lat", "lng").write.partitionBy(TILE).parquet(f"{root}/rows")
     # A tile without rows keeps the columns when there are no others.
     dealt.drop(TILE).limit(0).write.parquet(f"{root}/rows/{TILE}=-1")
     stored = df.sparkSession.read.parquet(f"{root}/rows")

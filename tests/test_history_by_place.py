@@ -1,5 +1,6 @@
 """The history stored by location holds the same rows, and a small area is read from few files."""
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -46,3 +47,10 @@ def test_a_crowded_place_is_split(spark, scratch):
     assert sum(sizes) == 3000 and max(sizes) < 600
     places.write_by_place(df.limit(0), f"{scratch}/none")
     assert places.read_by_place(spark, f"{scratch}/none", "ENVELOPE(0,1,1,0)").count() == 0
+
+
+def test_each_tile_is_written_by_a_task_of_its_own(spark, small_dir, scratch):
+    found = history.history_by_place(spark, small_dir, f"{scratch}/stored", files=16)
+    files = [r.file for r in found.select("file").distinct().collect()]
+    tasks = {re.search(r"part-(\d+)", f)[1] for f in files}
+    assert len(files) > 4 and len(tasks) == len(files)
