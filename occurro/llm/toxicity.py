@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -105,17 +106,11 @@ class ExampleIndex:
     tops: np.ndarray  # row, block: the largest weight there
     rate: float  # of positive labels among all examples
     empty_rate: float  # and among those without terms
-    given: tuple  # what the index is made of
-
-    def __reduce__(self):
-        """Tasks receive the plain entries, a small part of the index's size, and lay out the lists themselves."""
-        return _laid_out, self.given
 
     @classmethod
     def of(cls, terms: Terms, scale: np.ndarray, ids: np.ndarray, labels: np.ndarray, example: np.ndarray,
            term: np.ndarray, count: np.ndarray) -> ExampleIndex:
         """Index of the examples from their (example, term, count) entries."""
-        given = terms.codes, scale, ids, labels, *(x.astype(np.min_scalar_type(int(x.max(initial=0)))) for x in (example, term, count))
         weight = (1 + np.log(count.astype(float))) * scale[term]
         weight /= np.sqrt(np.bincount(example, weight * weight, len(ids)))[example]
         # Examples with the same label and the same weightiest term share blocks, which makes bounds tight.
@@ -137,7 +132,7 @@ class ExampleIndex:
         rest = rest[np.argsort(term[rest], kind="stable")]
         return cls(terms, scale, ids[place], labels[place], np.concatenate([[0], np.cumsum(np.where(long, 0, size))]),
                    example[rest].astype(np.int32), weight[rest].astype(np.float32), rows, full, np.ascontiguousarray(full.max(2).T),
-                   rate, (float(empty.sum()) + PRIOR * rate) / (len(empty) + PRIOR), given)
+                   rate, (float(empty.sum()) + PRIOR * rate) / (len(empty) + PRIOR))
 
     def nearest(self, text: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the nearest examples of ``size`` texts, from their (text, term, weight) entries."""
@@ -186,8 +181,29 @@ class ExampleIndex:
                 yield (votes / (float(near.sum()) + PRIOR), self.ids[found].tolist()) if has_terms else (self.empty_rate, [])
 
 
-def _laid_out(codes: np.ndarray, *entries: np.ndarray) -> ExampleIndex:
-    return ExampleIndex.of(Terms(codes), *entries)
+class LearnedExamples:
+    """The plain entries of an index, a small part of its size. The lists are laid out where texts are first scored."""
+
+    def __init__(self, codes: np.ndarray, scale: np.ndarray, ids: np.ndarray, labels: np.ndarray, example: np.ndarray,
+                 term: np.ndarray, count: np.ndarray):
+        self.codes, self.scale = codes, scale
+        self.entries = ids, labels, example, term, count
+
+    def __reduce__(self):
+        return LearnedExamples, (self.codes, self.scale, *self.entries)
+
+    @cached_property
+    def index(self) -> ExampleIndex:
+        return ExampleIndex.of(Terms(self.codes), self.scale, *self.entries)
+
+    def scores(self, documents: list[bytes]) -> Iterator[tuple[float, list[int]]]:
+        """Each text's score and the ids of the examples behind it."""
+        return self.index.scores(documents)
+
+
+def _small(numbers: np.ndarray) -> np.ndarray:
+    """Counting numbers in as few bytes as hold them."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
 
 
 def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +225,7 @@ def _link(with_term: np.ndarray, positive: np.ndarray, labels: np.ndarray) -> np
 
 
 def learned_index(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id",
-                  text_col: str = "text", most_rows: int = LABELLED_ROWS) -> ExampleIndex:
+                  text_col: str = "text", most_rows: int = LABELLED_ROWS) -> LearnedExamples:
     """Index of at most ``most_rows`` labelled texts; term frequencies are counted over all ``docs``.
 
     Labels of null ids, and null labels, are not used. Rows that share a labelled id are
@@ -224,9 +240,13 @@ def learned_index(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     found = examples.mapInArrow(_coded, "id bigint, label int, terms array<bigint>, counts array<int>").toArrow()
     found = found.sort_by([("id", "ascending"), ("label", "ascending")]).combine_chunks()
     ids, label = found["id"].to_numpy(), found["label"].to_numpy().astype(np.float64)
-    example = np.repeat(np.arange(len(ids)), pc.list_value_length(found["terms"]).to_numpy())
-    codes, term = np.unique(pc.list_flatten(found["terms"]).to_numpy().view(np.uint64), return_inverse=True)
-    count = pc.list_flatten(found["counts"]).to_numpy()
+    example = np.repeat(_small(np.arange(len(ids))), pc.list_value_length(found["terms"]).to_numpy())
+    count = _small(pc.list_flatten(found["counts"]).to_numpy())
+    terms = pc.list_flatten(found["terms"]).to_numpy().view(np.uint64)
+    del found
+    codes = np.unique(terms)
+    term = _small(np.searchsorted(codes, terms))
+    del terms
     shared = docs.sparkSession.sparkContext.broadcast(codes)  # the terms of most_rows texts
 
     def frequencies(batches):
@@ -245,10 +265,10 @@ def learned_index(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     link = _link(np.bincount(term, minlength=len(codes)), np.bincount(term, label[example], len(codes)), label)
     # The smallest addition keeps terms that are spread evenly.
     scale = np.log(1 + spread[-1] / (1 + spread[:-1])) * (link + 1 / max(1, len(ids)))
-    return ExampleIndex.of(Terms(codes), scale, ids, label, example, term, count)
+    return LearnedExamples(codes, scale, ids, label, example, term, count)
 
 
-def toxicity_scores(docs: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def toxicity_scores(docs: DataFrame, index: LearnedExamples, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, score, examples): the weighted vote of each whole text's nearest examples, and their ids.
 
     A text without any term of the examples, such as a null or empty one, scores as the

@@ -139,6 +139,14 @@ def test_nearest_examples_are_those_of_a_plain_cosine(spark, corpus):
         assert np.allclose([cosines[j] for j in found], nearest, atol=1e-4)
 
 
+def test_lists_are_laid_out_only_where_texts_are_scored(spark, corpus):
+    docs = spark.createDataFrame([(i, t) for i, t, *_ in corpus], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, t) for i, *_, t in corpus], "doc_id bigint, toxic int")
+    learned = toxicity.learned_index(docs, labels)
+    assert toxicity.toxicity_scores(docs, learned).count() == len(corpus)
+    assert not hasattr(learned, "blocks") and "index" not in vars(learned)
+
+
 def test_toxicity_without_rows_labels_or_terms(spark):
     docs = spark.createDataFrame([(1, None), (None, ""), (1, "so it is"), (2, "?!"), (None, "x " * 1_500_000)], "doc_id bigint, text string")
     labels = spark.createDataFrame([(1, 0), (2, None), (None, 1)], "doc_id bigint, toxic int")
