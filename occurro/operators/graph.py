@@ -98,6 +98,21 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return saved
 
 
+def _numbered(vertices: DataFrame) -> DataFrame:
+    """(identifier, id): a number for each vertex, in the order of the identifiers.
+
+    Rounds then move and compare numbers, which take a fraction of the texts' room and time.
+    """
+    ordered = vertices.select("identifier").repartitionByRange("identifier").sortWithinPartitions("identifier")
+    return _checkpoint(ordered.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _by_number(edges: DataFrame, ids: DataFrame, start: str, end: str) -> DataFrame:
+    """The edges' two ends as numbers, under the names ``start`` and ``end``; repeated edges stay."""
+    return (edges.select("start_id", "end_id").join(ids.toDF("start_id", start), "start_id")
+                 .join(ids.toDF("end_id", end), "end_id").select(start, end))
+
+
 def _summed(deltas: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, deltas).groupBy("id").agg(F.sum("delta").alias("delta"))
 
@@ -175,37 +190,29 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = TOLERANCE, rese
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each vertex with the smallest identifier of its undirected component.
 
-    Rounds alternate a min-label exchange along edges (both directions) with
-    pointer jumping (a vertex takes its label's label), which shortens long
-    chains; the loop stops when no label changes. Returns (identifier,
-    component, size).
+    Each round ties every vertex's larger neighbours, then its smaller ones, to
+    the smallest neighbour, until nothing changes. This shortens long chains and
+    leaves one link per vertex, so later rounds have less to do. Returns
+    (identifier, component, size).
     """
-    spark = vertices.sparkSession
-    checkpoint_root(spark)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = edges.select(F.col("start_id").alias("a"), F.col("end_id").alias("b")).where("a <> b")
-    und, for_every_share = _deal_hubs(
-        pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "a", "b")
-    und = _persist(und.repartition(n_parts, "a", "share"))
-    labels = (vertices.select(F.col("identifier").alias("v"), F.col("identifier").alias("label"))
-                      .repartition(n_parts, "v")).checkpoint()
-    while True:
-        nbr = (und.join(for_every_share(labels.withColumnRenamed("v", "a")), ["a", "share"])
-                  .groupBy(F.col("b").alias("v")).agg(F.min("label").alias("nl")))
-        step = (labels.join(nbr, "v", "left")
-                      .select("v", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (step.join(step.select(F.col("v").alias("label"), F.col("label").alias("ll")), "label", "left")
-                      .select("v", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        new = _checkpoint(jumped)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "v")
-                      .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    und.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "label")
-                  .select(F.col("v").alias("identifier"), F.col("label").alias("component"), "size"))
+    checkpoint_root(vertices.sparkSession)
+    ids = _numbered(vertices)
+    links = _checkpoint(_by_number(edges.where("start_id <> end_id").select("start_id", "end_id").distinct(), ids, "a", "b")
+                        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    mark = None
+    while (state := links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()) != mark:
+        mark = state
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = _checkpoint(smaller.unionByName(least.select("a", F.col("least").alias("b"))).where("a <> b").distinct())
+    labels = (ids.join(links.select(F.col("a").alias("id"), F.col("b").alias("label")), "id", "left")
+                 .select("identifier", F.coalesce("label", "id").alias("label")))
+    named = (labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+                   .join(ids.toDF("component", "label"), "label"))
+    return labels.join(named, "label").select("identifier", "component", "size")
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:

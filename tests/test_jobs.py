@@ -542,3 +542,12 @@ def test_records_stay_in_place_when_days_are_joined(spark, small_dir):
         by_source = [k for k in keys if "gbifID" not in k]
         # Only the counts per snapshot, already summed up, may be grouped by source and day.
         assert len(by_source) <= (1 if job is ops.snapshot_diff else 0), by_source
+
+
+@pytest.mark.parametrize("job", ["connected_components"])
+def test_rounds_move_numbers_instead_of_identifiers(spark, monkeypatch, job):
+    kept, save = [], graph._checkpoint
+    monkeypatch.setattr(graph, "_checkpoint", lambda df: kept.append(df.columns + [t for _, t in df.dtypes]) or save(df))
+    links = spark.createDataFrame([(f"n{i}", "refers", f"n{i + 1}") for i in range(20)], "start_id string, link_rel string, end_id string")
+    assert getattr(graph, job)(graph.graph_vertices(links), graph.graph_edges(links)).count() == 21
+    assert len(kept) > 3 and sum("string" in x for x in kept) == 1
