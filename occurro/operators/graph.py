@@ -150,12 +150,13 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = TOLERANCE, rese
     spark = vertices.sparkSession
     checkpoint_root(spark)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out_deg = edges.groupBy("start_id").agg(F.count(F.lit(1)).alias("deg"))
+    ids = _numbered(vertices)
+    numbered = _checkpoint(_by_number(edges, ids, "src", "dst"))
+    out_deg = numbered.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted, for_every_share = _deal_hubs(
-        edges.join(out_deg, "start_id").select(F.col("start_id").alias("src"), F.col("end_id").alias("dst"),
-                                               (F.lit(1.0) / F.col("deg")).alias("w")), "src", "dst")
+        numbered.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")), "src", "dst")
     weighted = _persist(weighted.repartition(n_parts, "src", "share"))
-    delta = (vertices.select(F.col("identifier").alias("id"), F.lit(reset).alias("delta"))
+    delta = (ids.select("id", F.lit(reset).alias("delta"))
                      .repartition(n_parts, "id")).checkpoint()
     # Ranks are the sum of every round's deltas; each round only touches the
     # vertices that received mass, so late rounds cost little.
@@ -184,7 +185,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, tol: float = TOLERANCE, rese
         if still_active == 0:
             break
     weighted.unpersist()
-    return _summed(sums).select(F.col("id").alias("identifier"), F.col("delta").alias("rank"))
+    return _summed(sums).join(ids, "id").select("identifier", F.col("delta").alias("rank"))
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:

@@ -544,7 +544,7 @@ def test_records_stay_in_place_when_days_are_joined(spark, small_dir):
         assert len(by_source) <= (1 if job is ops.snapshot_diff else 0), by_source
 
 
-@pytest.mark.parametrize("job", ["connected_components"])
+@pytest.mark.parametrize("job", ["pagerank", "connected_components"])
 def test_rounds_move_numbers_instead_of_identifiers(spark, monkeypatch, job):
     kept, save = [], graph._checkpoint
     monkeypatch.setattr(graph, "_checkpoint", lambda df: kept.append(df.columns + [t for _, t in df.dtypes]) or save(df))
