@@ -60,17 +60,26 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list:
     return [x or b"" for x in batch.column(column).to_pylist()]
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd ``base`` and of its inverse, modulo 2^64."""
+@lru_cache(maxsize=8)
+def _steps(base: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first 4,096 powers of ``base`` modulo 2^64, and those of the power that follows."""
     out = []
-    for x in (base, pow(base, -1, 1 << 64)):
-        p = np.full(size, x, np.uint64)
+    for x in (base, pow(base, 4096, 1 << 64)):
+        p = np.full(4096, x, np.uint64)
         p[0] = 1
         out.append(np.cumprod(p, dtype=np.uint64))
     return out[0], out[1]
 
 
+def _powers(base: int, size: int) -> np.ndarray:
+    """The first ``size`` powers of ``base`` modulo 2^64, put together anew so that no long table stays in memory."""
+    fine, coarse = _steps(base)
+    rows = -(-size // 4096)
+    if rows > 4096:
+        coarse = np.cumprod(np.append(np.uint64(1), np.full(rows - 1, coarse[1])), dtype=np.uint64)
+    return np.multiply.outer(coarse[:rows], fine).ravel()[:size]
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
@@ -79,11 +88,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """A 64-bit hash of ``values[start:end]`` for every span, from one running sum."""
-    size = 1 << max(16, int(len(values)).bit_length())
-    up, down = _powers(base, size)
     sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:len(values)], out=sums[1:])
-    return _mixed((sums[ends] - sums[starts]) * down[starts])
+    np.cumsum(values * _powers(base, len(values)), out=sums[1:])
+    # The inverse of an odd base takes a span's place out of its sum.
+    return _mixed((sums[ends] - sums[starts]) * _powers(pow(base, -1, 1 << 64), len(values) + 1)[starts])
 
 
 _IS_SPACE = np.zeros(256, bool)

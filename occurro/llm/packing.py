@@ -29,6 +29,8 @@ UNIT = 16
 SHARES = 64
 # A new pattern must lower the number of sequences by more than this part of its own use.
 WORTH_WHILE = 2e-3
+# Words whose ids a worker remembers; they stay in its memory while it does other work.
+MOST_WORDS = 150_000
 PIECES = "start bigint, length bigint, doc_tokens bigint, ids binary"
 
 
@@ -36,7 +38,7 @@ PIECES = "start bigint, length bigint, doc_tokens bigint, ids binary"
 def _words(ranks: bytes) -> WordCache:
     table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     encoding = tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
-    return WordCache(encoding.encode_ordinary)
+    return WordCache(encoding.encode_ordinary, MOST_WORDS)
 
 
 def token_pieces(docs: DataFrame, rank_file: str, end_id: int = 1, capacity: int = CAPACITY,

@@ -16,6 +16,7 @@ the evidence.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -34,6 +35,8 @@ NEIGHBOURS, BLOCK = 15, 64
 LONG_PART = 32
 # Texts compared with a block at a time.
 BATCH = 128
+# Examples weighed at a time when an index is laid out, which keeps its working memory small.
+PART = 250
 # Weight of the overall rate among the votes.
 PRIOR = 0.5
 # Bytes in a word's beginnings.
@@ -102,37 +105,62 @@ class ExampleIndex:
     examples: np.ndarray
     weights: np.ndarray
     rows: np.ndarray  # each term's row among the long lists, or -1
-    blocks: np.ndarray  # block, row, example in the block
+    blocks: list[tuple[np.ndarray, np.ndarray]]  # each block's places, row by row, that hold a weight, and the weights
     tops: np.ndarray  # row, block: the largest weight there
     rate: float  # of positive labels among all examples
     empty_rate: float  # and among those without terms
 
     @classmethod
-    def of(cls, terms: Terms, scale: np.ndarray, ids: np.ndarray, labels: np.ndarray, example: np.ndarray,
+    def of(cls, known: Terms, scale: np.ndarray, ids: np.ndarray, labels: np.ndarray, example: np.ndarray,
            term: np.ndarray, count: np.ndarray) -> ExampleIndex:
-        """Index of the examples from their (example, term, count) entries."""
-        weight = (1 + np.log(count.astype(float))) * scale[term]
-        weight /= np.sqrt(np.bincount(example, weight * weight, len(ids)))[example]
+        """Index of the examples from their (example, term, count) entries, in the order of examples."""
+        weight, leading, size = np.empty(len(term), np.float32), np.full(len(ids), -1), np.zeros(len(scale), np.int64)
+        ends = np.searchsorted(example, np.arange(0, len(ids) + PART, PART))
+        for at in map(slice, ends, ends[1:]):
+            part, terms = example[at], term[at]
+            exact = (1 + np.log(count[at].astype(float))) * scale[terms]
+            exact /= np.sqrt(np.bincount(part, exact * exact, len(ids)))[part]
+            order = np.lexsort((-exact, part))
+            first = order[np.diff(part[order], prepend=-1) > 0]
+            leading[part[first]] = terms[first]
+            weight[at] = exact
+            size += np.bincount(terms, minlength=len(scale))
         # Examples with the same label and the same weightiest term share blocks, which makes bounds tight.
-        order = np.lexsort((-weight, example))
-        first = order[np.diff(example[order], prepend=-1) > 0]
-        leading = np.full(len(ids), -1)
-        leading[example[first]] = term[first]
         rate, empty = float(labels.mean()) if len(ids) else 0.0, labels[leading < 0]
         place = np.lexsort((ids, leading, labels))
-        example = np.argsort(place)[example]
-        size = np.bincount(term, minlength=len(scale))
+        example = np.argsort(place).astype(np.int32)[example]
         width = -(-len(ids) // BLOCK)
         long = size > len(ids) / LONG_PART
-        rows = np.where(long, np.cumsum(long) - 1, -1)
-        full = np.zeros((width, int(long.sum()), BLOCK), np.float32)
-        at = long[term]
-        full[example[at] // BLOCK, rows[term[at]], example[at] % BLOCK] = weight[at]
-        rest = np.flatnonzero(~at)
-        rest = rest[np.argsort(term[rest], kind="stable")]
-        return cls(terms, scale, ids[place], labels[place], np.concatenate([[0], np.cumsum(np.where(long, 0, size))]),
-                   example[rest].astype(np.int32), weight[rest].astype(np.float32), rows, full, np.ascontiguousarray(full.max(2).T),
-                   rate, (float(empty.sum()) + PRIOR * rate) / (len(empty) + PRIOR))
+        rows = np.where(long, np.cumsum(long) - 1, -1).astype(np.int32)
+        short = np.flatnonzero(~long[term]).astype(np.int32)
+        short = short[np.argsort(term[short], kind="stable")]
+        examples, weights = example[short], weight[short]
+        del short
+        rest = np.flatnonzero(long[term]).astype(np.int32)
+        rest = rest[np.lexsort((term[rest], example[rest] // BLOCK))]
+        ends = np.searchsorted(example[rest] // BLOCK, np.arange(1, width))
+        blocks = list(zip(np.split(rows[term[rest]] * BLOCK + example[rest] % BLOCK, ends), np.split(weight[rest], ends)))[:width]
+        index = cls(terms=known, scale=scale, ids=ids[place], labels=labels[place],
+                    starts=np.concatenate([[0], np.cumsum(np.where(long, 0, size))]), examples=examples, weights=weights, rows=rows,
+                    blocks=blocks, tops=np.zeros((int(long.sum()), width), np.float32), rate=rate,
+                    empty_rate=(float(empty.sum()) + PRIOR * rate) / (len(empty) + PRIOR))
+        table = index.table()
+        for i in range(width):
+            with index.block(i, table):
+                index.tops[:, i] = table.max(1)
+        return index
+
+    def table(self) -> np.ndarray:
+        """An empty table of rows and of the examples in a block."""
+        return np.zeros((len(self.tops), BLOCK), np.float32)
+
+    @contextmanager
+    def block(self, number: int, table: np.ndarray) -> Iterator[None]:
+        """Has one block's weights in the long lists in ``table``, which is empty before and after."""
+        places, weights = self.blocks[number]
+        table.ravel()[places] = weights
+        yield
+        table.ravel()[places] = 0
 
     def nearest(self, text: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the nearest examples of ``size`` texts, from their (text, term, weight) entries."""
@@ -145,18 +173,20 @@ class ExampleIndex:
             listed = np.repeat(begins[at] - np.cumsum(many) + many, many) + np.arange(many.sum())
             near[i] = np.bincount(self.examples[listed], self.weights[listed] * np.repeat(weights[at], many), near.shape[1])
         near = near.reshape(size, width, BLOCK)
-        queries = np.zeros((size, self.blocks.shape[1]), np.float32)
+        queries = np.zeros((size, len(self.tops)), np.float32)
         at = self.rows[terms] >= 0
         queries[text[at], self.rows[terms[at]]] = weights[at]
         bounds = near.max(2) + queries @ self.tops
-        least = np.zeros(size, np.float32)
+        least, table = np.zeros(size, np.float32), self.table()
         order = np.argsort(-bounds.sum(0), kind="stable")
         for i, block in enumerate(order):
             if i in (width // 8, width // 2) and i * BLOCK > NEIGHBOURS:  # what the finished blocks hold already
                 done = near[:, order[:i]].reshape(size, -1)
                 least = np.partition(done, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS] * np.float32(1 - 1e-4)
             open_texts = np.flatnonzero(bounds[:, block] >= least)
-            near[open_texts, block] += queries[open_texts] @ self.blocks[block]
+            if len(open_texts):
+                with self.block(block, table):
+                    near[open_texts, block] += queries[open_texts] @ table
         near = near.reshape(size, -1)
         found = np.argpartition(-near, NEIGHBOURS - 1, axis=1)[:, :NEIGHBOURS]
         near = np.take_along_axis(near, found, 1)
@@ -181,8 +211,12 @@ class ExampleIndex:
                 yield (votes / (float(near.sum()) + PRIOR), self.ids[found].tolist()) if has_terms else (self.empty_rate, [])
 
 
+def _laid_out(codes: np.ndarray, *entries: np.ndarray) -> ExampleIndex:
+    return ExampleIndex.of(Terms(codes), *entries)
+
+
 class LearnedExamples:
-    """The plain entries of an index, a small part of its size. The lists are laid out where texts are first scored."""
+    """The plain entries of an index. A task receives the index itself, laid out there, and keeps no entries beside it."""
 
     def __init__(self, codes: np.ndarray, scale: np.ndarray, ids: np.ndarray, labels: np.ndarray, example: np.ndarray,
                  term: np.ndarray, count: np.ndarray):
@@ -190,11 +224,11 @@ class LearnedExamples:
         self.entries = ids, labels, example, term, count
 
     def __reduce__(self):
-        return LearnedExamples, (self.codes, self.scale, *self.entries)
+        return _laid_out, (self.codes, self.scale, *self.entries)
 
     @cached_property
     def index(self) -> ExampleIndex:
-        return ExampleIndex.of(Terms(self.codes), self.scale, *self.entries)
+        return _laid_out(self.codes, self.scale, *self.entries)
 
     def scores(self, documents: list[bytes]) -> Iterator[tuple[float, list[int]]]:
         """Each text's score and the ids of the examples behind it."""

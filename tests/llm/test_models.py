@@ -3,6 +3,7 @@
 import base64
 import math
 import os
+import pickle
 import random
 import re
 from collections import Counter
@@ -147,6 +148,17 @@ def test_lists_are_laid_out_only_where_texts_are_scored(spark, corpus):
     assert not hasattr(learned, "blocks") and "index" not in vars(learned)
 
 
+def test_laid_out_lists_take_room_for_their_weights_only():
+    terms, examples = 2_000, 640
+    example, term = map(np.ravel, np.meshgrid(np.arange(examples), np.arange(terms), indexing="ij"))
+    at = np.flatnonzero((example + term) % 20 == 0)  # every term is in one of 20 examples, which makes its list long
+    learned = toxicity.LearnedExamples(np.arange(terms, dtype=np.uint64), np.ones(terms), np.arange(examples), np.arange(examples) % 2.0,
+                                       example[at], term[at], np.ones(len(at), int))
+    index = pickle.loads(pickle.dumps(learned))  # as a task receives it
+    assert len(index.tops) == terms and not hasattr(index, "entries")
+    assert sum(x.nbytes for block in index.blocks for x in block) == 8 * len(at)
+
+
 def test_toxicity_without_rows_labels_or_terms(spark):
     docs = spark.createDataFrame([(1, None), (None, ""), (1, "so it is"), (2, "?!"), (None, "x " * 1_500_000)], "doc_id bigint, text string")
     labels = spark.createDataFrame([(1, 0), (2, None), (None, 1)], "doc_id bigint, toxic int")
