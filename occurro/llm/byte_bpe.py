@@ -5,6 +5,8 @@ prefixes, and a token sequence is an encoding exactly when every two neighbours
 are one. So the encoder keeps one last token per prefix: the only token that
 ends there and fits the last token of the prefix before it. Appending bytes
 only adds entries, and an edit changes entries only until they agree again.
+A short text is read from its end instead, longest tokens first, so that only
+the prefixes before possible last tokens are worked out.
 """
 
 from __future__ import annotations
@@ -23,8 +25,13 @@ from occurro.llm.tokens import SPLIT_PATTERN, WordCache
 NO_LIMIT = 1 << 62
 # Remembered answers about token pairs; beyond that many, the memory starts anew.
 MOST_PAIRS = 400_000
-# Many pieces begin alike: the entries of their first bytes are worked out once.
-HEAD_BYTES, MOST_HEADS = 9, 100_000
+# Longer pieces get an entry for every prefix, in order.
+SHORT_BYTES = 64
+# Longer tokens are looked up by their last bytes first.
+END_BYTES = 4
+SHORTER = tuple(range(END_BYTES - 1, 0, -1))
+# Many pieces begin alike: the last tokens of so many short prefixes are remembered.
+MOST_HEADS = 200_000
 
 
 class PrefixEncoder:
@@ -35,7 +42,7 @@ class PrefixEncoder:
         self.bytes = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks), default=1)
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.heads: dict[bytes, list[int]] = {}
+        self.heads: dict[bytes, int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
         # When a token comes into being: single bytes before all merges, others
         # at their rank. Tokens that merging never makes are left out.
@@ -44,6 +51,12 @@ class PrefixEncoder:
             if len(token) > 1 and (parts := self._last_merge(token)):
                 self.parts[rank], self.made[rank] = parts, rank
         self.usable = {self.bytes[rank]: rank for rank in self.made}
+        # The lengths of the longer tokens that end in the same bytes, longest first, and then those of the shorter ones.
+        lengths: dict[bytes, list[int]] = {}
+        for token in sorted(self.usable, key=len, reverse=True):
+            if len(token) >= END_BYTES:
+                lengths.setdefault(token[-END_BYTES:], []).append(len(token))
+        self.lengths = {end: (*dict.fromkeys(x), *SHORTER) for end, x in lengths.items()}
 
     def _last_merge(self, token: bytes) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``, or None if merging ends otherwise."""
@@ -119,18 +132,38 @@ class PrefixEncoder:
             end -= len(self.bytes[out[-1]])
         return out[::-1]
 
+    def last_token(self, data: bytes) -> int:
+        """The entry of a short prefix, without those of all prefixes before it."""
+        usable, heads, pairs = self.usable.get, self.heads, self.pairs.get
+        for length in self.lengths.get(data[-END_BYTES:], SHORTER):
+            token = usable(data[-length:])
+            if token is None or length > len(data):
+                continue
+            if before := data[:-length]:
+                last = heads.get(before)
+                pair = self.last_token(before) if last is None else last, token
+                fit = pairs(pair)
+                if not (self.fits(*pair) if fit is None else fit):
+                    continue
+            heads[data] = token
+            return token
+        raise ValueError("the vocabulary lacks a single byte")
+
     def encode(self, data: bytes) -> list[int]:
         """The ids of one piece; a piece that is a token itself is that token."""
         whole = self.ranks.get(data)
         if whole is not None:
             return [whole]
-        head = data[:HEAD_BYTES]
-        last = self.heads.get(head)
-        if last is None:
-            if len(self.heads) >= MOST_HEADS:
-                self.heads.clear()
-            last = self.heads[head] = self.extend(head, [])
-        return self.tokens(data, self.extend(data, last.copy()))
+        if len(data) > SHORT_BYTES:
+            return self.tokens(data, self.extend(data, []))
+        if len(self.heads) >= MOST_HEADS:
+            self.heads.clear()
+        out, known = [], self.heads.get
+        while data:
+            token = known(data)
+            out.append(self.last_token(data) if token is None else token)
+            data = data[:-len(self.bytes[out[-1]])]
+        return out[::-1]
 
 
 def read_ranks(path: str) -> bytes:

@@ -55,6 +55,20 @@ def test_tokens_near_an_edit():
         assert entries == encoder.extend(changed, []) and b"".join(encoder.bytes[t] for t in encoder.tokens(changed, entries)) == changed
 
 
+def test_short_pieces_need_few_prefixes():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoder = byte_bpe._encoder(byte_bpe.read_ranks(path))[0]
+    plain = tiktoken.Encoding("plain", pat_str="(?s).+", mergeable_ranks=encoder.ranks, special_tokens={})
+    r, worked_out, size = random.Random(5), 0, 0
+    for _ in range(3_000):
+        piece = "".join(r.choice(["ción", "en", "th", "ing", "ñ", "ue", "sch", "a", "\u4e2d", "ou", "x"]) for _ in range(r.randint(1, 30)))
+        encoder.heads.clear()
+        assert encoder.encode(piece.encode()) == plain.encode_ordinary(piece)
+        if len(piece.encode()) <= byte_bpe.SHORT_BYTES:
+            worked_out, size = worked_out + len(encoder.heads), size + len(piece.encode())
+    assert worked_out < size / 2
+
+
 def test_packing_places_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(ODD * 6)] + [(None, "x"), (3, "y")], "doc_id bigint, text string")
