@@ -28,8 +28,9 @@ def _with_key(docs: DataFrame) -> DataFrame:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with fixed keys."""
-    return docs if KEY in docs.columns else stored(_with_key(docs), "keyed")
+    """``docs`` with fixed keys, which the schema declares as never null."""
+    docs = docs if KEY in docs.columns else stored(_with_key(docs), "keyed")
+    return docs.withColumn(KEY, F.coalesce(KEY, F.lit(0)))
 
 
 def _with_text(docs: DataFrame, edited: DataFrame) -> DataFrame:
@@ -41,12 +42,16 @@ def _with_text(docs: DataFrame, edited: DataFrame) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents whose toxicity is one half or more."""
-    docs = _keyed(docs)
+    """Drops the documents whose toxicity is one half or more.
+
+    Rows get their keys on the way to the scores, in one pass that keeps no copy of the
+    documents. The keys are fixed once the result is written.
+    """
     index = toxicity.learned_index(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scores = toxicity.toxicity_scores(docs, index, id_col=KEY)
-    toxic = stored(scores.where("score >= 0.5").select(KEY), "toxic")
-    return docs.join(toxic, KEY, "left_anti").select(*docs.columns)
+    docs = docs if KEY in docs.columns else _with_key(docs)
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
+    scores = toxicity.toxicity_scores(rows, index, id_col="row", with_text=True)
+    return scores.where("score < 0.5").select("row.*", F.col("text").cast("string").alias("text")).select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

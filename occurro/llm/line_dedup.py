@@ -171,9 +171,11 @@ def deduplicate_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20, id_c
         F.col("id").alias(id_col),
         F.when(some, F.array_join("kept", "\n")).alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size("kept")).cast("long").alias("n_removed"))
+        (F.size("lines") - F.size("kept")).cast("long").alias("n_removed")).withColumnRenamed("text", text_col)
+    if not docs.schema[id_col].nullable:
+        return edited  # still dealt out by id, so that a join on it moves no text again
     without_id = docs.where(F.col(id_col).isNull()).select(
         id_col, F.col(text_col).cast("string").alias("text"),
         F.coalesce(F.size(F.split(F.col(text_col).cast("string"), "\n")), F.lit(0)).cast("long").alias("n_lines"),
         F.lit(0).cast("long").alias("n_removed"))
-    return edited.union(without_id).withColumnRenamed("text", text_col)
+    return edited.union(without_id)

@@ -302,9 +302,12 @@ def learned_index(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     return LearnedExamples(codes, scale, ids, label, example, term, count)
 
 
-def toxicity_scores(docs: DataFrame, index: LearnedExamples, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def toxicity_scores(docs: DataFrame, index: LearnedExamples, id_col: str = "doc_id", text_col: str = "text",
+                    with_text: bool = False) -> DataFrame:
     """(id, score, examples): the weighted vote of each whole text's nearest examples, and their ids.
 
+    ``with_text`` adds the text's bytes, so that texts can be chosen by score without a join.
+
     A text without any term of the examples, such as a null or empty one, scores as the
     examples without terms do. Every row is scored on its own, also when ids are null or repeat.
     """
@@ -313,9 +316,10 @@ def toxicity_scores(docs: DataFrame, index: LearnedExamples, id_col: str = "doc_
     def run(batches):
         for batch in chunks(batches, limit=CHUNK):
             scores, found = zip(*shared.value.scores(texts(batch)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()),
-                                              pa.array(found, pa.list_(pa.int64()))], names=["id", "score", "examples"])
+            columns = {"id": batch.column(0), "score": pa.array(scores, pa.float64()), "examples": pa.array(found, pa.list_(pa.int64()))}
+            yield pa.RecordBatch.from_pydict(columns | ({"text": batch.column(1)} if with_text else {}))
 
     kind = docs.schema[id_col].dataType.simpleString()
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-            .mapInArrow(run, f"id {kind}, score double, examples array<bigint>").withColumnRenamed("id", id_col))
+            .mapInArrow(run, f"id {kind}, score double, examples array<bigint>" + ", text binary" * with_text)
+            .withColumnsRenamed({"id": id_col} | ({"text": text_col} if with_text else {})))
