Parse each scientific name once per row (duplicate_occurrence_candidates)

Symptom: duplicate_occurrence_candidates spent 586 and 644 CPU seconds a GB in two runs, nearly all in the stage that reads the rows.
Evidence: The filter on the species was pushed below the column that computes it, so the regular expressions for a name ran again for the filter, for its word count and for its value. That took about eight times as long as reading the columns.
Fix: The canonical name is a derived column, as coordinates and event dates already are; the species and the filters refer to it by name.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 825 -> 457 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 66 -> 28 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3500 -> 1756 s, shuffle 2.75 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 86 -> 39 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 789 -> 498 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 56 -> 34 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -107,8 +107,13 @@ def with_event_interval(df: DataFrame, start: str = "start", end: str = "end") -
 
 
 def with_species(df: DataFrame, out: str = "species") -> DataFrame:
-    """Adds the canonical scientific name when it has at least two words."""
-    return df.withColumn(out, names.species_name(terms.term_or_null(df, "scientificName")))
+    """Adds the canonical scientific name when it has at least two words.
+
+    The canonical form is a derived column, so filters on the species don't repeat its regular expressions.
+    """
+    named = temporal.derive(df, _canonical=names.canonical_name(terms.term_or_null(df, "scientificName")))
+    canonical = F.col("_canonical")
+    return named.withColumn(out, F.when(names.word_count(canonical) >= 2, canonical)).drop("_canonical")
 
 
 def with_day(df: DataFrame, out: str = "day", millis: str | None = None) -> DataFrame:
