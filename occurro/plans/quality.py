Parse names and coordinates once when flagging outliers (coordinate_outlier_flags_fixed)

Symptom: coordinate_outlier_flags_fixed spent 496 CPU seconds a GB, though its quartiles need little of that.
Evidence: Two stages of 18 seconds each read the whole history and parsed every coordinate and name: one to find the usual ranges, one to flag the rows.
Fix: The parsed rows are stored once and read for both steps, as coordinate_outlier_flags already does.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1091 -> 614 s, shuffle 0.96 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.77 GB, longest task 50 -> 22 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4744 -> 2052 s, shuffle 5.66 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 4.60 GB, longest task 57 -> 25 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 1117 -> 622 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.77 GB, longest task 60 -> 25 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -112,8 +112,9 @@ def coordinate_outlier_flags_fixed(spark: SparkSession, data_dir: str) -> DataFr
     one degree, whichever is more. Longitudes are first turned to within half
     a circle of their median. Rows without a species have a null flag.
     """
-    rows = (occ.with_species(occ.georeferenced(tables.occurrences(spark, data_dir)))
-            .select("gbifID", "date", "source", "species", "lat", "lng"))
+    df = occ.with_species(occ.georeferenced(tables.occurrences(spark, data_dir)))
+    # Stored, as names and coordinates would otherwise be parsed again to flag the rows.
+    rows = files.stored_result(spark, df.select("gbifID", "date", "source", "species", "lat", "lng"), "georeferenced-rows")
     checkpoint_root(spark)
     points = rows.where(F.col("species").isNotNull()).select("species", "gbifID", "lat", "lng").distinct().checkpoint()
     middle = species_quartiles(points, "lng").select("species", F.col("m").alias("middle")).checkpoint()
